@@ -216,3 +216,42 @@ def sample_accidents_by_department(spark: SparkSession, tables_dir: str,
     """Repeatable stratified one-percent sample of accidents per department."""
     c, _ = _inputs(spark, tables_dir)
     return ops.sample_accidents_by_department(c, fraction, seed)
+
+
+UPSERT_KEYS = ["Num_Acc", "id_vehicule"]
+
+
+def accident_upsert_source(caracteristiques: DataFrame, vehicules: DataFrame) -> DataFrame:
+    """Formatted two-wheeler rows keyed by accident and vehicle id."""
+    return ops.format_accidents(caracteristiques, vehicules, keep_vehicle_id=True)
+
+
+def merge_accidents_job(spark: SparkSession, caracteristiques: DataFrame, vehicules: DataFrame,
+                        table_path: str) -> None:
+    """Merge a delivery into the formatted keyed table in place (idempotent)."""
+    from roadlake.operators import merge
+    from roadlake.session import work_root
+
+    work_root(spark)
+    target = merge.read_if_exists(spark, table_path)
+    merged = merge.upsert(target, accident_upsert_source(caracteristiques, vehicules), UPSERT_KEYS)
+    merge.replace_table(merged, table_path)
+
+
+def upsert_accidents_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed table after merging the delivery into an empty table, twice."""
+    from roadlake.session import new_run_dir
+
+    c, v = _inputs(spark, tables_dir)
+    table = f"{new_run_dir(spark, 'accidents-upsert')}/accidents_clean"
+    merge_accidents_job(spark, c, v, table)
+    merge_accidents_job(spark, c, v, table)
+    return spark.read.parquet(table)
+
+
+UPSERT_ACCIDENTS_CLEAN_SQL = f"""
+SELECT DISTINCT v.Num_Acc, v.id_vehicule, {department('c.dep')} AS department, {int_code('c.mois')} AS month,
+       {int_code('c.lum')} AS lighting, {int_code('c.atm')} AS weather
+FROM vehicules v JOIN caracteristiques c ON v.Num_Acc = c.Num_Acc
+WHERE {int_code('v.catv')} IN {TWO_WHEELER}
+"""

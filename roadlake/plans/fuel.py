@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlake.operators import fuel as ops
 from roadlake.plans.sql_parts import quotes_cte
@@ -192,9 +193,38 @@ def stations_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.stations_distinct_approx(_stations(spark, tables_dir))
 
 
+CURRENT_PRICE_KEYS = ["pdv_id", "fuel"]
+
+
+def merge_current_prices_job(spark: SparkSession, stations: DataFrame, snapshot: str,
+                             table_path: str) -> None:
+    """Merge one snapshot's quotes into the current-price table in place.
+
+    The most recently updated quote wins (null update time is oldest), then
+    the greater snapshot, then the greater price, so merging in any order or
+    any number of times gives the same table.
+    """
+    from roadlake.operators import merge
+    from roadlake.session import work_root
+
+    work_root(spark)
+    quotes = ops.snapshot_quotes(stations, snapshot).select(
+        "pdv_id", "fuel", "price", "updated_at", "snapshot", "department")
+    target = merge.read_if_exists(spark, table_path)
+    order = [F.col("updated_at").isNotNull(), F.col("updated_at"), F.col("snapshot"), F.col("price")]
+    merge.replace_table(merge.latest_wins(target, quotes, CURRENT_PRICE_KEYS, order), table_path)
+
+
 def station_current_prices_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current price per station and fuel after merging every snapshot."""
-    return ops.latest_quote_per_key(fuel_price_quotes(spark, tables_dir))
+    """Current price per station and fuel after merging every snapshot in turn."""
+    from roadlake.session import new_run_dir
+
+    stations = _stations(spark, tables_dir)
+    table = f"{new_run_dir(spark, 'current-prices')}/current_prices"
+    snapshots = [r[0] for r in stations.select("snapshot").distinct().orderBy("snapshot").collect()]
+    for snap in snapshots:
+        merge_current_prices_job(spark, stations, snap, table)
+    return spark.read.parquet(table)
 
 
 STATION_CURRENT_PRICES_UPSERT_SQL = """
