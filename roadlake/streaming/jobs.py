@@ -81,11 +81,18 @@ def start_quarantine(messages: DataFrame, quarantine_path: str, checkpoint_dir:
 
 
 def on_time_keyed_stream(alerts: DataFrame, watermark: str = "1 hour") -> DataFrame:
-    """Streaming input of the windowed reports: first copy of each value,
-    not late, with a city key. Duplicate state is bounded by the watermark."""
-    deduped = (alerts.withWatermark("event_time", watermark)
+    """Streaming input of the windowed reports: on-time alerts, one per value.
+
+    Copies of a message carry the same event time and the earliest copy has
+    the smallest delay, so dropping late messages before removing copies
+    gives the same rows as removing copies first. Duplicate state is kept
+    only within the event-time watermark.
+    """
+    on_time = alerts.where(ops.delay_seconds(F.col("broker_time"), F.col("event_time"))
+                           <= ops.LATE_AFTER_SECONDS)
+    deduped = (on_time.withWatermark("event_time", watermark)
                .dropDuplicatesWithinWatermark(["value"]))
-    return ops.keyed_alerts(deduped, on_time_only=True)
+    return ops.keyed_alerts(deduped, on_time_only=False)
 
 
 def start_tumbling_counts(alerts: DataFrame, sink_path: str, checkpoint_dir: str,

@@ -74,7 +74,7 @@ def test_read_accident_csv(spark):
     df = files(spark, [("gouv_accidents\\2023\\1\\caracteristiques.csv", body),
                        ("gouv_accidents/2023/1/vehicules.csv", body)])
     rows, quarantine = ops.read_raw_accident_csv(df)
-    got = sorted(tuple(r) for r in rows.collect())
+    got = sorted((tuple(r) for r in rows.collect()), key=lambda r: (r[1] is not None, str(r)))
     assert got == [("gouv_accidents/2023/1/caracteristiques.csv", None, "2A", None, None),
                    ("gouv_accidents/2023/1/caracteristiques.csv", 202300000001, "75", "01", None)]
     assert [tuple(r) for r in quarantine.collect()] == [("gouv_accidents/2023/1/caracteristiques.csv", 5)]
