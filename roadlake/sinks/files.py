@@ -37,5 +37,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read an extract written by ``write_csv`` back with the same rules."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    """Read an extract written by ``write_csv`` back with the same rules.
+
+    ``nullValue`` is passed unset so that only an unquoted empty field reads
+    as null, while a quoted empty field reads as the empty string.
+    """
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).options(nullValue=None).csv(path)

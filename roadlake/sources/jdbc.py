@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, *, user: str | None,
@@ -11,7 +12,7 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, *, user: str | No
                     extra_options: dict[str, str] | None = None) -> DataFrame:
     """The whole table, read by ``num_partitions`` range slices of an integer key.
 
-    Bounds come from one ``min``/``max`` query. Spark's slicing keeps rows
+    Bounds come from one ``min``/``max`` aggregate pushed down to the database. Spark's slicing keeps rows
     below the lower or above the upper bound in the first and last slice,
     and null keys in the first, so no row is lost or read twice. Connection
     URL, table and credentials are parameters with no defaults.
@@ -24,9 +25,9 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, *, user: str | No
     if driver:
         base["driver"] = driver
     base.update(extra_options or {})
-    bounds = (spark.read.format("jdbc").options(**base)
-              .option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}")
-              .load().first())
+    bounds = (spark.read.format("jdbc").options(**base).option("dbtable", table)
+              .option("pushDownAggregate", "true").load()
+              .agg(F.min(partition_column), F.max(partition_column)).first())
     reader = spark.read.format("jdbc").options(**base).option("dbtable", table)
     if bounds is None or bounds[0] is None:
         return reader.load()
