@@ -220,18 +220,49 @@ def risk_model_pipeline():
     return Pipeline(stages=[index, onehot, assemble, lr])
 
 
+def binned_auc(scored: DataFrame, bins: int = 1000) -> float | None:
+    """Area under the ROC curve from a histogram of scores (one aggregation).
+
+    Scores are bucketed into ``bins`` equal-width bins with positive and
+    negative counts per bin; ties within a bin count half, as for tied
+    scores. Only ``bins`` rows reach the driver whatever the data size.
+    """
+    b = F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int")
+    hist = (scored.select(b.alias("b"), "label").groupBy("b")
+            .agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
+            .orderBy("b").collect())
+    total_pos = sum(r.pos for r in hist)
+    total_neg = sum(r.neg for r in hist)
+    if not total_pos or not total_neg:
+        return None
+    area, neg_below = 0.0, 0.0
+    for r in hist:
+        area += r.pos * (neg_below + 0.5 * r.neg)
+        neg_below += r.neg
+    return area / (total_pos * total_neg)
+
+
 def two_wheeler_risk_model(caracteristiques: DataFrame, vehicules: DataFrame,
                            train_fraction: float = 0.8, seed: int = 11) -> tuple[DataFrame, dict]:
     """Fit on a seeded split, score every accident; returns (scores, metrics)."""
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.functions import vector_to_array
 
-    data = risk_features(caracteristiques, vehicules).checkpoint()
+    from roadlake.session import new_run_dir
+
+    # MLlib's RDD-based steps cannot run in a session whose jobs have used
+    # Observation (the session object stops being serialisable), so the
+    # features are staged as a table and modelled in a fresh session that
+    # shares the same SparkContext.
+    features = risk_features(caracteristiques, vehicules)
+    staged = f"{new_run_dir(features.sparkSession, 'risk-features')}/features"
+    features.write.mode("overwrite").parquet(staged)
+    data = features.sparkSession.newSession().read.parquet(staged)
     split = F.xxhash64(F.lit(seed), "Num_Acc").bitwiseAND(F.lit(1023)) < int(train_fraction * 1024)
     train, test = data.where(split), data.where(~split)
     model = risk_model_pipeline().fit(train)
-    scored_test = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(scored_test)
+    scored_test = model.transform(test).select(
+        "label", "prediction", vector_to_array("probability")[1].alias("p"))
+    auc = binned_auc(scored_test)
     accuracy = scored_test.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     scores = model.transform(data).select(
         "Num_Acc", F.col("label").cast("int").alias("two_wheeler"),
