@@ -18,15 +18,25 @@ from roadlake.streaming import alerts as ops
 from roadlake.streaming import jobs
 
 
+_INGESTS: dict[tuple[str, str], str] = {}
+
+
 def ingest_topic(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    """Consume the whole topic into (alerts table, unparsable table); returns paths."""
+    """Consume the topic into (alerts table, unparsable table); returns their paths.
+
+    The lake table and its checkpoint are kept per application and input, so
+    a later call resumes the same stream and only reads messages it has not
+    seen yet; the table always covers the whole topic read so far.
+    """
     use_utc(spark)
     ship_package(spark)
-    run = new_run_dir(spark, "alert-ingest")
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    run = _INGESTS.get(key) or new_run_dir(spark, "alert-ingest")
     table, bad = f"{run}/alerts", f"{run}/unparsable"
     stream = jobs.read_topic(spark, files_dir=tables_dir)
     for q in jobs.start_ingest(stream, table, bad, f"{run}/_checkpoints", available_now=True):
         q.awaitTermination()
+    _INGESTS[key] = run
     return table, bad
 
 

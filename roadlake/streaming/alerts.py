@@ -24,12 +24,23 @@ def _jtype(doc: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
 
 
+NUMBER_TYPE_PATTERN = "^(" + "|".join(NUMBER_PREFIXES) + ")"
+
+
 def _is_number(t: Column) -> Column:
-    out = None
-    for prefix in NUMBER_PREFIXES:
-        hit = F.startswith(t, F.lit(prefix))
-        out = hit if out is None else out | hit
-    return F.coalesce(out, F.lit(False))
+    """True when a JSON value's type name is numeric (one regex per value)."""
+    return F.coalesce(F.regexp_like(t, F.lit(NUMBER_TYPE_PATTERN)), F.lit(False))
+
+
+def _parsed_doc(value: str | Column = "value") -> Column:
+    """The message value parsed as JSON (VARIANT); null unless valid UTF-8 JSON."""
+    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+
+
+def _usable(doc: Column) -> Column:
+    """A JSON object with a numeric timestamp (a field has a type only in an object)."""
+    return _is_number(_jtype(doc, "$.timestamp"))
 
 
 def decoded_value(value: str | Column = "value") -> Column:
@@ -39,23 +50,19 @@ def decoded_value(value: str | Column = "value") -> Column:
 
 
 def with_checks(messages: DataFrame) -> DataFrame:
-    """Adds the parsed document and the first failed check (``reason``)."""
-    text = F.col("value").cast("string")
-    doc = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    df = messages.withColumn("_doc", doc)
+    """Adds the parsed document and the first failed check (``_reason``)."""
+    df = messages.withColumn("_doc", _parsed_doc())
     d = F.col("_doc")
     is_object = F.coalesce(F.startswith(F.schema_of_variant(d), F.lit("OBJECT")), F.lit(False))
-    ts_type = _jtype(d, "$.timestamp")
     city = F.try_variant_get(d, "$.city", "string")
     sev_type = _jtype(d, "$.severity")
     sev = F.try_variant_get(d, "$.severity", "bigint")
     reason = (F.when(~is_object, "not_json")
-              .when(~_is_number(ts_type), "no_timestamp")
+              .when(~_usable(d), "no_timestamp")
               .when(F.coalesce(F.length(F.trim(city)) == 0, F.lit(True)), "no_city")
               .when(~F.coalesce(sev_type.isin(*INTEGER_TYPES), F.lit(False))
                     | ~F.coalesce(sev.between(1, 5), F.lit(False)), "bad_severity"))
-    return df.withColumn("_reason", reason).withColumn(
-        "_usable", is_object & _is_number(ts_type))
+    return df.withColumn("_reason", reason)
 
 
 def event_time(doc: Column) -> Column:
@@ -68,24 +75,24 @@ def parse_alert_messages(messages: DataFrame) -> DataFrame:
     """Parsed alerts: one row per message with a JSON object and a numeric timestamp.
 
     Keeps ``value`` so that resent copies (same bytes) can be recognised.
+    The row filter needs only the timestamp's JSON type; the fields are then
+    read from one parsed document per row.
     """
-    checked = with_checks(messages)
     d = F.col("_doc")
     sev_int = F.when(F.coalesce(_jtype(d, "$.severity").isin(*INTEGER_TYPES), F.lit(False)),
                      F.try_variant_get(d, "$.severity", "int"))
-    city_raw = F.try_variant_get(d, "$.city", "string")
-    return (checked.where("_usable")
+    return (messages.where(_usable(_parsed_doc()))
+            .withColumn("_doc", _parsed_doc())
             .select("partition", "offset", F.col("timestamp").alias("broker_time"),
                     event_time(d).alias("event_time"),
-                    F.trim(city_raw).alias("city"),
+                    F.trim(F.try_variant_get(d, "$.city", "string")).alias("city"),
                     F.try_variant_get(d, "$.alert", "string").alias("alert"),
                     sev_int.alias("severity"), "value"))
 
 
 def unparsable_messages(messages: DataFrame) -> DataFrame:
     """Messages the ingest cannot use: no JSON object or no numeric timestamp."""
-    return (with_checks(messages).where(~F.col("_usable"))
-            .select("partition", "offset", "value"))
+    return messages.where(~_usable(_parsed_doc())).select("partition", "offset", "value")
 
 
 def alert_quarantine(messages: DataFrame) -> DataFrame:
