@@ -48,3 +48,32 @@ def catalog_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resource_year_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which accident files each dataset's latest catalog offers per year."""
     return ops.resource_year_coverage(_responses(spark, tables_dir))
+
+
+def ingest_accident_files(spark: SparkSession, responses: DataFrame, fetch, raw_root: str,
+                          year: str = "2023", dataset_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Catalog to landed accident CSV files; returns (manifest, completeness).
+
+    ``fetch`` turns the planned downloads (a ``url`` column) into rows with
+    ``status`` and ``content``, e.g. ``lambda d: sources.http.fetch_urls(d)``
+    joined back on url; the fetched rows are persisted because the landing
+    and the completeness report both read them.
+    """
+    from pyspark import StorageLevel
+
+    from roadlake.operators import ingest
+    from roadlake.sinks.object_store import put_objects
+
+    planned = ingest.planned_accident_downloads(responses, year, dataset_id)
+    fetched = fetch(planned).persist(StorageLevel.MEMORY_AND_DISK)
+    completeness = ingest.download_completeness(fetched)
+    ingest.warn_if_incomplete(completeness)
+    manifest = put_objects(ingest.accident_landing(fetched, year), raw_root)
+    return manifest, completeness
+
+
+def http_fetch(planned: DataFrame) -> DataFrame:
+    """Download the planned URLs on the executors (status 200 rows carry content)."""
+    from roadlake.sources.http import fetch_urls
+    got = fetch_urls(planned.select("url").distinct())
+    return planned.join(got, "url")

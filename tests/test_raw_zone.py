@@ -104,3 +104,30 @@ def test_duplicate_files(spark):
     df = files(spark, [("b", b"same"), ("a", b"same"), ("c", b"other"), ("e1", b""), ("e2", b"")])
     rows = [tuple(r) for r in ops.duplicate_raw_files(df).collect()]
     assert rows == [(hashlib.md5(b"same").hexdigest(), 4, 2, ["a", "b"])]
+
+
+def test_fuel_archive_landing(spark, scratch):
+    from roadlake.operators.ingest import fuel_archive_landing
+    arch = zip_bytes({"PrixCarburants_instantane.xml": XML_OK, "readme.txt": b"x"})
+    df = files(spark, [("gouv_fuel/2024-01-02/0001/data.zip", arch), ("gouv_fuel/2024-01-03/0002/data.zip", b"")])
+    manifest = object_store.put_objects(fuel_archive_landing(df), scratch).collect()
+    assert sorted(r.object_key for r in manifest) == [
+        "gouv_fuel/2024-01-02/0001/PrixCarburants_instantane.xml", "gouv_fuel/2024-01-02/0001/data.zip",
+        "gouv_fuel/2024-01-03/0002/data.zip"]
+    with open(os.path.join(scratch, "gouv_fuel/2024-01-02/0001/PrixCarburants_instantane.xml"), "rb") as fh:
+        assert fh.read() == XML_OK
+    dated = object_store.put_objects(fuel_archive_landing(df, run_date="2024-02-01"), scratch).collect()
+    assert "gouv_fuel/2024-02-01/0001/data.zip" in {r.object_key for r in dated}
+
+
+def test_accident_landing_and_completeness(spark, scratch):
+    from roadlake.operators import ingest
+    fetched = spark.createDataFrame(
+        [("d1", "caracteristiques.csv", "u1", 200, bytearray(b"a")), ("d1", "lieux.csv", "u2", 404, None),
+         ("d1", "vehicules.csv", "u3", 200, bytearray(b"v"))],
+        "dataset_id string, target_name string, url string, status int, content binary")
+    manifest = object_store.put_objects(ingest.accident_landing(fetched), scratch).collect()
+    assert sorted(r.object_key for r in manifest) == ["gouv_accidents/2023/d1/caracteristiques.csv",
+                                                      "gouv_accidents/2023/d1/vehicules.csv"]
+    comp = ingest.download_completeness(fetched).first()
+    assert (comp.found_count, comp.distinct_targets, comp.complete) == (2, 2, False)
