@@ -182,3 +182,39 @@ def publish_alerts(alerts: DataFrame, *, topic: str = TOPIC,
     else:
         w.mode("append").save(path)
     return None
+
+
+def first_copies(alerts: DataFrame, horizon: str = "24 hours") -> DataFrame:
+    """Streaming dedupe: one row per distinct value, the earliest copy, and the copy count.
+
+    Copies share the event time carried in their bytes, so grouping by
+    (event_time, value) under an event-time watermark lets Spark drop a
+    value's state once the watermark passes; a copy arriving later than that
+    is dropped as late, never emitted as a second row. Rows are emitted
+    (append mode) once the watermark passes their event time.
+    """
+    order = F.struct("broker_time", "partition", "offset")
+    keep = F.struct("partition", "offset", "broker_time", "event_time", "city", "alert", "severity")
+    return (alerts.withWatermark("event_time", horizon)
+            .groupBy("event_time", "value")
+            .agg(F.min_by(keep, order).alias("k"), F.count(F.lit(1)).alias("copies"))
+            .select("k.*", "copies"))
+
+
+def start_dedupe(alerts: DataFrame, sink_path: str, checkpoint_dir: str, horizon: str = "24 hours",
+                 available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Write deduplicated alerts to a Parquet table as their state closes."""
+    out = first_copies(alerts, horizon).drop("broker_time")
+    return _trigger(out.writeStream.format("parquet").outputMode("append")
+                    .option("checkpointLocation", checkpoint_dir),
+                    available_now, interval).start(sink_path)
+
+
+def start_late_alerts(alerts: DataFrame, sink_path: str, checkpoint_dir: str,
+                      horizon: str = "24 hours", available_now: bool = False,
+                      interval: str | None = None) -> StreamingQuery:
+    """Side table of alerts whose first copy reached the topic over an hour late."""
+    late = ops.late_alerts(first_copies(alerts, horizon))
+    return _trigger(late.writeStream.format("parquet").outputMode("append")
+                    .option("checkpointLocation", checkpoint_dir),
+                    available_now, interval).start(sink_path)

@@ -180,3 +180,23 @@ def test_latest_alert_upsert_stream(spark, sf001, scratch):
     expected = plans.latest_alert_per_city(spark, sf001)
     assert normalize(got.collect()) == normalize(expected.collect())
     assert glob.glob(f"{table}/*.parquet")
+
+
+def test_streaming_dedupe_and_late_alerts_equal_batch(spark, sf001, scratch):
+    topic = _topic_with_flush(spark, sf001, scratch)
+    ck = f"{scratch}/ck"
+
+    def run():
+        parsed = ops.parse_alert_messages(
+            jobs.read_topic(spark, files_dir=topic, file_name="*alert_messages.parquet"))
+        jobs.start_dedupe(parsed, f"{scratch}/dedupe", f"{ck}/d", available_now=True).awaitTermination()
+        jobs.start_late_alerts(parsed, f"{scratch}/late", f"{ck}/l", available_now=True).awaitTermination()
+
+    run()
+    for n in range(2):
+        _append_flush(spark, topic, n)
+        run()
+    dedupe = spark.read.parquet(f"{scratch}/dedupe").where(F.col("partition") != 99)
+    assert normalize(dedupe.collect()) == normalize(plans.dedupe_alert_messages(spark, sf001).collect())
+    late = spark.read.parquet(f"{scratch}/late")
+    assert normalize(late.collect()) == normalize(plans.late_alerts(spark, sf001).collect())
