@@ -60,6 +60,44 @@ def format_accidents(caracteristiques: DataFrame, vehicules: DataFrame,
     return out.select(*cols, *tail)
 
 
+def vehicle_counts(vehicules: DataFrame) -> DataFrame:
+    """Per accident number: vehicle rows and two-wheeler rows (repeats included).
+
+    A partial aggregation, so a placeholder number holding a large share of
+    the vehicle rows becomes one row before any shuffle or join.
+    """
+    return vehicules.groupBy("Num_Acc").agg(
+        F.count(F.lit(1)).alias("vehicles"),
+        F.count(F.when(is_two_wheeler("catv"), 1)).alias("two_wheelers"))
+
+
+def two_wheeler_pairs(caracteristiques: DataFrame, vehicules: DataFrame) -> DataFrame:
+    """Accident rows with the number ``n`` of two-wheeler rows sharing their number.
+
+    Summing ``n`` over accident rows counts the formatted (vehicle, accident)
+    pairs without materialising them; the join input is one row per number.
+    """
+    counts = (vehicules.where(is_two_wheeler("catv"))
+              .groupBy("Num_Acc").agg(F.count(F.lit(1)).alias("n")))
+    return accident_attributes_full(caracteristiques).join(counts, "Num_Acc")
+
+
+def accident_attributes_full(caracteristiques: DataFrame) -> DataFrame:
+    """Typed attributes plus the raw time and position fields."""
+    return caracteristiques.select(
+        "Num_Acc", department_code("dep").alias("department"), int_code("mois").alias("month"),
+        int_code("lum").alias("lighting"), int_code("atm").alias("weather"),
+        hour_of_day("hrmn").alias("hour"), "lat", "long")
+
+
+def weighted_department_totals(pairs: DataFrame) -> DataFrame:
+    """accidents_by_department computed from counted pairs (same result, no fan-out)."""
+    n = F.col("n")
+    return pairs.groupBy("department").agg(
+        F.sum(n).alias("total_accidents"),
+        (F.sum(F.col("weather") * n) / F.sum(F.when(F.col("weather").isNotNull(), n))).alias("avg_weather_score"))
+
+
 def accidents_by_department(accidents_clean: DataFrame) -> DataFrame:
     """Two-wheelers per department and their mean weather code.
 
@@ -91,10 +129,10 @@ def accidents_by_month_department(caracteristiques: DataFrame,
     accidents = (attrs.where(F.col("department").isNotNull() & F.col("month").isNotNull())
                  .groupBy("department", "month")
                  .agg(F.countDistinct("Num_Acc").alias("accidents")))
-    pairs = (format_accidents(caracteristiques, vehicules)
+    pairs = (two_wheeler_pairs(caracteristiques, vehicules)
              .where(F.col("department").isNotNull() & F.col("month").isNotNull())
              .groupBy("department", "month")
-             .agg(F.count(F.lit(1)).alias("two_wheelers")))
+             .agg(F.sum("n").alias("two_wheelers")))
     return (accidents.join(pairs, ["department", "month"], "left")
             .select("department", "month", "accidents",
                     F.coalesce("two_wheelers", F.lit(0)).cast("long").alias("two_wheelers")))
@@ -102,13 +140,16 @@ def accidents_by_month_department(caracteristiques: DataFrame,
 
 def two_wheeler_share_by_department(caracteristiques: DataFrame,
                                     vehicules: DataFrame) -> DataFrame:
-    """Share of vehicles in accidents that are two-wheelers, per department."""
-    vehicles = vehicules.select("Num_Acc", is_two_wheeler("catv").alias("two_wheeler"))
+    """Share of vehicles in accidents that are two-wheelers, per department.
+
+    Vehicles are counted per accident number before the join, so each
+    accident row meets one pre-aggregated row.
+    """
     accidents = caracteristiques.select("Num_Acc", department_code("dep").alias("department"))
-    pairs = vehicles.join(accidents, "Num_Acc").where(F.col("department").isNotNull())
+    pairs = (accidents.where(F.col("department").isNotNull())
+             .join(vehicle_counts(vehicules), "Num_Acc"))
     agg = pairs.groupBy("department").agg(
-        F.count(F.lit(1)).alias("vehicles"),
-        F.count(F.when(F.col("two_wheeler"), 1)).alias("two_wheelers"))
+        F.sum("vehicles").alias("vehicles"), F.sum("two_wheelers").alias("two_wheelers"))
     return agg.withColumn("share", F.col("two_wheelers") / F.col("vehicles"))
 
 
@@ -132,9 +173,8 @@ def accident_hour_profile(spark, caracteristiques: DataFrame, vehicules: DataFra
     hours = caracteristiques.select("Num_Acc", hour_of_day("hrmn").alias("hour"))
     accidents = (hours.where(F.col("hour").isNotNull()).groupBy("hour")
                  .agg(F.countDistinct("Num_Acc").alias("accidents")))
-    two = (vehicules.where(is_two_wheeler("catv")).select("Num_Acc")
-           .join(hours.where(F.col("hour").isNotNull()), "Num_Acc")
-           .groupBy("hour").agg(F.count(F.lit(1)).alias("two_wheelers")))
+    two = (two_wheeler_pairs(caracteristiques, vehicules).where(F.col("hour").isNotNull())
+           .groupBy("hour").agg(F.sum("n").alias("two_wheelers")))
     all_hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
     return (all_hours.join(accidents, "hour", "left").join(two, "hour", "left")
             .select("hour", F.coalesce("accidents", F.lit(0)).cast("long").alias("accidents"),
@@ -182,9 +222,10 @@ def accident_geo_grid(caracteristiques: DataFrame, accidents_clean_with_cell: Da
              .where(F.col("lat_cell").isNotNull() & F.col("long_cell").isNotNull()))
     accidents = cells.groupBy("lat_cell", "long_cell").agg(
         F.countDistinct("Num_Acc").alias("accidents"))
-    two = (vehicules.where(is_two_wheeler("catv")).select("Num_Acc")
-           .join(cells, "Num_Acc")
-           .groupBy("lat_cell", "long_cell").agg(F.count(F.lit(1)).alias("two_wheelers")))
+    counts = (vehicules.where(is_two_wheeler("catv"))
+              .groupBy("Num_Acc").agg(F.count(F.lit(1)).alias("n")))
+    two = (cells.join(counts, "Num_Acc")
+           .groupBy("lat_cell", "long_cell").agg(F.sum("n").alias("two_wheelers")))
     return (accidents.join(two, ["lat_cell", "long_cell"], "left")
             .select("lat_cell", "long_cell", "accidents",
                     F.coalesce("two_wheelers", F.lit(0)).cast("long").alias("two_wheelers")))

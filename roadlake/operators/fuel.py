@@ -242,18 +242,22 @@ def fuel_price_forecast(trend: DataFrame) -> DataFrame:
     from one aggregation per department (population moments).
     """
     x = F.datediff(F.try_to_date("snapshot", "yyyy-MM-dd"), F.lit("1970-01-01").cast("date"))
+    # Days are counted from each department's first date: the slope and the
+    # forecast do not change, and the moments are computed on small numbers.
     pts = trend.select("department", "snapshot", x.cast("double").alias("x"),
                        F.col("avg_price").alias("y")).where(F.col("x").isNotNull())
+    pts = pts.withColumn("x", F.col("x") - F.min("x").over(Window.partitionBy("department")))
     fit = pts.groupBy("department").agg(
         F.covar_pop("x", "y").alias("cxy"), F.var_pop("x").alias("vx"),
         F.avg("x").alias("mx"), F.avg("y").alias("my"),
         F.countDistinct("x").alias("dates"),
         F.max_by("x", "snapshot").alias("last_x"), F.max("snapshot").alias("last_snapshot"))
     b = F.col("cxy") / F.col("vx")
-    a = F.col("my") - b * F.col("mx")
+    # a + b (x + 1) written around the means, which avoids the cancellation of a
+    # large intercept (x counts days since 1970).
+    forecast = F.col("my") + b * (F.col("last_x") + 1 - F.col("mx"))
     return (fit.where(F.col("dates") >= 2)
-            .select("department", b.alias("slope_per_day"), "last_snapshot",
-                    (a + b * (F.col("last_x") + 1)).alias("forecast")))
+            .select("department", b.alias("slope_per_day"), "last_snapshot", forecast.alias("forecast")))
 
 
 def fuel_price_quantiles_approx(quotes: DataFrame, accuracy: int = 10000) -> DataFrame:

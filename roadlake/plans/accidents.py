@@ -42,7 +42,7 @@ SELECT Num_Acc, department, month, lighting, weather FROM fa
 def accidents_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-wheelers involved in accidents per department, mean weather code."""
     c, v = _inputs(spark, tables_dir)
-    return ops.accidents_by_department(ops.format_accidents(c, v))
+    return ops.weighted_department_totals(ops.two_wheeler_pairs(c, v))
 
 
 ACCIDENTS_BY_DEPARTMENT_SQL = f"""
@@ -165,7 +165,7 @@ def department_rank_by_two_wheelers(spark: SparkSession, tables_dir: str) -> Dat
     """Departments ranked by two-wheelers with their national share."""
     c, v = _inputs(spark, tables_dir)
     return ops.department_rank_by_two_wheelers(
-        ops.accidents_by_department(ops.format_accidents(c, v)))
+        ops.weighted_department_totals(ops.two_wheeler_pairs(c, v)))
 
 
 DEPARTMENT_RANK_BY_TWO_WHEELERS_SQL = f"""

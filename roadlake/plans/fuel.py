@@ -174,11 +174,12 @@ WITH {quotes_cte()},
 d AS (SELECT snapshot, department, avg(price) AS y,
              CAST(TRY_CAST(TRY_STRPTIME(snapshot, '%Y-%m-%d') AS DATE) - DATE '1970-01-01' AS DOUBLE) AS x
       FROM q GROUP BY 1, 2),
+d0 AS (SELECT snapshot, department, y, x - min(x) OVER (PARTITION BY department) AS x FROM d WHERE x IS NOT NULL),
 f AS (SELECT department, covar_pop(x, y) AS cxy, var_pop(x) AS vx, avg(x) AS mx, avg(y) AS my,
              count(DISTINCT x) AS dates, arg_max(x, snapshot) AS last_x, max(snapshot) AS last_snapshot
-      FROM d WHERE x IS NOT NULL GROUP BY 1)
+      FROM d0 GROUP BY 1)
 SELECT department, cxy / vx AS slope_per_day, last_snapshot,
-       (my - cxy / vx * mx) + cxy / vx * (last_x + 1) AS forecast
+       my + cxy / vx * (last_x + 1 - mx) AS forecast
 FROM f WHERE dates >= 2
 """
 

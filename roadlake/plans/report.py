@@ -19,7 +19,7 @@ def report_inputs(spark: SparkSession, tables_dir: str, strict: bool = True):
     c = read_table(spark, tables_dir, "caracteristiques")
     v = read_table(spark, tables_dir, "vehicules")
     s = read_table(spark, tables_dir, "stations")
-    by_dep = acc_ops.accidents_by_department(acc_ops.format_accidents(c, v))
+    by_dep = acc_ops.weighted_department_totals(acc_ops.two_wheeler_pairs(c, v))
     fuel = fuel_ops.format_fuel_prices(s, strict=strict)
     return by_dep, fuel
 
@@ -85,7 +85,7 @@ def department_report_history(spark: SparkSession, tables_dir: str) -> DataFrame
     c = read_table(spark, tables_dir, "caracteristiques")
     v = read_table(spark, tables_dir, "vehicules")
     s = read_table(spark, tables_dir, "stations")
-    by_dep = acc_ops.accidents_by_department(acc_ops.format_accidents(c, v))
+    by_dep = acc_ops.weighted_department_totals(acc_ops.two_wheeler_pairs(c, v))
     return ops.department_report_history(by_dep, fuel_ops.fuel_price_quotes(s))
 
 

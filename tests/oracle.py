@@ -30,11 +30,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -50,9 +48,26 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    def k(x):
+        if isinstance(x, float):
+            return (False, "float", f"{x:.6g}")
+        return (x is None, str(type(x)), str(x))
+    return tuple(k(x) for x in row)
+
+
 def normalize(rows) -> list[tuple]:
     out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def same(a, b) -> bool:
+    """Equal values, floats within a relative 1e-9."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def compare(spark_df, sql: str, tables_dir: str, ordered: bool = False) -> str | None:
@@ -70,6 +85,6 @@ def compare(spark_df, sql: str, tables_dir: str, ordered: bool = False) -> str |
     else:
         a, b = normalize(s_rows), normalize(d_rows)
     for x, y in zip(a, b):
-        if x != y:
+        if not same(x, y):
             return f"first difference: {x} vs {y}"
     return None
