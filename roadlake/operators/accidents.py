@@ -83,11 +83,11 @@ def two_wheeler_pairs(caracteristiques: DataFrame, vehicules: DataFrame) -> Data
 
 
 def accident_attributes_full(caracteristiques: DataFrame) -> DataFrame:
-    """Typed attributes plus the raw time and position fields."""
+    """Typed attributes plus the hour of day."""
     return caracteristiques.select(
         "Num_Acc", department_code("dep").alias("department"), int_code("mois").alias("month"),
         int_code("lum").alias("lighting"), int_code("atm").alias("weather"),
-        hour_of_day("hrmn").alias("hour"), "lat", "long")
+        hour_of_day("hrmn").alias("hour"))
 
 
 def weighted_department_totals(pairs: DataFrame) -> DataFrame:
