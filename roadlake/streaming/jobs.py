@@ -111,10 +111,16 @@ def start_tumbling_counts(alerts: DataFrame, sink_path: str, checkpoint_dir: str
 
 
 def start_sessions(alerts: DataFrame, sink_path: str, checkpoint_dir: str,
-                   gap: str = "10 minutes", watermark: str = "1 hour",
+                   gap_minutes: int = 10, watermark: str = "1 hour",
                    available_now: bool = False, interval: str | None = None) -> StreamingQuery:
-    """Per-city bursts using Spark's session windows, emitted once closed."""
+    """Per-city bursts using Spark's session windows, emitted once closed.
+
+    A burst continues while each gap is at most ``gap_minutes``; Spark's
+    session window closes at a gap equal to its duration, so the window gap
+    is one microsecond (the timestamp resolution) longer.
+    """
     keyed = on_time_keyed_stream(alerts, watermark)
+    gap = f"{gap_minutes} minutes 1 microsecond"
     sessions = (keyed.groupBy("city_key", F.session_window("event_time", gap).alias("s"))
                 .agg(F.min("event_time").alias("session_start"),
                      F.max("event_time").alias("session_end"),

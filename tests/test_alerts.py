@@ -200,3 +200,29 @@ def test_streaming_dedupe_and_late_alerts_equal_batch(spark, sf001, scratch):
     assert normalize(dedupe.collect()) == normalize(plans.dedupe_alert_messages(spark, sf001).collect())
     late = spark.read.parquet(f"{scratch}/late")
     assert normalize(late.collect()) == normalize(plans.late_alerts(spark, sf001).collect())
+
+
+def test_streaming_sessions_equal_batch_once_closed(spark, sf001, scratch):
+    topic = _topic_with_flush(spark, sf001, scratch)
+    ck = f"{scratch}/ck"
+
+    def run():
+        parsed = ops.parse_alert_messages(
+            jobs.read_topic(spark, files_dir=topic, file_name="*alert_messages.parquet"))
+        jobs.start_sessions(parsed, f"{scratch}/sessions", f"{ck}/s", available_now=True).awaitTermination()
+
+    run()
+    for n in range(2):
+        _append_flush(spark, topic, n)
+        run()
+    got = spark.read.parquet(f"{scratch}/sessions").where(F.col("city_key") != "zz-flush")
+    expected = plans.alert_sessions(spark, sf001)
+    assert normalize(got.collect()) == normalize(expected.collect())
+
+
+def test_session_gap_of_exactly_ten_minutes_continues(spark):
+    base = dt.datetime(2024, 1, 1, 8, 0, 0)
+    times = [base, base + dt.timedelta(minutes=10), base + dt.timedelta(minutes=20, microseconds=1)]
+    df = spark.createDataFrame([("paris", t, 3) for t in times], "city_key string, event_time timestamp, severity int")
+    rows = sorted(tuple(r) for r in ops.alert_sessions(df).collect())
+    assert [(r[1], r[2], r[3]) for r in rows] == [(base, times[1], 2), (times[2], times[2], 1)]
