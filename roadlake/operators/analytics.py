@@ -105,8 +105,8 @@ def _haversine_m(lat1, lon1, lat2, lon2):
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
-# The 125 cell offsets within two cells in each direction of a 3-D grid.
-_OFFSETS = [(a, b, c) for a in range(-2, 3) for b in range(-2, 3) for c in range(-2, 3)]
+# The 27 offsets of a cell and its neighbours in a 3-D grid.
+_OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
 
 
 def accident_hotspots(caracteristiques: DataFrame, radius_m: float = 200.0,
@@ -115,61 +115,63 @@ def accident_hotspots(caracteristiques: DataFrame, radius_m: float = 200.0,
 
     * Accidents at identical coordinates collapse into one weighted location,
       so a placeholder position holding many rows costs one location.
-    * Locations sit on a 3-D grid of unit vectors whose cell diagonal equals
-      the chord of the radius: two locations in one cell are always within
-      the radius, and any neighbour lies at most two cells away.
-    * A cell holding >= min_points accidents makes all of them cores with no
-      pairing. Only locations of the other cells are paired with the
-      locations of their 125 surrounding cells to count neighbours.
-    * All cores of one cell are linked, so the link graph has one node per
-      cell; cells are joined when some pair of their cores is within the
-      radius, and connected areas come from min-label propagation.
+    * Locations are unit vectors on two 3-D grids. In the fine grid the cell
+      diagonal equals the chord of the radius, so two locations in one fine
+      cell are always within the radius. In the coarse grid the cell side is
+      that chord, so every neighbour lies in one of 27 surrounding cells.
+    * A fine cell holding >= min_points accidents makes all of them cores with
+      no pairing. Only locations of the other cells are paired, through the
+      coarse grid, to count their neighbours.
+    * All cores of one fine cell are linked, so the link graph has one node
+      per fine cell; nodes are joined when some pair of their cores is within
+      the radius, and connected areas come from min-label propagation, each
+      round checkpointed.
     """
     chord = 2.0 * math.sin(radius_m / (2.0 * EARTH_RADIUS_M))
-    side = chord / math.sqrt(3.0) * (1.0 - 1e-9)
+    fine = chord / math.sqrt(3.0) * (1.0 - 1e-9)
+    coarse = chord * (1.0 + 1e-9)
     lat = decimal_coordinate("lat").cast("double")
     lon = decimal_coordinate("long").cast("double")
     acc = (caracteristiques.select("Num_Acc", lat.alias("lat"), lon.alias("lon"))
            .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-           .dropDuplicates(["Num_Acc"]))
+           .dropDuplicates(["Num_Acc"])).checkpoint()
     x, y, z = _unit_vector(F.col("lat"), F.col("lon"))
-    acc = acc.select("Num_Acc", "lat", "lon",
-                     *[F.floor(v / side).cast("long").alias(n) for v, n in ((x, "cx"), (y, "cy"), (z, "cz"))])
-    acc = acc.checkpoint()
-    locs = acc.groupBy("lat", "lon", "cx", "cy", "cz").agg(F.count(F.lit(1)).alias("w"))
-    cells = locs.groupBy("cx", "cy", "cz").agg(F.sum("w").alias("cell_w"))
-    locs = locs.join(cells, ["cx", "cy", "cz"]).checkpoint()
+    cells = ([F.floor(v / fine).cast("long").alias(f"f{n}") for v, n in ((x, "x"), (y, "y"), (z, "z"))]
+             + [F.floor(v / coarse).cast("long").alias(f"c{n}") for v, n in ((x, "x"), (y, "y"), (z, "z"))])
+    locs = (acc.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("w"))
+            .select("lat", "lon", "w", *cells))
+    fine_key = ["fx", "fy", "fz"]
+    coarse_key = ["cx", "cy", "cz"]
+    locs = locs.join(locs.groupBy(*fine_key).agg(F.sum("w").alias("cell_w")), fine_key).checkpoint()
 
     offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
                         for a, b, c in _OFFSETS])
-    probes = (locs.where(F.col("cell_w") < min_points)
-              .select("lat", "lon", "cx", "cy", "cz", F.explode(offsets).alias("o"))
-              .select(F.col("lat").alias("plat"), F.col("lon").alias("plon"),
-                      F.col("cx").alias("pcx"), F.col("cy").alias("pcy"), F.col("cz").alias("pcz"),
-                      (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"),
-                      (F.col("cz") + F.col("o.dz")).alias("cz")))
-    near = (probes.join(locs.select("lat", "lon", "cx", "cy", "cz", "w"), ["cx", "cy", "cz"])
-            .where(_haversine_m(F.col("plat"), F.col("plon"), F.col("lat"), F.col("lon")) <= radius_m))
-    sparse_counts = near.groupBy("plat", "plon").agg(F.sum("w").alias("n"))
-    core_locs = (locs.join(sparse_counts.select(F.col("plat").alias("lat"), F.col("plon").alias("lon"), "n"),
+
+    def probe(df: DataFrame) -> DataFrame:
+        """Each location offered to the 27 coarse cells around it."""
+        return (df.select("lat", "lon", "fx", "fy", "fz", "cx", "cy", "cz", F.explode(offsets).alias("o"))
+                .select(F.col("lat").alias("plat"), F.col("lon").alias("plon"),
+                        F.struct(*fine_key).alias("pnode"),
+                        (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"),
+                        (F.col("cz") + F.col("o.dz")).alias("cz")))
+
+    within = _haversine_m(F.col("plat"), F.col("plon"), F.col("lat"), F.col("lon")) <= radius_m
+    near = (probe(locs.where(F.col("cell_w") < min_points))
+            .join(locs.select("lat", "lon", "w", *coarse_key), coarse_key).where(within))
+    counts = near.groupBy("plat", "plon").agg(F.sum("w").alias("n"))
+    core_locs = (locs.join(counts.select(F.col("plat").alias("lat"), F.col("plon").alias("lon"), "n"),
                            ["lat", "lon"], "left")
                  .where((F.col("cell_w") >= min_points) | (F.col("n") >= min_points))
-                 .select("lat", "lon", "cx", "cy", "cz")).checkpoint()
-
-    cell_id = F.struct("cx", "cy", "cz")
-    # Links between different cells: pairs of core locations of adjacent cells.
-    cprobe = (core_locs.select(F.col("lat").alias("plat"), F.col("lon").alias("plon"),
-                               cell_id.alias("a"), F.explode(offsets).alias("o"),
-                               "cx", "cy", "cz")
-              .where((F.col("o.dx") != 0) | (F.col("o.dy") != 0) | (F.col("o.dz") != 0))
-              .select("plat", "plon", "a", (F.col("cx") + F.col("o.dx")).alias("cx"),
-                      (F.col("cy") + F.col("o.dy")).alias("cy"), (F.col("cz") + F.col("o.dz")).alias("cz")))
-    edges = (cprobe.join(core_locs, ["cx", "cy", "cz"])
-             .where(_haversine_m(F.col("plat"), F.col("plon"), F.col("lat"), F.col("lon")) <= radius_m)
-             .select("a", cell_id.alias("b")).distinct()).checkpoint()
-
-    core_acc = acc.join(core_locs.select("lat", "lon"), ["lat", "lon"], "left_semi")
-    labels = (core_acc.groupBy(cell_id.alias("node")).agg(F.min("Num_Acc").alias("label"))).checkpoint()
+                 .select("lat", "lon", *fine_key, *coarse_key)).checkpoint()
+
+    edges = (probe(core_locs)
+             .join(core_locs.select("lat", "lon", F.struct(*fine_key).alias("node"), *coarse_key), coarse_key)
+             .where((F.col("pnode") != F.col("node")) & within)
+             .select(F.col("pnode").alias("a"), F.col("node").alias("b")).distinct()).checkpoint()
+
+    core_acc = (acc.join(core_locs.select("lat", "lon", F.struct(*fine_key).alias("node")), ["lat", "lon"])
+                .select("Num_Acc", "node"))
+    labels = core_acc.groupBy("node").agg(F.min("Num_Acc").alias("label")).checkpoint()
     for _ in range(max_link_rounds):
         proposed = (edges.join(labels.withColumnRenamed("node", "b"), "b")
                     .groupBy("a").agg(F.min("label").alias("cand")))
@@ -180,7 +182,7 @@ def accident_hotspots(caracteristiques: DataFrame, radius_m: float = 200.0,
         labels = updated.select("node", "label")
         if updated.where("changed").isEmpty():
             break
-    members = core_acc.select("Num_Acc", cell_id.alias("node")).join(labels, "node")
+    members = core_acc.join(labels, "node")
     sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("hotspot_size"))
     return members.join(sizes, "label").select("Num_Acc", F.col("label").alias("hotspot_id"),
                                                "hotspot_size")
