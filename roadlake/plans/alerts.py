@@ -10,7 +10,6 @@ whole input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadlake.session import new_run_dir, ship_package, use_utc
 from roadlake.sources.tables import read_table

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadlake.operators import accidents as acc_ops
 from roadlake.operators import fuel as fuel_ops

@@ -64,3 +64,17 @@ def test_incremental_price_history_equals_batch(spark, sf01, scratch):
 def test_no_snapshot_in_history_source(spark):
     with pytest.raises(fuel.NoSnapshotError):
         fuel.newest_snapshot(spark.createDataFrame([], "snapshot string"))
+
+
+def test_quarantine_writers(spark, sf01, scratch):
+    c = spark.read.parquet(f"{sf01}/caracteristiques.parquet")
+    v = spark.read.parquet(f"{sf01}/vehicules.parquet")
+    s = spark.read.parquet(f"{sf01}/stations.parquet")
+    r = spark.read.parquet(f"{sf01}/raw_files.parquet")
+    quality.quarantine_orphan_vehicles_job(c, v, f"{scratch}/orphans")
+    quality.quarantine_fuel_prices_job(s, f"{scratch}/prices")
+    quality.quarantine_archives_job(r, f"{scratch}/archives")
+    from roadlake.operators import accidents, fuel as fuel_ops, raw_zone
+    assert spark.read.parquet(f"{scratch}/orphans").count() == accidents.orphan_vehicles(c, v).count()
+    assert spark.read.parquet(f"{scratch}/prices").count() == fuel_ops.fuel_price_quarantine(s).count()
+    assert spark.read.parquet(f"{scratch}/archives").count() == raw_zone.unzip_fuel_archives(r)[1].count()
