@@ -16,3 +16,4 @@ from roadlake.functions.prices import (
     round_price,
 )
 from roadlake.functions.text import normalize_text, keyword_match, city_key
+from roadlake.functions.encoding import epoch_seconds, from_epoch_seconds, json_encode, snapshot_label

@@ -190,3 +190,31 @@ def mirror_raw_zone(spark: SparkSession, tables_dir: str, dest: str | None = Non
     target = dest or new_run_dir(spark, "object-store")
     manifest = mirror(read_table(spark, tables_dir, "raw_files"), target, endpoint)
     return manifest.persist(StorageLevel.MEMORY_AND_DISK) if dest is None else manifest
+
+
+def format_fuel_from_files_job(spark: SparkSession, raw_root: str, out_path: str,
+                               strict: bool = True) -> tuple[str, int]:
+    """Raw zone on storage to the formatted fuel table.
+
+    Picks the newest ``gouv_fuel/<date>`` folder that holds the feed file,
+    reads its XML with Spark's reader (declared schema, ISO-8859-1), and
+    averages the prices per department as ``format_fuel_job`` does. Returns
+    (snapshot, departments written).
+    """
+    from roadlake.functions.prices import department_from_postcode, parse_price
+    from roadlake.sources import files
+
+    snap = files.latest_fuel_snapshot_folder(files.file_manifest(spark, raw_root))
+    feed = f"{raw_root.rstrip('/')}/gouv_fuel/{snap}/**/{files.XML_NAME}"
+    stations = files.read_station_xml(spark, feed, mode="FAILFAST" if strict else "PERMISSIVE")
+    entries = (stations.where(F.coalesce(F.length("cp") >= 2, F.lit(False)))
+               .select("cp", F.explode("prix").alias("p"))
+               .where(F.length(F.trim("p.valeur")) > 0))
+    prices = entries.select(department_from_postcode("cp").alias("department"),
+                            parse_price("p.valeur", strict=strict).alias("price"))
+    if not strict:
+        prices = prices.where(F.col("price").isNotNull())
+    fuel, obs = _count(prices.groupBy("department").agg(F.avg("price").alias("avg_fuel_price")),
+                       "fuel_departments")
+    write_parquet(fuel, out_path)
+    return snap, int(obs.get["rows"])
