@@ -182,7 +182,7 @@ def mirror_raw_zone(spark: SparkSession, tables_dir: str, dest: str | None = Non
                     endpoint: str | None = None) -> DataFrame:
     """Copy every raw file to the object store; returns the manifest of written objects.
 
-    ``dest`` is ``s3://<bucket>`` (bucket in the original setup: datalake) or a
+    ``dest`` is ``s3://<bucket>`` (for example ``s3://datalake``) or a
     folder; by default a fresh folder under the work root.
     """
     from roadlake.sinks.object_store import mirror_raw_zone as mirror

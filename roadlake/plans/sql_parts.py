@@ -1,4 +1,4 @@
-"""SQL fragments (DuckDB dialect) shared by the reference queries."""
+"""SQL fragments (DuckDB dialect) shared by the expected-result queries."""
 
 
 def int_code(c: str) -> str:

@@ -9,6 +9,7 @@ import duckdb
 from roadlake.operators import catalog as ops
 from roadlake.plans import catalog as plans
 
+# A catalog response made up for the test.
 GOLDEN = {"resources": [
     {"title": "Caract-2023.csv", "url": "https://example.org/a.csv", "format": "CSV"},
     {"title": "lieux-2023", "url": "https://example.org/b.csv", "format": None},

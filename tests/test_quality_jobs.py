@@ -22,6 +22,7 @@ def test_validation_split(spark, sf01, scratch):
 
 def test_validation_reasons_on_made_up_rows(spark):
     from roadlake.operators.accidents import accident_code_validation
+    # accident rows made up for the test, each failing known checks
     rows = [(1, "31", "02", "2023", "9:05", "1", "2A", "1", "48,85", "2.35"),
             (2, "30", "02", "2023", "24:00", "6", "20", " -1", "91", "x"),
             (3, "1", "1", "2023", "00:00", "-1", "1", None, "0", "0")]

@@ -27,6 +27,7 @@ def zip_bytes(members):
     return buf.getvalue()
 
 
+# Station feeds made up for the test; the second one is truncated on purpose.
 XML_OK = ('<?xml version="1.0" encoding="ISO-8859-1"?>\n<pdv_liste>'
           '<pdv id="10" cp="01000"><ville>Péronnas</ville><prix nom="Gazole" valeur="1.750"/><prix nom="E10"/></pdv>'
           '<pdv cp="75001"><prix nom="SP98" valeur="2.0"/></pdv>'
@@ -37,7 +38,7 @@ XML_TRUNCATED = b'<?xml version="1.0"?><pdv_liste><pdv id="1" cp="75001"><prix n
 def test_unzip_members_and_quarantine(spark):
     good = zip_bytes({"PrixCarburants_instantane.xml": XML_OK, "dir/": b"", "notes.txt": b"hi"})
     corrupt = bytearray(zip_bytes({"a.xml": b"<a/>" * 100}))
-    corrupt[40] ^= 0xFF  # flip a byte of the compressed data: the member checksum fails
+    corrupt[40] ^= 0xFF  # corrupted on purpose for the test: the member checksum fails
     df = files(spark, [("gouv_fuel\\2024-01-02\\data.ZIP", good), ("gouv_fuel/2024-01-03/data.zip", b""),
                        ("gouv_fuel/2024-01-04/data.zip", bytes(corrupt)), ("x/other.xml", XML_OK)])
     members, quarantine = ops.unzip_fuel_archives(df)
@@ -69,6 +70,7 @@ def test_parse_station_xml(spark):
 
 
 def test_read_accident_csv(spark):
+    # a CSV file made up for the test, with a malformed line on purpose
     body = ('Num_Acc;"dep";mois;extra\r\n202300000001;75;01;"a;b"\r\n\r\n'
             'x;2A;;z\r\n202300000003;13\r\n').encode("utf-8")
     df = files(spark, [("gouv_accidents\\2023\\1\\caracteristiques.csv", body),

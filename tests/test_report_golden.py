@@ -12,6 +12,7 @@ from roadlake.operators import fuel
 from roadlake.operators import report
 from roadlake.plans import lake
 
+# Accident, vehicle and station rows below are made up for the test.
 CARAC = [
     # Num_Acc, mois, lum, dep, atm
     (202300000001, "1", "1", "75", "1"),

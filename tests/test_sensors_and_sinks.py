@@ -12,6 +12,7 @@ from roadlake.sinks import search_index
 from roadlake.sinks.files import read_csv, write_csv
 from roadlake.sources.jdbc import read_jdbc_table
 
+# Sensor rows made up for the test, with awkward text on purpose.
 ROWS = [(1, "Paris-Sud", 42), (2, "Lyon-Nord", 10), (3, ' a,"quoted" ', None), (4, "", -1),
         (5, None, 7), (6, "two\nlines", 1), (7, "cr\rhere", 2), (8, "  blanks  ", 3), (9, "Paris-Sud", 42)]
 SCHEMA = "id long, location string, value int"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadlake.functions import epoch_seconds, from_epoch_seconds, json_encode, snapshot_label
 from roadlake.sources import files
 
+# A station feed made up for the test.
 XML = ('<?xml version="1.0" encoding="ISO-8859-1"?>\n<pdv_liste>'
        '<pdv id="1" cp="01000"><ville>Péronnas</ville><prix nom="Gazole" valeur="1.750"/></pdv>'
        '<pdv id="2" cp="75001"><prix nom="SP98" valeur="2.0"/><prix nom="E10" valeur=""/></pdv>'
