@@ -49,14 +49,23 @@ def ingest_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingested_alerts(spark, tables_dir).select(*ops.INGEST_COLUMNS)
 
 
+_QUARANTINES: dict[tuple[str, str], str] = {}
+
+
 def alert_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that cannot be used as alerts, with the reason (a streaming side output)."""
+    """Messages that cannot be used as alerts, with the reason (a streaming side output).
+
+    Like the ingest, the quarantine table and its checkpoint are kept per
+    application and input, so a later call only reads new messages.
+    """
     use_utc(spark)
     ship_package(spark)
-    run = new_run_dir(spark, "alert-quarantine")
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    run = _QUARANTINES.get(key) or new_run_dir(spark, "alert-quarantine")
     q = jobs.start_quarantine(jobs.read_topic(spark, files_dir=tables_dir), f"{run}/quarantine",
                               f"{run}/_checkpoint", available_now=True)
     q.awaitTermination()
+    _QUARANTINES[key] = run
     return spark.read.parquet(f"{run}/quarantine")
 
 
