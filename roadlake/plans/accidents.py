@@ -184,6 +184,31 @@ def accident_code_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine
 
 
+_VALID_DEPARTMENTS_SQL = ", ".join(f"'{d}'" for d in ops.VALID_DEPARTMENTS)
+
+ACCIDENT_CODE_VALIDATION_SQL = f"""
+WITH t AS (SELECT Num_Acc, trim(jour) AS j, trim(mois) AS m, trim(an) AS a, trim(lat) AS la, trim(long) AS lo,
+                  {department('dep')} AS d, {int_code('lum')} AS l, {int_code('atm')} AS w, {_HOUR} AS h
+           FROM caracteristiques),
+r AS (SELECT Num_Acc, list_sort(list_filter([
+        CASE WHEN NOT coalesce(regexp_full_match(j, '[0-9]+') AND regexp_full_match(m, '[0-9]+')
+                               AND regexp_full_match(a, '[0-9]+')
+                               AND try(make_date(CAST(a AS INTEGER), CAST(m AS INTEGER), CAST(j AS INTEGER))) IS NOT NULL,
+                               false) THEN 'date' END,
+        CASE WHEN d IS NULL OR d NOT IN ({_VALID_DEPARTMENTS_SQL}) THEN 'dep' END,
+        CASE WHEN h IS NULL THEN 'hour' END,
+        CASE WHEN NOT coalesce(l BETWEEN 1 AND 5 OR l = -1, false) THEN 'lighting' END,
+        CASE WHEN NOT coalesce(regexp_full_match(la, '[+-]?[0-9]+([.,][0-9]+)?')
+                               AND regexp_full_match(lo, '[+-]?[0-9]+([.,][0-9]+)?')
+                               AND TRY_CAST(replace(la, ',', '.') AS DECIMAL(38,10)) BETWEEN -90 AND 90
+                               AND TRY_CAST(replace(lo, ',', '.') AS DECIMAL(38,10)) BETWEEN -180 AND 180,
+                               false) THEN 'position' END,
+        CASE WHEN NOT coalesce(w BETWEEN 1 AND 9 OR w = -1, false) THEN 'weather' END], lambda x: x IS NOT NULL)) AS reasons
+      FROM t)
+SELECT Num_Acc, reasons FROM r WHERE len(reasons) > 0
+"""
+
+
 def accident_geo_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accidents and two-wheelers per tenth-of-a-degree cell."""
     c, v = _inputs(spark, tables_dir)

@@ -153,3 +153,29 @@ def test_risk_model_beats_base_rate_on_held_out_rows(spark, sf01):
     assert metrics["accuracy"] >= base - 0.02
     assert metrics["auc"] > 0.5
     assert pd.Series([r.probability for r in scores.limit(50).collect()]).between(0, 1).all()
+
+
+def test_latency_percentiles_within_rank_bounds(spark, sf01):
+    from roadlake.plans import alerts as alert_plans
+    from roadlake.streaming import alerts as alert_ops
+    ingested = alert_plans.ingested_alerts(spark, sf01)
+    delays = (ingested.select(F.to_date("broker_time").alias("day"),
+                              alert_ops.delay_seconds(F.col("broker_time"), F.col("event_time")).alias("d"))
+              .toPandas())
+    for r in alert_plans.alert_latency_percentiles_approx(spark, sf01).collect():
+        d = np.sort(delays[delays.day == r.day].d.to_numpy())
+        n = len(d)
+        assert r.messages == n and math.isclose(r.max_delay, d[-1], rel_tol=1e-12)
+        for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            rank = math.ceil(q * n)
+            lo, hi = max(1, math.floor(rank - 0.01 * n)), min(n, math.ceil(rank + 0.01 * n))
+            assert d[lo - 1] - 1e-9 <= v <= d[hi - 1] + 1e-9
+
+
+def test_run_row_counts_agree_with_the_jobs(spark, sf01):
+    from roadlake.plans import lake
+    r = lake.run_row_counts(spark, sf01).first()
+    assert r.accident_rows == acc_plans.format_accidents(spark, sf01).count()
+    assert r.fuel_departments == fuel_plans.format_fuel_prices(spark, sf01).count()
+    assert r.report_rows == report_plans.department_report(spark, sf01).count() == r.documents
+    assert r.price_quotes == fuel_plans.newest_quotes(spark, sf01).count()
