@@ -224,3 +224,37 @@ def start_late_alerts(alerts: DataFrame, sink_path: str, checkpoint_dir: str,
     return _trigger(late.writeStream.format("parquet").outputMode("append")
                     .option("checkpointLocation", checkpoint_dir),
                     available_now, interval).start(sink_path)
+
+
+def start_heavy_hitters(alerts: DataFrame, sink_path: str, checkpoint_dir: str,
+                        share: float = 0.1, horizon: str = "24 hours",
+                        available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Cities above ``share`` of an hour's alerts, one pass, bounded state.
+
+    Alerts (one per message value, late ones included) are counted per (hour, city) in
+    append mode under an event-time watermark, so state holds one counter
+    per city for the hours still open and all cities of an hour are emitted
+    together when it closes. Each micro-batch then keeps the cities above the
+    share of their hour's total and appends them to the sink; replaying a
+    batch rewrites the same batch folder, so the sink holds each hour once.
+    """
+    # Copies share event time and city, so which copy survives does not
+    # change the counts; dropping them emits rows at once, ahead of the
+    # hourly aggregation's watermark.
+    deduped = (alerts.withWatermark("event_time", horizon)
+               .dropDuplicatesWithinWatermark(["value"]))
+    keyed = ops.keyed_alerts(deduped, on_time_only=False)
+    hourly = (keyed
+              .groupBy(F.window("event_time", "1 hour").alias("w"), "city_key")
+              .agg(F.count(F.lit(1)).alias("alerts_estimate"))
+              .select(F.col("w.start").alias("hour_start"), "city_key", "alerts_estimate"))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        from pyspark.sql import Window
+        total = F.sum("alerts_estimate").over(Window.partitionBy("hour_start"))
+        hits = batch.withColumn("n", total).where(F.col("alerts_estimate") > share * F.col("n")).drop("n")
+        hits.write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+
+    return _trigger(hourly.writeStream.outputMode("append").foreachBatch(emit)
+                    .option("checkpointLocation", checkpoint_dir),
+                    available_now, interval).start()

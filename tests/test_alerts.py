@@ -226,3 +226,19 @@ def test_session_gap_of_exactly_ten_minutes_continues(spark):
     df = spark.createDataFrame([("paris", t, 3) for t in times], "city_key string, event_time timestamp, severity int")
     rows = sorted(tuple(r) for r in ops.alert_sessions(df).collect())
     assert [(r[1], r[2], r[3]) for r in rows] == [(base, times[1], 2), (times[2], times[2], 1)]
+
+
+def test_streaming_heavy_hitters_equal_batch(spark, sf001, scratch):
+    topic = _topic_with_flush(spark, sf001, scratch)
+
+    def run():
+        parsed = ops.parse_alert_messages(
+            jobs.read_topic(spark, files_dir=topic, file_name="*alert_messages.parquet"))
+        jobs.start_heavy_hitters(parsed, f"{scratch}/hh", f"{scratch}/ck", available_now=True).awaitTermination()
+
+    run()
+    for n in range(2):
+        _append_flush(spark, topic, 10 * 24 * 60 + n)
+        run()
+    got = spark.read.parquet(f"{scratch}/hh").drop("batch").where(F.col("city_key") != "zz-flush")
+    assert normalize(got.collect()) == normalize(plans.alert_heavy_hitters_approx(spark, sf001).collect())
