@@ -112,3 +112,21 @@ def risk_tier_counts(documents: DataFrame) -> DataFrame:
     return documents.groupBy("risk_category").agg(
         F.count(F.lit(1)).alias("departments"),
         F.sum("total_accidents").cast("long").alias("total_accidents"))
+
+
+def department_report_by_month(pairs_by_month: DataFrame, fuel: DataFrame) -> DataFrame:
+    """The report split by accident month: two-wheelers per (department, month).
+
+    ``pairs_by_month`` has department, month, n (two-wheeler rows per
+    accident row) and weather. Departments without a fuel price drop out, as
+    in the report; the newest fuel mean is repeated on each month.
+    """
+    n = F.col("n")
+    agg = (pairs_by_month.where(F.col("department").isNotNull() & F.col("month").isNotNull())
+           .groupBy("department", "month").agg(
+               F.sum(n).alias("total_accidents"),
+               (F.sum(F.col("weather") * n) / F.sum(F.when(F.col("weather").isNotNull(), n)))
+               .alias("avg_weather_score")))
+    return (agg.join(fuel, "department")
+            .select("department", "month", "total_accidents", "avg_weather_score",
+                    round_price("avg_fuel_price").alias("avg_fuel_price")))

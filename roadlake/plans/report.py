@@ -130,3 +130,27 @@ WITH d AS ({PUBLISH_RISK_INDEX_SQL})
 SELECT risk_category, count(*) AS departments, CAST(sum(total_accidents) AS BIGINT) AS total_accidents
 FROM d GROUP BY 1
 """
+
+
+def department_report_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-wheelers and mean weather code per department and accident month,
+    with the department's newest mean fuel price."""
+    use_utc(spark)
+    c = read_table(spark, tables_dir, "caracteristiques")
+    v = read_table(spark, tables_dir, "vehicules")
+    s = read_table(spark, tables_dir, "stations")
+    return ops.department_report_by_month(acc_ops.two_wheeler_pairs(c, v),
+                                          fuel_ops.format_fuel_prices(s, strict=True))
+
+
+DEPARTMENT_REPORT_BY_MONTH_SQL = f"""
+WITH {format_accidents_cte()},
+a AS (SELECT department, month, count(*) AS total_accidents, avg(weather) AS avg_weather_score
+      FROM fa WHERE department IS NOT NULL AND month IS NOT NULL GROUP BY 1, 2),
+e AS (SELECT cp, unnest(prix) AS p FROM stations
+      WHERE snapshot = (SELECT max(snapshot) FROM stations) AND length(cp) >= 2),
+f AS (SELECT substring(cp, 1, 2) AS department, avg(CAST(trim(p.valeur) AS DOUBLE)) AS mean
+      FROM e WHERE length(trim(p.valeur)) > 0 GROUP BY 1)
+SELECT a.department, a.month, total_accidents, avg_weather_score, round(mean, 3) AS avg_fuel_price
+FROM a JOIN f ON a.department = f.department
+"""
