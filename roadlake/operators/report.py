@@ -8,7 +8,7 @@ one when it is small, which is the checked-size broadcast this join needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.prices import round_price
@@ -91,7 +91,8 @@ def fuel_accident_correlation(by_department: DataFrame, fuel: DataFrame) -> Data
                       F.corr("rx", "ry").alias("spearman"))
 
 
-def risk_category(total) -> "F.Column":
+def risk_category(total: str | Column) -> Column:
+    """Risk tier of a two-wheeler count; both bounds are strict, null stays null."""
     c = F.col(total) if isinstance(total, str) else total
     return (F.when(c.isNull(), F.lit(None).cast("string"))
             .when(c > RED_THRESHOLD, RED_ZONE)
