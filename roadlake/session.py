@@ -19,13 +19,34 @@ DEFAULT_CONF = {
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20,
+                           minimum: int = 8) -> int:
+    """Shuffle partition count so that each partition holds about ``target_bytes``.
+
+    With adaptive execution on, this is the upper bound that Spark coalesces
+    down from at run time, so sizing it for the largest input keeps every
+    shuffle partition within executor memory (100 TB at 256 MiB gives about
+    400,000 partitions before coalescing).
+    """
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+
+
 def build_session(app_name: str = "roadlake", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  conf: dict[str, str] | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``input_bytes`` (the size of the largest input) sets
+    ``spark.sql.shuffle.partitions`` through ``shuffle_partitions_for``
+    unless ``conf`` sets it.
+    """
+    conf = dict(conf or {})
+    if input_bytes and "spark.sql.shuffle.partitions" not in conf:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions_for(input_bytes))
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    for key, value in {**DEFAULT_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     use_utc(spark)
