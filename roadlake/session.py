@@ -20,15 +20,15 @@ DEFAULT_CONF = {
 
 
 def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20,
-                           minimum: int = 8) -> int:
+                           minimum: int = 8, maximum: int = 50000) -> int:
     """Shuffle partition count so that each partition holds about ``target_bytes``.
 
     With adaptive execution on, this is the upper bound that Spark coalesces
-    down from at run time, so sizing it for the largest input keeps every
-    shuffle partition within executor memory (100 TB at 256 MiB gives about
-    400,000 partitions before coalescing).
+    down from at run time. Shuffles after partial aggregation are far smaller
+    than the input, so the count is capped (``maximum``) to keep the shuffle
+    map-by-reduce metadata bounded; 100 TB of input reaches the cap.
     """
-    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+    return min(maximum, max(minimum, -(-int(input_bytes) // int(target_bytes))))
 
 
 def build_session(app_name: str = "roadlake", master: str | None = None,
