@@ -38,13 +38,17 @@ def latest_wins(target: DataFrame | None, source: DataFrame, keys: list[str],
             .select(*keys, "r.*"))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists, through the Hadoop filesystem of its URI."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # a missing table starts empty
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    """The table at ``path``, or None when it does not exist yet (first merge)."""
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def replace_table(merged: DataFrame, path: str) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadlake.operators.merge import read_if_exists
 from roadlake.streaming import alerts as ops
 
 TOPIC = "live_accidents"
@@ -144,10 +145,7 @@ def start_latest_alert_upsert(alerts: DataFrame, table_path: str, checkpoint_dir
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest = ops.latest_alert_per_city(ops.keyed_alerts(batch, on_time_only=False))
-        try:
-            current = spark.read.parquet(table_path)
-        except Exception:  # first batch: no table yet
-            current = None
+        current = read_if_exists(spark, table_path)
         rows = latest if current is None else current.unionByName(latest)
         merged = (rows.groupBy("city_key").agg(
             F.max_by(F.struct("event_time", "alert", "severity", "partition", "offset"),
