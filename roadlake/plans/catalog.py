@@ -77,3 +77,54 @@ def http_fetch(planned: DataFrame) -> DataFrame:
     from roadlake.sources.http import fetch_urls
     got = fetch_urls(planned.select("url").distinct())
     return planned.join(got, "url")
+
+
+_RESOURCES_CTE = """r AS (
+  SELECT response_id, dataset_id, body FROM catalog_responses
+  WHERE status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'),
+a AS (SELECT response_id, dataset_id, json_extract(body, '$.resources') AS res FROM r
+      WHERE json_type(body, '$.resources') = 'ARRAY'),
+e AS (SELECT response_id, dataset_id, unnest(range(CAST(json_array_length(res) AS BIGINT))) AS pos, res FROM a),
+cr AS (SELECT response_id, dataset_id, CAST(pos AS INTEGER) AS pos,
+         CASE WHEN json_type(res, '$[' || pos || '].title') = 'VARCHAR'
+              THEN json_extract_string(res, '$[' || pos || '].title') END AS title,
+         CASE WHEN json_type(res, '$[' || pos || '].url') = 'VARCHAR'
+              THEN json_extract_string(res, '$[' || pos || '].url') END AS url,
+         CASE WHEN json_type(res, '$[' || pos || '].format') = 'VARCHAR'
+              THEN json_extract_string(res, '$[' || pos || '].format') END AS format
+       FROM e),
+mr AS (SELECT response_id, pos, url,
+         CASE WHEN contains(lower(coalesce(title, '')), 'carac') OR contains(url, 'carac') THEN 'caracteristiques.csv'
+              WHEN contains(lower(coalesce(title, '')), 'lieu') OR contains(url, 'lieu') THEN 'lieux.csv'
+              WHEN contains(lower(coalesce(title, '')), 'veh') OR contains(url, 'veh') THEN 'vehicules.csv'
+              WHEN contains(lower(coalesce(title, '')), 'usager') OR contains(url, 'usager') THEN 'usagers.csv'
+         END AS target_name
+       FROM cr
+       WHERE url IS NOT NULL
+         AND (contains(lower(coalesce(title, '')), '2023') OR contains(url, '2023'))
+         AND (contains(lower(coalesce(format, '')), 'csv') OR ends_with(url, '.csv')))"""
+
+CATALOG_RESOURCES_SQL = f"""
+WITH {_RESOURCES_CTE}
+SELECT response_id, dataset_id, pos, title, url, format FROM cr
+"""
+
+MATCHED_RESOURCES_SQL = f"""
+WITH {_RESOURCES_CTE}
+SELECT response_id, pos, url, target_name FROM mr WHERE target_name IS NOT NULL
+"""
+
+LAST_RESOURCE_PER_TARGET_SQL = f"""
+WITH {_RESOURCES_CTE}
+SELECT response_id, target_name, arg_max(url, pos) AS url, max(pos) AS pos
+FROM mr WHERE target_name IS NOT NULL GROUP BY 1, 2
+"""
+
+INGEST_COMPLETENESS_SQL = f"""
+WITH {_RESOURCES_CTE},
+m AS (SELECT response_id, count(*) AS found_count, count(DISTINCT target_name) AS distinct_targets
+      FROM mr WHERE target_name IS NOT NULL GROUP BY 1)
+SELECT r.response_id, coalesce(found_count, 0) AS found_count, coalesce(distinct_targets, 0) AS distinct_targets,
+       coalesce(distinct_targets, 0) = 4 AS complete
+FROM r LEFT JOIN m ON r.response_id = m.response_id
+"""
