@@ -67,7 +67,7 @@ def station_clusters_kmeans(stations: DataFrame, snapshot: str, k: int = 20, see
         return points.select("pdv_id", F.lit(0).alias("cluster"),
                              F.col("lat").alias("centre_lat"), F.col("lon").alias("centre_long"))
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, initMode="k-means||").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=30, tol=0.0, initMode="k-means||").fit(vec)
     centres = [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
     assigned = _nearest(points, centres).checkpoint()
     for _ in range(max_refinements):

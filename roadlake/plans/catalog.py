@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlake.operators import catalog as ops
 from roadlake.session import use_utc
 from roadlake.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
@@ -128,3 +133,32 @@ SELECT r.response_id, coalesce(found_count, 0) AS found_count, coalesce(distinct
        coalesce(distinct_targets, 0) = 4 AS complete
 FROM r LEFT JOIN m ON r.response_id = m.response_id
 """
+
+
+def catalog_resources_job(responses: DataFrame) -> tuple[DataFrame, int]:
+    """Resources of every usable response, plus the number of rejected responses.
+
+    Rejected means a status other than 200 or a body that is not a JSON
+    object; the count is the side output of the expansion.
+    """
+    rejected = ops.rejected_responses(responses).count()
+    if rejected:
+        log.info("catalog: %d responses were not usable (non-200 or not a JSON object)", rejected)
+    return ops.catalog_resources(responses), rejected
+
+
+def ingest_completeness_job(responses: DataFrame, year: str = "2023") -> DataFrame:
+    """Completeness per usable response, warning about incomplete ones.
+
+    Only the number of incomplete responses and a few of their ids reach the
+    driver for the warning.
+    """
+    result = ops.ingest_completeness(responses, ops.matched_resources(ops.catalog_resources(responses), year))
+    result = result.persist()
+    incomplete = result.where(~F.col("complete"))
+    n = incomplete.count()
+    if n:
+        sample = [r.response_id for r in incomplete.orderBy("response_id").limit(5).collect()]
+        log.warning("%d catalog responses do not cover all %d accident files (e.g. %s)",
+                    n, ops.TARGET_COUNT, sample)
+    return result

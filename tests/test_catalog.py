@@ -162,3 +162,14 @@ def test_year_coverage_brute_force(spark, sf01):
                                                         ("usagers.csv", r.has_usagers)] if flag}
     assert got == expected
     assert re.match(r"\d+", "2023")
+
+
+def test_catalog_jobs_side_outputs(spark, caplog):
+    df = responses(spark, [(1, "d1", 200, json.dumps(GOLDEN)), (2, "d1", 500, "<html>"),
+                           (3, "d1", 200, "[1, 2]")])
+    res, rejected = plans.catalog_resources_job(df)
+    assert rejected == 2 and res.count() == 7
+    with caplog.at_level("WARNING"):
+        out = plans.ingest_completeness_job(df).collect()
+    assert [(r.response_id, r.complete) for r in out] == [(1, False)]
+    assert "do not cover all 4 accident files" in caplog.text
