@@ -71,24 +71,32 @@ def snapshot_quotes(stations: DataFrame, snapshot: str | None = None) -> DataFra
     return fuel_price_quotes(stations.where(F.col("snapshot") == snap))
 
 
-def format_fuel_prices(stations: DataFrame, strict: bool = True,
-                       snapshot: str | None = None) -> DataFrame:
-    """Mean price per department over the newest snapshot, all fuels mixed.
+def mean_price_inputs(entries: DataFrame, strict: bool = True) -> DataFrame:
+    """(department, price) rows that the department mean averages.
 
-    An entry with a null or blank price gives no quote. Any other price must
-    be a plain decimal number: strict mode fails the job otherwise, lenient
-    mode skips it.
+    ``entries`` has one row per price entry with ``cp`` and ``valeur``.
+    Postcodes shorter than two characters are dropped; an entry with a null
+    or blank price gives no quote; any other price must be a plain decimal
+    number: strict mode fails the job otherwise, lenient mode skips it.
     """
-    snap = snapshot or newest_snapshot(stations)
-    entries = price_entries(stations.where((F.col("snapshot") == snap) & has_valid_postcode("cp")))
-    present = entries.where(F.length(price_text("valeur")) > 0)
+    present = entries.where(has_valid_postcode("cp") & (F.length(price_text("valeur")) > 0))
     prices = present.select(department_from_postcode("cp").alias("department"),
                             parse_price("valeur", strict=strict).alias("price"))
-    if not strict:
-        prices = prices.where(F.col("price").isNotNull())
+    return prices if strict else prices.where(F.col("price").isNotNull())
+
+
+def department_means(prices: DataFrame) -> DataFrame:
     return prices.groupBy("department").agg(F.avg("price").alias("avg_fuel_price"))
 
 
+def format_fuel_prices(stations: DataFrame, strict: bool = True,
+                       snapshot: str | None = None) -> DataFrame:
+    """Mean price per department over the newest snapshot, all fuels mixed."""
+    snap = snapshot or newest_snapshot(stations)
+    entries = price_entries(stations.where(F.col("snapshot") == snap))
+    return department_means(mean_price_inputs(entries, strict))
+
+
 def fuel_price_by_kind(quotes: DataFrame) -> DataFrame:
     """Per (department, fuel): quotes, mean, lowest and highest price."""
     return quotes.groupBy("department", "fuel").agg(

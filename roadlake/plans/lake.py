@@ -54,18 +54,10 @@ def format_fuel_job(stations: DataFrame, out_path: str, strict: bool = True) ->
     """
     snap = fuel_ops.newest_snapshot(stations)
     quotes_obs = Observation("price_quotes")
-    entries = fuel_ops.price_entries(
-        stations.where((F.col("snapshot") == snap)
-                       & F.coalesce(F.length("cp") >= 2, F.lit(False))))
-    present = entries.where(F.length(F.trim("valeur")) > 0)
-    from roadlake.functions.prices import department_from_postcode, parse_price
-    prices = present.select(department_from_postcode("cp").alias("department"),
-                            parse_price("valeur", strict=strict).alias("price"))
-    if not strict:
-        prices = prices.where(F.col("price").isNotNull())
-    prices = prices.observe(quotes_obs, F.count(F.lit(1)).alias("rows"))
-    fuel, dep_obs = _count(prices.groupBy("department").agg(F.avg("price").alias("avg_fuel_price")),
-                           "fuel_departments")
+    entries = fuel_ops.price_entries(stations.where(F.col("snapshot") == snap))
+    prices = (fuel_ops.mean_price_inputs(entries, strict)
+              .observe(quotes_obs, F.count(F.lit(1)).alias("rows")))
+    fuel, dep_obs = _count(fuel_ops.department_means(prices), "fuel_departments")
     write_parquet(fuel, out_path)
     quotes = int(quotes_obs.get["rows"])
     log.info("fuel prices: %d price quotes read from snapshot %s", quotes, snap)
@@ -201,20 +193,13 @@ def format_fuel_from_files_job(spark: SparkSession, raw_root: str, out_path: str
     averages the prices per department as ``format_fuel_job`` does. Returns
     (snapshot, departments written).
     """
-    from roadlake.functions.prices import department_from_postcode, parse_price
     from roadlake.sources import files
 
     snap = files.latest_fuel_snapshot_folder(files.file_manifest(spark, raw_root))
     feed = f"{raw_root.rstrip('/')}/gouv_fuel/{snap}/**/{files.XML_NAME}"
     stations = files.read_station_xml(spark, feed, mode="FAILFAST" if strict else "PERMISSIVE")
-    entries = (stations.where(F.coalesce(F.length("cp") >= 2, F.lit(False)))
-               .select("cp", F.explode("prix").alias("p"))
-               .where(F.length(F.trim("p.valeur")) > 0))
-    prices = entries.select(department_from_postcode("cp").alias("department"),
-                            parse_price("p.valeur", strict=strict).alias("price"))
-    if not strict:
-        prices = prices.where(F.col("price").isNotNull())
-    fuel, obs = _count(prices.groupBy("department").agg(F.avg("price").alias("avg_fuel_price")),
+    entries = stations.select("cp", F.explode("prix").alias("p")).select("cp", F.col("p.valeur").alias("valeur"))
+    fuel, obs = _count(fuel_ops.department_means(fuel_ops.mean_price_inputs(entries, strict)),
                        "fuel_departments")
     write_parquet(fuel, out_path)
     return snap, int(obs.get["rows"])
