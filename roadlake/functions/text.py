@@ -34,6 +34,13 @@ def city_key(city: str | Column) -> Column:
     Only text outside ASCII needs NFC normalisation, so only those values are
     sent through the vectorised Python helper; the rest stays on the JVM.
     """
+    from pyspark.sql import SparkSession
+
+    from roadlake.session import ship_package
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     t = F.trim(_col(city))
     non_ascii = t.rlike(r"[^\x00-\x7F]")
     normalized = F.coalesce(_nfc(F.when(non_ascii, t)), t)

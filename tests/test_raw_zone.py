@@ -133,3 +133,27 @@ def test_accident_landing_and_completeness(spark, scratch):
                                                       "gouv_accidents/2023/d1/vehicules.csv"]
     comp = ingest.download_completeness(fetched).first()
     assert (comp.found_count, comp.distinct_targets, comp.complete) == (2, 2, False)
+
+
+def test_accident_csv_rows_match_pandas(spark):
+    """The landed accident files of the sf0.1 tables, checked with pandas' parser."""
+    import duckdb
+    import pandas as pd
+    from conftest import data_dir
+    sf = os.path.join(data_dir(), "sf0.1")
+    rows, quarantine = ops.read_raw_accident_csv(spark.read.parquet(f"{sf}/raw_files.parquet"))
+    got = rows.toPandas()
+    files_ = duckdb.connect().execute(
+        f"select replace(path, chr(92), '/') p, content from '{sf}/raw_files.parquet' "
+        "where p like 'gouv_accidents/%caracteristiques.csv'").fetchall()
+    total, bad = 0, []
+    for path, content in files_:
+        df = pd.read_csv(io.StringIO(bytes(content).decode("utf-8", errors="replace")), sep=";", dtype=str,
+                         keep_default_na=False, engine="python", on_bad_lines=lambda line: bad.append(line))
+        total += len(df)
+        mine = got[got.path == path]
+        assert len(mine) == len(df)
+        for col in ("dep", "mois", "atm"):
+            if col in df.columns:
+                assert mine[col].tolist() == df[col].where(df[col] != "", None).tolist()
+    assert len(got) == total and quarantine.count() == len(bad)
