@@ -157,3 +157,40 @@ def test_accident_csv_rows_match_pandas(spark):
             if col in df.columns:
                 assert mine[col].tolist() == df[col].where(df[col] != "", None).tolist()
     assert len(got) == total and quarantine.count() == len(bad)
+
+
+def test_archives_and_xml_of_the_raw_zone_brute_force(spark, sf01):
+    """Every archive and XML document of the test raw zone, parsed directly in Python."""
+    import duckdb
+    from xml.etree import ElementTree as ET
+    rows = duckdb.connect().execute(f"select replace(path, chr(92), '/'), content "
+                                    f"from '{sf01}/raw_files.parquet'").fetchall()
+    members, broken, docs = {}, set(), []
+    for path, content in rows:
+        content = bytes(content)
+        if path.lower().endswith(".zip"):
+            try:
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    assert zf.testzip() is None
+                    got = {i.filename: zf.read(i) for i in zf.infolist() if not i.is_dir()}
+                    assert got
+                members.update({(path, m): d for m, d in got.items()})
+                docs += [(path, m, d) for m, d in got.items() if m.endswith(".xml")]
+            except Exception:
+                broken.add(path)
+        elif path.endswith(".xml"):
+            docs.append((path, None, content))
+    df = spark.read.parquet(f"{sf01}/raw_files.parquet")
+    m, q = ops.unzip_fuel_archives(df)
+    assert {(r.path, r.member): r.md5 for r in m.collect()} == {
+        k: hashlib.md5(v).hexdigest() for k, v in members.items()}
+    assert {r.path for r in q.collect()} == broken
+    expected, bad_docs = 0, set()
+    for path, member, data in docs:
+        try:
+            expected += len(ET.fromstring(data).findall("pdv"))
+        except ET.ParseError:
+            bad_docs.add((path, member))
+    stations, quarantine = ops.parse_fuel_xml_files(df)
+    assert stations.count() == expected
+    assert {(r.path, r.member) for r in quarantine.collect()} == bad_docs
