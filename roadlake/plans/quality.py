@@ -130,3 +130,20 @@ def price_history_job(spark: SparkSession, stations: DataFrame, snapshot: str, t
     prices = fuel_ops.station_snapshot_prices(fuel_ops.snapshot_quotes(stations, snapshot))
     history = merge.read_if_exists(spark, table_path)
     merge.replace_table(apply_snapshot_to_history(history, prices), table_path)
+
+
+def land_archive_members_job(raw_files: DataFrame, dest: str, quarantine_path: str) -> DataFrame:
+    """Unpack every archive beside itself and quarantine the unreadable ones.
+
+    Each member lands at ``<archive folder>/<member name>`` below ``dest``,
+    replacing an object of the same name; unreadable archives go with their
+    error to the quarantine table. Returns the manifest of landed members.
+    """
+    from roadlake.sinks.object_store import put_objects
+
+    members, quarantine = unzip_fuel_archives(raw_files)
+    folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
+    key = F.when(folder != "", F.concat_ws("/", folder, F.col("member"))).otherwise(F.col("member"))
+    manifest = put_objects(members.select(key.alias("object_key"), "content"), dest)
+    write_parquet(quarantine, quarantine_path)
+    return manifest

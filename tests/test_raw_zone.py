@@ -194,3 +194,14 @@ def test_archives_and_xml_of_the_raw_zone_brute_force(spark, sf01):
     stations, quarantine = ops.parse_fuel_xml_files(df)
     assert stations.count() == expected
     assert {(r.path, r.member) for r in quarantine.collect()} == bad_docs
+
+
+def test_members_land_beside_their_archive(spark, scratch):
+    from roadlake.plans import quality
+    arch = zip_bytes({"PrixCarburants_instantane.xml": XML_OK})
+    df = files(spark, [("gouv_fuel\\2024-01-02\\0001\\data.zip", arch), ("gouv_fuel/2024-01-03/x/data.zip", b"")])
+    manifest = quality.land_archive_members_job(df, f"{scratch}/raw", f"{scratch}/q").collect()
+    assert [r.object_key for r in manifest] == ["gouv_fuel/2024-01-02/0001/PrixCarburants_instantane.xml"]
+    with open(f"{scratch}/raw/gouv_fuel/2024-01-02/0001/PrixCarburants_instantane.xml", "rb") as fh:
+        assert fh.read() == XML_OK
+    assert [r.path for r in spark.read.parquet(f"{scratch}/q").collect()] == ["gouv_fuel/2024-01-03/x/data.zip"]
