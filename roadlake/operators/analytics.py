@@ -171,23 +171,44 @@ def accident_hotspots(caracteristiques: DataFrame, radius_m: float = 200.0,
 
     core_acc = (acc.join(core_locs.select("lat", "lon", F.struct(*fine_key).alias("node")), ["lat", "lon"])
                 .select("Num_Acc", "node"))
-    labels = core_acc.groupBy("node").agg(F.min("Num_Acc").alias("label")).checkpoint()
-    for _ in range(max_link_rounds):
-        proposed = (edges.join(labels.withColumnRenamed("node", "b"), "b")
-                    .groupBy("a").agg(F.min("label").alias("cand")))
-        updated = (labels.join(proposed.withColumnRenamed("a", "node"), "node", "left")
-                   .select("node", F.least("label", F.coalesce("cand", "label")).alias("label"),
-                           F.coalesce(F.col("cand") < F.col("label"), F.lit(False)).alias("changed"))
-                   ).checkpoint()
-        labels = updated.select("node", "label")
-        if updated.where("changed").isEmpty():
-            break
-    members = core_acc.join(labels, "node")
+    # Node ids are the smallest accident number of each cell, so labels are
+    # node ids and the final label is the smallest Num_Acc of the hotspot.
+    ids = core_acc.groupBy("node").agg(F.min("Num_Acc").alias("nid")).checkpoint()
+    id_edges = (edges.join(ids.withColumnRenamed("node", "a").withColumnRenamed("nid", "a_id"), "a")
+                .join(ids.withColumnRenamed("node", "b").withColumnRenamed("nid", "b_id"), "b")
+                .select("a_id", "b_id")).checkpoint()
+    labels = connected_labels(ids.select("nid"), id_edges, max_link_rounds)
+    members = core_acc.join(ids, "node").join(labels, "nid")
     sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("hotspot_size"))
     return members.join(sizes, "label").select("Num_Acc", F.col("label").alias("hotspot_id"),
                                                "hotspot_size")
 
 
+def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Smallest node id of each node's connected component.
+
+    ``nodes`` has ``nid``; ``edges`` has (a_id, b_id) in both directions.
+    Each round propagates the smallest label over the edges, then jumps each
+    node to its label's own label, so long chains collapse in a number of
+    rounds logarithmic in their length rather than linear. The label table is
+    checkpointed every round; the loop ends when no label changes.
+    """
+    labels = nodes.select("nid", F.col("nid").alias("label")).checkpoint()
+    for _ in range(max_rounds):
+        cand = (edges.join(labels.withColumnRenamed("nid", "b_id"), "b_id")
+                .groupBy("a_id").agg(F.min("label").alias("cand")))
+        spread = (labels.join(cand.withColumnRenamed("a_id", "nid"), "nid", "left")
+                  .select("nid", "label", F.least("label", F.coalesce("cand", "label")).alias("l1")))
+        jumped = (spread.join(spread.select(F.col("nid").alias("l1"), F.col("l1").alias("l2")), "l1", "left")
+                  .select("nid", "label", F.least("l1", F.coalesce("l2", "l1")).alias("new")))
+        step = jumped.select("nid", F.col("new").alias("label"),
+                             (F.col("new") < F.col("label")).alias("changed")).checkpoint()
+        labels = step.select("nid", "label")
+        if step.where("changed").isEmpty():
+            break
+    return labels
+
+
 # --- Two-wheeler risk model ---------------------------------------------------
 
 def risk_features(caracteristiques: DataFrame, vehicules: DataFrame) -> DataFrame:

@@ -179,3 +179,14 @@ def test_run_row_counts_agree_with_the_jobs(spark, sf01):
     assert r.fuel_departments == fuel_plans.format_fuel_prices(spark, sf01).count()
     assert r.report_rows == report_plans.department_report(spark, sf01).count() == r.documents
     assert r.price_quotes == fuel_plans.newest_quotes(spark, sf01).count()
+
+
+def test_connected_labels_on_a_long_chain_and_islands(spark):
+    n = 200
+    chain = [(i, i + 1) for i in range(1, n)] + [(i + 1, i) for i in range(1, n)]
+    extra = [(500, 501), (501, 500), (700, 702), (702, 700)]
+    nodes = spark.createDataFrame([(i,) for i in list(range(1, n + 1)) + [500, 501, 700, 702, 900]], "nid long")
+    edges = spark.createDataFrame(chain + extra, "a_id long, b_id long")
+    got = {r.nid: r.label for r in analytics.connected_labels(nodes, edges).collect()}
+    assert all(got[i] == 1 for i in range(1, n + 1))
+    assert got[501] == 500 and got[702] == 700 and got[900] == 900
