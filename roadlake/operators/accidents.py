@@ -211,9 +211,12 @@ def department_rank_by_two_wheelers(by_department: DataFrame) -> DataFrame:
         (F.col("total_accidents") / F.sum("total_accidents").over(total)).alias("share"))
 
 
-def accident_geo_grid(caracteristiques: DataFrame, accidents_clean_with_cell: DataFrame | None = None,
-                      vehicules: DataFrame | None = None) -> DataFrame:
-    """Accidents and two-wheelers per tenth-of-a-degree cell."""
+def accident_geo_grid(caracteristiques: DataFrame, vehicules: DataFrame) -> DataFrame:
+    """Accidents and two-wheelers per tenth-of-a-degree cell.
+
+    Cells come from the exact decimal coordinates; two-wheelers are counted
+    per accident number before they meet the cells.
+    """
     lat = decimal_coordinate("lat")
     lon = decimal_coordinate("long")
     cells = (caracteristiques
@@ -247,7 +250,7 @@ def _real_date(jour: Column, mois: Column, an: Column) -> Column:
     return F.coalesce(ok & made.isNotNull(), F.lit(False))
 
 
-def accident_validation_reasons(caracteristiques: DataFrame) -> Column:
+def accident_validation_reasons() -> Column:
     """Array of failed checks for one accident row, sorted, empty when valid."""
     dep = department_code("dep")
     lum = int_code("lum")
@@ -268,7 +271,7 @@ def accident_validation_reasons(caracteristiques: DataFrame) -> Column:
 
 def accident_code_validation(caracteristiques: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split accident rows into (valid rows, quarantined rows with reasons)."""
-    checked = caracteristiques.withColumn("reasons", accident_validation_reasons(caracteristiques))
+    checked = caracteristiques.withColumn("reasons", accident_validation_reasons())
     valid = checked.where(F.size("reasons") == 0).drop("reasons")
     quarantine = checked.where(F.size("reasons") > 0).select("Num_Acc", "reasons")
     return valid, quarantine

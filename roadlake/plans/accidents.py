@@ -212,7 +212,7 @@ SELECT Num_Acc, reasons FROM r WHERE len(reasons) > 0
 def accident_geo_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accidents and two-wheelers per tenth-of-a-degree cell."""
     c, v = _inputs(spark, tables_dir)
-    return ops.accident_geo_grid(c, vehicules=v)
+    return ops.accident_geo_grid(c, v)
 
 
 _COORD = "regexp_full_match(trim({c}), '[+-]?[0-9]+([.,][0-9]+)?')"

@@ -69,6 +69,7 @@ def ingest_accident_files(spark: SparkSession, responses: DataFrame, fetch, raw_
     from roadlake.operators import ingest
     from roadlake.sinks.object_store import put_objects
 
+    use_utc(spark)
     planned = ingest.planned_accident_downloads(responses, year, dataset_id)
     fetched = fetch(planned).persist(StorageLevel.MEMORY_AND_DISK)
     completeness = ingest.download_completeness(fetched)

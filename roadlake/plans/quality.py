@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 def validate_accidents_job(caracteristiques: DataFrame, valid_path: str, quarantine_path: str) -> None:
     """Rows passing every code check to the validated table, the rest with reasons to quarantine."""
-    checked = caracteristiques.withColumn("reasons", acc_ops.accident_validation_reasons(caracteristiques))
+    checked = caracteristiques.withColumn("reasons", acc_ops.accident_validation_reasons())
     checked = checked.persist()
     try:
         write_parquet(checked.where(F.size("reasons") == 0).drop("reasons"), valid_path)

@@ -65,7 +65,7 @@ def mapping_for(schema: T.StructType) -> dict:
     return {"mappings": {"properties": props}}
 
 
-def _bulk_sender(transport, index: str, id_column: str):
+def _bulk_sender(transport, index: str):
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if pdf.empty:
@@ -94,7 +94,7 @@ def load_index(documents: DataFrame, transport, index: str, id_column: str) -> i
                                F.to_json(F.struct(*documents.columns)).alias("_doc"))
     from roadlake.session import ship_package
     ship_package(documents.sparkSession)
-    sent = payload.mapInPandas(_bulk_sender(transport, index, id_column), "sent long")
+    sent = payload.mapInPandas(_bulk_sender(transport, index), "sent long")
     total = sent.agg(F.sum("sent")).first()[0]
     return int(total or 0)
 
