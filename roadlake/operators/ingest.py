@@ -63,10 +63,19 @@ def download_completeness(fetched: DataFrame) -> DataFrame:
     return out.withColumn("complete", F.col("distinct_targets") == catalog.TARGET_COUNT)
 
 
-def warn_if_incomplete(completeness: DataFrame) -> None:
-    for row in completeness.where(~F.col("complete")).collect():
+def warn_if_incomplete(completeness: DataFrame, sample: int = 5) -> int:
+    """Log incomplete datasets; returns how many there are.
+
+    Only the count and a few examples reach the driver.
+    """
+    incomplete = completeness.where(~F.col("complete"))
+    n = incomplete.count()
+    for row in incomplete.orderBy("dataset_id").limit(sample).collect():
         log.warning("dataset %s: only %d of %d accident files downloaded", row.dataset_id,
                     row.distinct_targets, catalog.TARGET_COUNT)
+    if n > sample:
+        log.warning("%d more datasets with incomplete downloads", n - sample)
+    return n
 
 
 def fuel_archive_landing(archives: DataFrame, run_date: str | None = None) -> DataFrame:

@@ -222,6 +222,7 @@ def station_current_prices_upsert(spark: SparkSession, tables_dir: str) -> DataF
 
     stations = _stations(spark, tables_dir)
     table = f"{new_run_dir(spark, 'current-prices')}/current_prices"
+    # One name per daily snapshot: the list grows with days, not with rows.
     snapshots = [r[0] for r in stations.select("snapshot").distinct().orderBy("snapshot").collect()]
     for snap in snapshots:
         merge_current_prices_job(spark, stations, snap, table)
