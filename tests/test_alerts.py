@@ -242,3 +242,24 @@ def test_streaming_heavy_hitters_equal_batch(spark, sf001, scratch):
         run()
     got = spark.read.parquet(f"{scratch}/hh").drop("batch").where(F.col("city_key") != "zz-flush")
     assert normalize(got.collect()) == normalize(plans.alert_heavy_hitters_approx(spark, sf001).collect())
+
+
+def test_quarantine_stream_across_restarts(spark, sf001, scratch):
+    names = _split_topic(sf001, f"{scratch}/staging", 3)
+    topic = f"{scratch}/topic"
+    os.makedirs(topic)
+
+    def run():
+        stream = jobs.read_topic(spark, files_dir=topic, file_name="*alert_messages.parquet",
+                                 max_files_per_trigger=1)
+        jobs.start_quarantine(stream, f"{scratch}/q", f"{scratch}/ck", available_now=True).awaitTermination()
+
+    shutil.copy(names[0], topic)
+    run()
+    run()
+    for name in names[1:]:
+        shutil.copy(name, topic)
+    run()
+    got = spark.read.parquet(f"{scratch}/q")
+    expected = ops.alert_quarantine(spark.read.parquet(f"{sf001}/alert_messages.parquet"))
+    assert normalize(got.collect()) == normalize(expected.collect())
