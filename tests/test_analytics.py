@@ -190,3 +190,22 @@ def test_connected_labels_on_a_long_chain_and_islands(spark):
     got = {r.nid: r.label for r in analytics.connected_labels(nodes, edges).collect()}
     assert all(got[i] == 1 for i in range(1, n + 1))
     assert got[501] == 500 and got[702] == 700 and got[900] == 900
+
+
+def test_risk_model_learns_a_planted_signal(spark):
+    # Accidents made up for the test: night-time (lighting 5) accidents after
+    # 22:00 always involve a two-wheeler, daytime ones never do.
+    rng = np.random.default_rng(3)
+    acc_rows, veh_rows = [], []
+    for i in range(1, 2001):
+        night = bool(rng.integers(0, 2))
+        hour = f"{int(rng.integers(22, 24)) if night else int(rng.integers(8, 18))}:{int(rng.integers(0, 60)):02d}"
+        acc_rows.append((i, "1", str(int(rng.integers(1, 13))), "2023", hour, "5" if night else "1",
+                         str(int(rng.integers(1, 96))), str(int(rng.integers(1, 10)))))
+        veh_rows.append((i, f"v{i}", "A01", "33" if night else "07"))
+    c = spark.createDataFrame(acc_rows, "Num_Acc long, jour string, mois string, an string, hrmn string, "
+                                        "lum string, dep string, atm string")
+    v = spark.createDataFrame(veh_rows, "Num_Acc long, id_vehicule string, num_veh string, catv string")
+    scores, metrics = analytics.two_wheeler_risk_model(c, v)
+    assert metrics["auc"] > 0.9 and metrics["accuracy"] > 0.9
+    assert scores.count() == 2000
