@@ -44,6 +44,16 @@ def _nearest(points: DataFrame, centres: list[tuple[int, float, float]]) -> Data
     return points.select("pdv_id", "lat", "lon", F.array_min(cand)["cluster"].alias("cluster"))
 
 
+def _farthest_point(assigned: DataFrame, stats: list[tuple[int, float, float]]) -> tuple[float, float]:
+    """The point farthest from its cluster's centre (one aggregation)."""
+    lat_map = F.create_map(*[F.lit(x) for i, la, _ in stats for x in (i, la)])
+    lon_map = F.create_map(*[F.lit(x) for i, _, lo in stats for x in (i, lo)])
+    d2 = ((F.col("lat") - F.element_at(lat_map, F.col("cluster"))) ** 2
+          + (F.col("lon") - F.element_at(lon_map, F.col("cluster"))) ** 2)
+    row = assigned.select(F.max_by(F.struct("lat", "lon"), d2).alias("p")).first()
+    return float(row.p.lat), float(row.p.lon)
+
+
 def _centres(assigned: DataFrame) -> list[tuple[int, float, float]]:
     rows = (assigned.groupBy("cluster").agg(F.avg("lat").alias("c_lat"), F.avg("lon").alias("c_lon"))
             .orderBy("cluster").collect())
@@ -56,8 +66,10 @@ def station_clusters_kmeans(stations: DataFrame, snapshot: str, k: int = 20, see
 
     MLlib's k-means gives the starting centres. Lloyd steps then run until no
     point changes cluster, so each point's centre is its nearest and each
-    centre is the mean of its points. Only the k centres (a parameter-sized
-    list) travel through the driver; points stay on the executors.
+    centre is the mean of its points; a cluster that empties restarts at the
+    point farthest from its centre, so there are k clusters whenever there
+    are k distinct positions. Only the k centres (a parameter-sized list)
+    travel through the driver; points stay on the executors.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -70,9 +82,14 @@ def station_clusters_kmeans(stations: DataFrame, snapshot: str, k: int = 20, see
     model = KMeans(k=k, seed=seed, maxIter=30, tol=0.0, initMode="k-means||").fit(vec)
     centres = [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
     assigned = _nearest(points, centres).checkpoint()
+    wanted = min(k, points.select("lat", "lon").distinct().count())
     for _ in range(max_refinements):
         stats = _centres(assigned)
         centres = [(new, la, lo) for new, (_, la, lo) in enumerate(stats)]
+        if len(centres) < wanted:
+            # An emptied cluster restarts at the point farthest from its centre.
+            far = _farthest_point(assigned, stats)
+            centres.append((len(centres), far[0], far[1]))
         renumber = F.create_map(*[F.lit(x) for new, (old, _, _) in enumerate(stats) for x in (old, new)])
         reassigned = _nearest(points, centres).checkpoint()
         moved = (reassigned.join(assigned.select("pdv_id", F.col("cluster").alias("old")), "pdv_id")

@@ -209,3 +209,18 @@ def test_risk_model_learns_a_planted_signal(spark):
     scores, metrics = analytics.two_wheeler_risk_model(c, v)
     assert metrics["auc"] > 0.9 and metrics["accuracy"] > 0.9
     assert scores.count() == 2000
+
+
+def test_kmeans_keeps_k_clusters_with_repeated_positions(spark):
+    # Stations made up for the test: many share a few positions.
+    rows = []
+    for i in range(60):
+        lat, lon = [(4800000, 200000), (4800100, 200100), (4500000, 400000), (4300000, 500000),
+                    (4300050, 500050)][i % 5]
+        rows.append(("2024-01-08", i, str(lat), str(lon)))
+    rows.append(("2024-01-08", 999, "x", "1"))
+    df = spark.createDataFrame(rows, "snapshot string, pdv_id long, latitude string, longitude string")
+    out = analytics.station_clusters_kmeans(df, "2024-01-08", k=4).toPandas()
+    assert len(out) == 60 and out.cluster.nunique() == 4
+    few = analytics.station_clusters_kmeans(df, "2024-01-08", k=7).toPandas()
+    assert few.cluster.nunique() == 5
