@@ -159,7 +159,7 @@ def alert_sliding_severity(keyed: DataFrame, width: str = "15 minutes",
                 "alerts", "avg_severity"))
 
 
-def alert_sessions(keyed: DataFrame, gap_minutes: int = 10, bucket: str = "1 day") -> DataFrame:
+def alert_sessions(keyed: DataFrame, gap_minutes: int = 10, bucket: str = "1 hour") -> DataFrame:
     """Bursts of alerts per city separated by more than ``gap_minutes`` of quiet.
 
     Two phases keep a hot city from landing in one task: sessions are first

@@ -263,3 +263,11 @@ def test_quarantine_stream_across_restarts(spark, sf001, scratch):
     got = spark.read.parquet(f"{scratch}/q")
     expected = ops.alert_quarantine(spark.read.parquet(f"{sf001}/alert_messages.parquet"))
     assert normalize(got.collect()) == normalize(expected.collect())
+
+
+def test_sessions_do_not_depend_on_the_bucket_width(spark, sf001):
+    keyed = ops.keyed_alerts(ops.dedupe_alerts(plans.ingested_alerts(spark, sf001)), on_time_only=True)
+    a = normalize(ops.alert_sessions(keyed, bucket="1 hour").collect())
+    b = normalize(ops.alert_sessions(keyed, bucket="1 day").collect())
+    c = normalize(ops.alert_sessions(keyed, bucket="7 minutes").collect())
+    assert a == b == c
