@@ -141,8 +141,7 @@ def accident_hotspots(caracteristiques: DataFrame, radius_m: float = 200.0,
       coarse grid, to count their neighbours.
     * All cores of one fine cell are linked, so the link graph has one node
       per fine cell; nodes are joined when some pair of their cores is within
-      the radius, and connected areas come from min-label propagation, each
-      round checkpointed.
+      the radius, and connected areas come from ``connected_labels``.
     """
     chord = 2.0 * math.sin(radius_m / (2.0 * EARTH_RADIUS_M))
     fine = chord / math.sqrt(3.0) * (1.0 - 1e-9)
