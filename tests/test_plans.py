@@ -25,3 +25,15 @@ def test_vehicle_scan_reads_two_columns(spark, sf01):
     p = plan(accidents.format_accidents(spark, sf01))
     schemas = [line.split("ReadSchema: ")[1] for line in p.split("\n") if "ReadSchema" in line]
     assert "struct<Num_Acc:bigint,catv:string>" in schemas
+
+
+def test_vehicles_are_counted_per_accident_before_the_join(spark, sf01):
+    p = plan(accidents.accidents_by_department(spark, sf01))
+    assert "HashAggregate(keys=[Num_Acc" in p
+    assert "partial_count" in p
+    assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_top_k_is_limited_before_the_shuffle(spark, sf01):
+    p = plan(fuel.cheapest_stations_top_k(spark, sf01))
+    assert "WindowGroupLimit" in p and "Partial" in p
