@@ -180,10 +180,7 @@ def accident_hotspots(caracteristiques: DataFrame, radius_m: float = 200.0,
                  .where((F.col("cell_w") >= min_points) | (F.col("n") >= min_points))
                  .select("lat", "lon", *fine_key, *coarse_key)).checkpoint()
 
-    edges = (probe(core_locs)
-             .join(core_locs.select("lat", "lon", F.struct(*fine_key).alias("node"), *coarse_key), coarse_key)
-             .where((F.col("pnode") != F.col("node")) & within)
-             .select(F.col("pnode").alias("a"), F.col("node").alias("b")).distinct()).checkpoint()
+    edges = _cell_links(core_locs, fine_key, chord, radius_m, within)
 
     core_acc = (acc.join(core_locs.select("lat", "lon", F.struct(*fine_key).alias("node")), ["lat", "lon"])
                 .select("Num_Acc", "node"))
@@ -200,6 +197,50 @@ def accident_hotspots(caracteristiques: DataFrame, radius_m: float = 200.0,
                                                "hotspot_size")
 
 
+# The 125 offsets of fine cells that can hold points within the radius.
+_FINE_OFFSETS = [(a, b, c) for a in range(-2, 3) for b in range(-2, 3) for c in range(-2, 3)
+                 if (a, b, c) != (0, 0, 0)]
+
+
+def _cell_links(core_locs: DataFrame, fine_key: list[str], chord: float, radius_m: float,
+                within) -> DataFrame:
+    """Pairs (a, b) of fine cells holding cores within the radius of each other.
+
+    Each cell is summarised by the bounding box of its core locations (as
+    unit vectors). For neighbouring cells, boxes whose farthest corners are
+    within the chord are linked and boxes whose nearest faces are beyond it
+    are not, with no point pairs; only the undecided cell pairs compare
+    their core locations one by one.
+    """
+    x, y, z = _unit_vector(F.col("lat"), F.col("lon"))
+    pts = core_locs.select("lat", "lon", F.struct(*fine_key).alias("node"), *fine_key,
+                           x.alias("x"), y.alias("y"), z.alias("z"))
+    boxes = pts.groupBy("node", *fine_key).agg(
+        *[f(c).alias(f"{n}{c}") for c in ("x", "y", "z") for f, n in ((F.min, "lo"), (F.max, "hi"))])
+    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
+                        for a, b, c in _FINE_OFFSETS])
+    shifted = (boxes.select("*", F.explode(offsets).alias("o"))
+               .select(F.col("node").alias("a"), *[F.col(f"{n}{c}").alias(f"a_{n}{c}")
+                                                   for c in ("x", "y", "z") for n in ("lo", "hi")],
+                       (F.col("fx") + F.col("o.dx")).alias("fx"), (F.col("fy") + F.col("o.dy")).alias("fy"),
+                       (F.col("fz") + F.col("o.dz")).alias("fz")))
+    pairs = shifted.join(boxes.withColumnRenamed("node", "b"), fine_key)
+    gap = sum(F.greatest(F.lit(0.0), F.col(f"a_lo{c}") - F.col(f"hi{c}"), F.col(f"lo{c}") - F.col(f"a_hi{c}")) ** 2
+              for c in ("x", "y", "z"))
+    span = sum(F.greatest(F.abs(F.col(f"a_hi{c}") - F.col(f"lo{c}")), F.abs(F.col(f"hi{c}") - F.col(f"a_lo{c}"))) ** 2
+               for c in ("x", "y", "z"))
+    margin = 1e-9
+    decided = pairs.select("a", "b", (span <= (chord * (1 - margin)) ** 2).alias("sure"),
+                           (gap > (chord * (1 + margin)) ** 2).alias("never")).checkpoint()
+    sure = decided.where("sure").select("a", "b")
+    open_pairs = decided.where(~F.col("sure") & ~F.col("never")).select("a", "b")
+    a_pts = pts.select(F.col("node").alias("a"), F.col("lat").alias("plat"), F.col("lon").alias("plon"))
+    b_pts = pts.select(F.col("node").alias("b"), "lat", "lon")
+    checked = (open_pairs.join(a_pts, "a").join(b_pts, "b").where(within)
+               .select("a", "b").distinct())
+    return sure.unionByName(checked).distinct().checkpoint()
+
+
 def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Smallest node id of each node's connected component.
 

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from roadlake.operators import analytics, fuel
@@ -224,3 +225,22 @@ def test_kmeans_keeps_k_clusters_with_repeated_positions(spark):
     assert len(out) == 60 and out.cluster.nunique() == 4
     few = analytics.station_clusters_kmeans(df, "2024-01-08", k=7).toPandas()
     assert few.cluster.nunique() == 5
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_hotspots_random_blobs_match_brute_force(spark, seed):
+    # Made-up accident positions: a few dense blobs at random spacing plus noise.
+    rng = np.random.default_rng(seed)
+    pts, n = {}, 1
+    for _ in range(4):
+        clat, clon = 45 + rng.uniform(0, 0.01), 3 + rng.uniform(0, 0.01)
+        for _ in range(int(rng.integers(8, 40))):
+            pts[n] = (clat + rng.normal(0, 0.0008), clon + rng.normal(0, 0.0011)); n += 1
+    for _ in range(60):
+        pts[n] = (45 + rng.uniform(0, 0.012), 3 + rng.uniform(0, 0.012)); n += 1
+    rows = [(k, f"{la:.8f}", f"{lo:.8f}".replace(".", ",")) for k, (la, lo) in pts.items()]
+    df = spark.createDataFrame(rows, "Num_Acc long, lat string, long string")
+    got = {r.Num_Acc: (r.hotspot_id, r.hotspot_size) for r in analytics.accident_hotspots(df).collect()}
+    parsed = {k: (float(a), float(b.replace(",", "."))) for k, a, b in rows}
+    assert got == _brute_hotspots(parsed)
+    assert len(set(h for h, _ in got.values())) >= 1
