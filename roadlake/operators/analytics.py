@@ -180,6 +180,8 @@ def accident_hotspots(caracteristiques: DataFrame, radius_m: float = 200.0,
                  .where((F.col("cell_w") >= min_points) | (F.col("n") >= min_points))
                  .select("lat", "lon", *fine_key, *coarse_key)).checkpoint()
 
+    if core_locs.isEmpty():
+        return acc.sparkSession.createDataFrame([], "Num_Acc bigint, hotspot_id bigint, hotspot_size bigint")
     edges = _cell_links(core_locs, fine_key, chord, radius_m, within)
 
     core_acc = (acc.join(core_locs.select("lat", "lon", F.struct(*fine_key).alias("node")), ["lat", "lon"])
