@@ -32,7 +32,7 @@ from roadlake.session import ship_package
 #: How texts are split before encoding, as the vocabulary requires.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries kept by a worker before its memo of states or pieces starts afresh.
-MEMO = 400_000
+MEMO = 100_000
 _CHUNK = 4096
 
 
@@ -219,7 +219,7 @@ def _encode(batches: Iterator[pa.RecordBatch], text: str, ranks: _Vocabulary) ->
 
 
 def _decode(batches: Iterator[pa.RecordBatch], ranks: _Vocabulary) -> Iterator[pa.RecordBatch]:
-    tokens = _encoder(ranks).transducer.tokens
+    tokens = {rank: token for token, rank in ranks.value.items()}
     for batch in batches:
         texts = []
         for ids in batch["token_ids"]:
