@@ -39,7 +39,7 @@ FEATURES = ("hits", "distinct_hits", "density", "strongest", "near_second_person
 
 _WORD = re.compile(r"[^\W\d_]+")
 #: Letters with digits, signs or single points inside, as in "st0p" or "s.t.o.p".
-_DISGUISED = re.compile(r"(?<!\w)[^\W\d_]+(?:[013457@$!*.\-_]+[^\W\d_]+)+(?!\w)")
+_DISGUISED = re.compile(r"(?<!\w)[^\W\d_]++(?:[013457@$!*.\-_]++[^\W\d_]++)+(?!\w)")
 _NEAR = 4
 
 
@@ -50,6 +50,17 @@ class Lexicon:
     terms: dict[str, tuple[int, int]]
     base: float
 
+    def __post_init__(self):
+        self.starts = {n: {t[:-1] for t in self.terms if t[-1] == "-" and len(t) == n + 1} for n in STEMS}
+
+    def listed(self, words: set[str]) -> set[str]:
+        """Those of ``words`` that match a term."""
+        found = words & self.terms.keys()
+        for n, starts in self.starts.items():
+            if not starts.isdisjoint([w[:n] for w in words]):
+                found |= {w for w in words if len(w) > n and w[:n] in starts}
+        return found
+
     def weight(self, term: str, own: int | None = None) -> float:
         """Smoothed toxic share of a term's texts; ``own`` leaves out a text of that label."""
         found = self.terms.get(term)
@@ -71,21 +82,21 @@ def text_features(text: str, lexicon: Lexicon, own: int | None = None, least: fl
     lower = text.lower()
     words = _WORD.findall(lower)
     distinct = set(words)
-    weights = {w: max(lexicon.weight(t, own) for t in word_terms(w)) for w in distinct}
+    weights = {w: max(lexicon.weight(t, own) for t in word_terms(w)) for w in lexicon.listed(distinct)}
     bad = {w: x for w, x in weights.items() if x >= least}
     hits = near = 0
     if bad:
         spots = [i for i, w in enumerate(words) if w in bad]
         hits = len(spots)
         near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - _NEAR):i + _NEAR + 1]) for i in spots)
-    disguised = _DISGUISED.findall(lower) if not lower.isascii() or re.search(r"[^\W\d_][013457@$!*.\-_]+[^\W\d_]", lower) else []
+    disguised = _DISGUISED.findall(lower)
     plain = (re.sub(r"[^\w]|_", "", d.translate(LOOKALIKES)) for d in disguised)
     disguised_hits = sum(max(lexicon.weight(t, own) for t in word_terms(w)) >= least for w in plain if w)
     per_word, per_char = 1 / max(len(words), 1), 1 / max(len(text), 1)
     letters = sum(map(len, words))
     blanks = text.count(" ") + text.count("\n")
     return [float(hits), float(len(bad)), hits * per_word, max(weights.values(), default=0.0), float(near),
-            sum(w in SECOND_PERSON for w in distinct) * per_word, len(_CAPITALS.findall(text)) * per_char,
+            len(distinct & SECOND_PERSON) * per_word, len(_CAPITALS.findall(text)) * per_char,
             (len(text) - letters - blanks) * per_char, text.count("!") * per_char, len(disguised) * per_word,
             float(disguised_hits), math.log1p(len(words))]
 
