@@ -31,8 +31,8 @@ from roadlake.session import ship_package
 
 #: How texts are split before encoding, as the vocabulary requires.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Entries kept by a worker before its memo of states or pieces starts afresh.
-MEMO = 100_000
+#: States and words kept by a worker before their memo starts afresh.
+STATES, WORDS = 120_000, 250_000
 _CHUNK = 4096
 
 
@@ -118,7 +118,7 @@ class MergeTransducer:
         """Token ids of one piece. A piece that is a token is that token."""
         if piece in self.ranks:
             return (self.ranks[piece],)
-        if len(self.states) > MEMO:
+        if len(self.states) > STATES:
             self._forget_states()
         steps, out, state = self.steps, (), 0
         for byte in piece:
@@ -149,22 +149,38 @@ def _runs(characters: list[str]) -> list[str]:
 
 
 class TextEncoder:
-    """Splits texts by ``SPLIT`` and remembers the ids of recent pieces."""
+    """Splits texts by ``SPLIT`` and remembers the ids of recent words.
+
+    A single blank always starts the piece of the word after it, so texts can be
+    cut before blanks first, which is far cheaper than matching the pattern.
+    Only where a blank is followed by white space do pieces span such a cut.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = MergeTransducer(ranks)
         self.split = re.compile(plain_pattern(SPLIT)).findall
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.spans_cuts = re.compile(r" (?:\s|$)").search
+        self.words: dict[str, tuple[int, ...]] = {}
+
+    def _pieces(self, text: str) -> tuple[int, ...]:
+        encode, pieces = self.transducer.encode, self.split(text)
+        if len(pieces) == 1:
+            return encode(text.encode("utf-8"))
+        return tuple([i for piece in pieces for i in encode(piece.encode("utf-8"))])
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text, without special tokens."""
-        pieces, out = self.pieces, []
-        for piece in self.split(text):
-            ids = pieces.get(piece)
+        if self.spans_cuts(text):
+            return np.array(self._pieces(text), np.int32)
+        known, out = self.words, []
+        first, *words = text.split(" ")
+        out += self._pieces(first)
+        for word in words:
+            ids = known.get(word)
             if ids is None:
-                if len(pieces) >= MEMO:
-                    pieces.clear()
-                ids = pieces[piece] = self.transducer.encode(piece.encode("utf-8"))
+                if len(known) >= WORDS:
+                    known.clear()
+                ids = known[word] = self._pieces(" " + word)
             out += ids
         return np.array(out, np.int32)
 
@@ -223,7 +239,7 @@ def _decode(batches: Iterator[pa.RecordBatch], ranks: _Vocabulary) -> Iterator[p
     for batch in batches:
         texts = []
         for ids in batch["token_ids"]:
-            decoder, ids = StreamingDecoder(tokens), (ids.values.tolist() if ids.is_valid else [])
+            decoder, ids = StreamingDecoder(tokens), (ids.values.to_numpy().tolist() if ids.is_valid else [])
             parts = [decoder.feed(ids[i:i + _CHUNK]) for i in range(0, len(ids), _CHUNK)]
             texts.append("".join([*parts, decoder.feed([], last=True)]))
         yield batch.append_column("decoded", pa.array(texts, pa.string()))
