@@ -20,12 +20,15 @@ _WORDS = BITS // 64
 _LANES = 0x0000000100000001
 
 
-def term_hashes(text: Column) -> Column:
-    """Hashes of all terms of a text, one per occurrence; null and empty texts have one term."""
-    pieces = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"(?U)[\w]{1,8}|[^\w\s]{1,8}"), F.lit(0))
-    ended = F.concat(F.array(F.lit("")), pieces)
-    return F.zip_with(ended, F.slice(F.concat(ended, F.array(F.lit(""))), F.lit(2), F.size(ended)),
-                      lambda a, b: F.xxhash64(a, b))
+def text_pieces(text: Column) -> Column:
+    """The words of a text in lower case, cut into pieces of at most eight characters."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\S{1,8}"), F.lit(0))
+
+
+def term_hashes(pieces: Column) -> Column:
+    """Hashes of all pairs of neighbours, with an empty piece at either end; one for no pieces."""
+    edge = F.array(F.lit(""))
+    return F.zip_with(F.concat(edge, pieces), F.concat(pieces, edge), lambda a, b: F.xxhash64(a, b))
 
 
 def fingerprints(texts: DataFrame, *keys: str, text: str = "text") -> DataFrame:
@@ -34,24 +37,24 @@ def fingerprints(texts: DataFrame, *keys: str, text: str = "text") -> DataFrame:
     The keys name a text: rows with equal keys vote together, which changes
     nothing when their texts are equal. Equal texts have equal fingerprints.
     """
-    votes = texts.select(*keys, F.explode(term_hashes(F.col(text))).alias("term"))
-    sums = []
-    for word in range(_WORDS):
-        hashed = F.col("term") if word == 0 else F.col(f"term{word}")
-        sums += [F.sum(F.shiftrightunsigned(hashed, i).bitwiseAND(F.lit(_LANES))).alias(f"s{word}_{i}") for i in range(32)]
-    more = {f"term{word}": F.xxhash64("term", F.lit(word)) for word in range(1, _WORDS)}
-    counted = votes.withColumns(more).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *sums)
-
-    def word_value(word: int) -> Column:
-        value = F.lit(0).cast("long")
-        for i in range(32):
-            low = F.col(f"s{word}_{i}").bitwiseAND(F.lit(0xFFFFFFFF))
-            high = F.shiftrightunsigned(f"s{word}_{i}", 32)
-            value = (value + F.when(2 * low > F.col("n"), F.lit(1 << i)).otherwise(F.lit(0))
-                     + F.when(2 * high > F.col("n"), F.lit((1 << (i + 32)) - (1 << 64 if i == 31 else 0))).otherwise(F.lit(0)))
-        return F.lpad(F.hex(value), 16, "0")
-
-    return counted.select(*keys, F.lower(F.concat(*map(word_value, range(_WORDS)))).alias("fingerprint"))
+    # One group per 64-bit word keeps the number of sums per row small enough to be compiled.
+    votes = (texts.select(*keys, text_pieces(F.col(text)).alias("pieces"))
+             .select(*keys, F.explode(term_hashes(F.col("pieces"))).alias("term"))
+             .select("*", F.explode(F.array(*map(F.lit, range(_WORDS)))).alias("word"))
+             .select(*keys, "word", F.xxhash64("term", "word").alias("term")))
+    sums = [F.sum(F.shiftrightunsigned("term", i).bitwiseAND(F.lit(_LANES))).alias(f"s{i}") for i in range(32)]
+    counted = votes.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"), *sums)
+
+    def bit(votes_for: Column, i: int) -> Column:
+        value = 1 << i if i < 63 else -(1 << 63)
+        return F.when(2 * votes_for > F.col("n"), F.lit(value)).otherwise(F.lit(0))
+
+    value = F.lit(0).cast("long")
+    for i in range(32):
+        value = value + bit(F.col(f"s{i}").bitwiseAND(F.lit(0xFFFFFFFF)), i) + bit(F.shiftrightunsigned(f"s{i}", 32), i + 32)
+    words = counted.select(*keys, "word", F.lower(F.lpad(F.hex(value), 16, "0")).alias("digits"))
+    return words.groupBy(*keys).agg(F.concat(*[F.max(F.when(F.col("word") == w, F.col("digits"))) for w in range(_WORDS)])
+                                    .alias("fingerprint"))
 
 
 def hamming(a: Column, b: Column) -> Column:
