@@ -71,12 +71,13 @@ def fair_schedule(docs: DataFrame, size: Column, *keys: str, seed: int = 1) -> D
     targets = source_targets(sums.groupBy(F.col("_source").alias("source")).agg(F.sum("words").alias("source_size")))
     ahead = F.sum("words").over(Window.partitionBy("_source").orderBy("_stretch")) - F.col("words")
     stretches = (sums.withColumn("ahead", ahead).join(targets, F.col("_source").eqNullSafe(F.col("source")))
-                 .select("source", F.col("_stretch").alias("stretch"), "ahead", "source_size",
+                 .select(F.col("source").alias("_of_source"), F.col("_stretch").alias("_of_stretch"), "ahead", "source_size",
                          F.coalesce("target", F.lit(0.0)).alias("target")))
     queue = Window.partitionBy("_source", "_stretch").orderBy("_order", "_id", "size").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     served = F.col("ahead") + F.sum("size").over(queue) - F.col("size")
-    planned = (rows.join(stretches, F.col("_source").eqNullSafe(F.col("source")) & (F.col("_stretch") == F.col("stretch")))
+    planned = (rows.join(stretches, F.col("_source").eqNullSafe(F.col("_of_source"))
+                         & (F.col("_stretch") == F.col("_of_stretch")))
                .withColumn("served", served))
     taken = sum(_taken_in(n) for n in range(MOST_PASSES))
     return planned.select(*keys, "size", "source_size", "target", "served", taken.alias("taken"))

@@ -144,6 +144,10 @@ def blocks(node: Element, inside: bool = False) -> list[str]:
     return found
 
 
+#: Blocks that are parts of a text, never its whole.
+_PARTS_OF_TEXT = frozenset("p li ul ol dl table pre blockquote h1 h2 h3 h4 h5 h6".split())
+
+
 @dataclass
 class Outline:
     """A tree for alignment: siblings with one label count as one node."""
@@ -193,14 +197,20 @@ def induce_wrapper(pages: list[str]) -> str | None:
     for tree in trees:
         for ours, theirs in match(first, tree)[1]:
             texts.setdefault(id(ours), []).append("\n".join(b for e in theirs.elements for b in blocks(e, True)))
-    slots = {node: sum(map(len, seen)) for node, seen in texts.items() if len(set(seen)) > 1}
-    node, content = first, first
-    while node:
-        content = node
-        node = next((c for c in node.children if slots.get(id(c), 0) >= 0.9 * slots.get(id(content), 0) > 0), None)
-        if node and node.label.split()[0] in ("p", "li", "ul", "ol", "table"):
-            break
-    if not slots.get(id(content)):
+
+    def slot_text(node: Outline) -> int:
+        """Length of the text below a node that varies between the pages."""
+        seen = texts.get(id(node), [])
+        if len(set(seen)) < 2:
+            return 0
+        return sum(map(len, seen)) - sum(sum(map(len, texts.get(id(c), []))) - slot_text(c) for c in node.children)
+
+    content, inner = first, first
+    while inner:
+        content = inner
+        inner = next((c for c in content.children if c.label.split()[0] not in _PARTS_OF_TEXT
+                      and slot_text(c) >= 0.9 * slot_text(content) > 0), None)
+    if not slot_text(content):
         return None
 
     def plain(tree: Outline) -> list:
