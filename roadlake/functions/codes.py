@@ -49,15 +49,15 @@ def department_code(dep: str | Column) -> Column:
             .when(F.length(t) > 1, t))
 
 
-def decimal_coordinate(c: str | Column, scale: int = 10) -> Column:
+def decimal_coordinate(c: str | Column, scale: int = 20) -> Column:
     """A coordinate written with a decimal comma or point, as an exact decimal.
 
-    Returns DECIMAL(38, scale) so that grid cells are computed on the exact
+    Returns DECIMAL(scale + 8, scale) so that grid cells are computed on the exact
     value; null when the text is not such a number.
     """
     t = F.trim(_col(c))
     return F.when(t.rlike(COORDINATE_PATTERN),
-                  F.translate(t, ",", ".").try_cast(f"decimal(38,{scale})"))
+                  F.translate(t, ",", ".").try_cast(f"decimal({scale + 8},{scale})"))
 
 
 def hour_of_day(hrmn: str | Column) -> Column:

@@ -15,6 +15,8 @@ the shuffle.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -219,9 +221,11 @@ def accident_geo_grid(caracteristiques: DataFrame, vehicules: DataFrame) -> Data
     """
     lat = decimal_coordinate("lat")
     lon = decimal_coordinate("long")
+    # A two-digit decimal keeps all digits of the product; an integer would not.
+    ten = F.lit(Decimal(10))
     cells = (caracteristiques
-             .select("Num_Acc", F.floor(lat * 10).cast("int").alias("lat_cell"),
-                     F.floor(lon * 10).cast("int").alias("long_cell"))
+             .select("Num_Acc", F.floor(lat * ten).cast("int").alias("lat_cell"),
+                     F.floor(lon * ten).cast("int").alias("long_cell"))
              .where(F.col("lat_cell").isNotNull() & F.col("long_cell").isNotNull()))
     accidents = cells.groupBy("lat_cell", "long_cell").agg(
         F.countDistinct("Num_Acc").alias("accidents"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.codes import INTEGER_PATTERN, decimal_coordinate
@@ -31,7 +31,7 @@ def station_points(stations: DataFrame, snapshot: str) -> DataFrame:
             .dropDuplicates(["pdv_id"]))
 
 
-def _nearest(points: DataFrame, centres: list[tuple[int, float, float]]) -> DataFrame:
+def _nearest(points: DataFrame, centres: list[tuple[int, float, float]], *more: Column) -> DataFrame:
     """Assign every point to its nearest centre.
 
     The k centres are literals of the expression (k is a parameter, not a
@@ -41,7 +41,7 @@ def _nearest(points: DataFrame, centres: list[tuple[int, float, float]]) -> Data
     cand = F.array(*[F.struct(((F.col("lat") - F.lit(la)) ** 2 + (F.col("lon") - F.lit(lo)) ** 2).alias("d2"),
                               F.lit(i).alias("cluster"))
                      for i, la, lo in centres])
-    return points.select("pdv_id", "lat", "lon", F.array_min(cand)["cluster"].alias("cluster"))
+    return points.select("pdv_id", "lat", "lon", F.array_min(cand)["cluster"].alias("cluster"), *more)
 
 
 def _farthest_point(assigned: DataFrame, stats: list[tuple[int, float, float]]) -> tuple[float, float]:
@@ -60,8 +60,7 @@ def _centres(assigned: DataFrame) -> list[tuple[int, float, float]]:
     return [(r["cluster"], float(r["c_lat"]), float(r["c_lon"])) for r in rows]
 
 
-def station_clusters_kmeans(stations: DataFrame, snapshot: str, k: int = 20, seed: int = 7,
-                            max_refinements: int = 100) -> DataFrame:
+def station_clusters_kmeans(stations: DataFrame, snapshot: str, k: int = 20, seed: int = 7) -> DataFrame:
     """Cluster stations of one snapshot into k geographic groups.
 
     MLlib's k-means gives the starting centres. Lloyd steps then run until no
@@ -83,7 +82,7 @@ def station_clusters_kmeans(stations: DataFrame, snapshot: str, k: int = 20, see
     centres = [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
     assigned = _nearest(points, centres).checkpoint()
     wanted = min(k, points.select("lat", "lon").distinct().count())
-    for _ in range(max_refinements):
+    while True:
         stats = _centres(assigned)
         centres = [(new, la, lo) for new, (_, la, lo) in enumerate(stats)]
         if len(centres) < wanted:
@@ -91,12 +90,10 @@ def station_clusters_kmeans(stations: DataFrame, snapshot: str, k: int = 20, see
             far = _farthest_point(assigned, stats)
             centres.append((len(centres), far[0], far[1]))
         renumber = F.create_map(*[F.lit(x) for new, (old, _, _) in enumerate(stats) for x in (old, new)])
-        reassigned = _nearest(points, centres).checkpoint()
-        moved = (reassigned.join(assigned.select("pdv_id", F.col("cluster").alias("old")), "pdv_id")
-                 .where(F.col("cluster") != F.element_at(renumber, F.col("old")))
-                 .limit(1).count())
-        assigned = reassigned
-        if moved == 0:
+        # The old cluster travels along as a column, so seeing whether any point moved needs no join.
+        reassigned = _nearest(assigned, centres, F.element_at(renumber, F.col("cluster")).alias("old")).checkpoint()
+        assigned = reassigned.drop("old")
+        if reassigned.where(F.col("cluster") != F.col("old")).isEmpty():
             break
     final = _centres(assigned)
     lat_map = F.create_map(*[F.lit(x) for i, la, _ in final for x in (i, la)])
@@ -127,7 +124,7 @@ _OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1
 
 
 def accident_hotspots(caracteristiques: DataFrame, radius_m: float = 200.0,
-                      min_points: int = 10, max_link_rounds: int = 1000) -> DataFrame:
+                      min_points: int = 10) -> DataFrame:
     """Density-based hotspots: cores have >= min_points accidents within radius.
 
     * Accidents at identical coordinates collapse into one weighted location,
@@ -192,7 +189,7 @@ def accident_hotspots(caracteristiques: DataFrame, radius_m: float = 200.0,
     id_edges = (edges.join(ids.withColumnRenamed("node", "a").withColumnRenamed("nid", "a_id"), "a")
                 .join(ids.withColumnRenamed("node", "b").withColumnRenamed("nid", "b_id"), "b")
                 .select("a_id", "b_id")).checkpoint()
-    labels = connected_labels(ids.select("nid"), id_edges, max_link_rounds)
+    labels = connected_labels(ids.select("nid"), id_edges)
     members = core_acc.join(ids, "node").join(labels, "nid")
     sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("hotspot_size"))
     return members.join(sizes, "label").select("Num_Acc", F.col("label").alias("hotspot_id"),
@@ -243,7 +240,7 @@ def _cell_links(core_locs: DataFrame, fine_key: list[str], chord: float, radius_
     return sure.unionByName(checked).distinct().checkpoint()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's connected component.
 
     ``nodes`` has ``nid``; ``edges`` has (a_id, b_id) in both directions.
@@ -253,7 +250,7 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000)
     checkpointed every round; the loop ends when no label changes.
     """
     labels = nodes.select("nid", F.col("nid").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         cand = (edges.join(labels.withColumnRenamed("nid", "b_id"), "b_id")
                 .groupBy("a_id").agg(F.min("label").alias("cand")))
         spread = (labels.join(cand.withColumnRenamed("a_id", "nid"), "nid", "left")

@@ -120,7 +120,8 @@ def fuel_price_daily_trend(quotes: DataFrame) -> DataFrame:
 
 def station_snapshot_prices(quotes: DataFrame) -> DataFrame:
     """Price per (pdv_id, fuel, snapshot): mean of its quotes, so repeats change nothing."""
-    return quotes.groupBy("pdv_id", "fuel", "snapshot").agg(F.avg("price").alias("price"))
+    exact = F.avg(F.col("price").cast("decimal(18,6)")).cast("double")
+    return quotes.groupBy("pdv_id", "fuel", "snapshot").agg(exact.alias("price"))
 
 
 def station_price_changes(quotes: DataFrame) -> DataFrame:
@@ -201,7 +202,11 @@ def station_coverage_gaps(stations: DataFrame) -> DataFrame:
     return missing.join(numbered, "n").select("pdv_id", "snapshot")
 
 
-def robust_department_price(quotes: DataFrame, max_rounds: int = 200) -> DataFrame:
+#: Room for rounding when equal prices are compared with their mean (prices have three decimals).
+_ROUNDING = 1e-9
+
+
+def robust_department_price(quotes: DataFrame) -> DataFrame:
     """Mean price per department after iterated 3-sigma trimming.
 
     Each round keeps the prices p with |p - m| <= 3 s, where m and s are the
@@ -224,12 +229,12 @@ def robust_department_price(quotes: DataFrame, max_rounds: int = 200) -> DataFra
     state = (stats(q).withColumn("total", F.col("n"))
              .withColumn("conds", F.array().cast("array<struct<m:double,s:double>>"))
              .withColumn("rounds", F.lit(0))).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         applied = state.select(
             "department", "total", "rounds", F.col("n").alias("prev_n"),
             F.array_append("conds", F.struct("m", "s")).alias("conds"))
         kept = (q.join(applied.select("department", "conds"), "department")
-                .where(F.forall("conds", lambda c: F.abs(F.col("price") - c["m"]) <= 3 * c["s"])))
+                .where(F.forall("conds", lambda c: F.abs(F.col("price") - c["m"]) <= 3 * c["s"] + _ROUNDING)))
         new_state = (applied.join(stats(kept), "department")
                      .withColumn("rounds", F.col("rounds") + (F.col("n") < F.col("prev_n")).cast("int"))
                      .withColumn("changed", F.col("n") < F.col("prev_n"))

@@ -86,9 +86,14 @@ def fuel_accident_correlation(by_department: DataFrame, fuel: DataFrame) -> Data
         return F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
 
     ranked = r.select("x", "y", avg_rank("x").alias("rx"), avg_rank("y").alias("ry"))
+
+    def correlation(a: str, b: str) -> Column:
+        """Null when either side does not vary."""
+        return F.covar_pop(a, b) / F.nullif(F.stddev_pop(a) * F.stddev_pop(b), F.lit(0.0))
+
     return ranked.agg(F.count(F.lit(1)).alias("departments"),
-                      F.corr("x", "y").alias("pearson"),
-                      F.corr("rx", "ry").alias("spearman"))
+                      correlation("x", "y").alias("pearson"),
+                      correlation("rx", "ry").alias("spearman"))
 
 
 def risk_category(total: str | Column) -> Column:

@@ -12,24 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.session import new_run_dir, ship_package, use_utc
-from roadlake.sources.tables import read_table
+from roadlake.sources.tables import read_table, table_path, table_version
 from roadlake.streaming import alerts as ops
 from roadlake.streaming import jobs
 
 
-_INGESTS: dict[tuple[str, str], str] = {}
+_INGESTS: dict[tuple, str] = {}
 
 
 def ingest_topic(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     """Consume the topic into (alerts table, unparsable table); returns their paths.
 
-    The lake table and its checkpoint are kept per application and input, so
+    The lake table and its checkpoint are kept per application and version of the input, so
     a later call resumes the same stream and only reads messages it has not
     seen yet; the table always covers the whole topic read so far.
     """
     use_utc(spark)
     ship_package(spark)
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"),
+           table_version(spark, table_path(tables_dir, "alert_messages")))
     run = _INGESTS.get(key) or new_run_dir(spark, "alert-ingest")
     table, bad = f"{run}/alerts", f"{run}/unparsable"
     stream = jobs.read_topic(spark, files_dir=tables_dir)
@@ -49,7 +50,7 @@ def ingest_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingested_alerts(spark, tables_dir).select(*ops.INGEST_COLUMNS)
 
 
-_QUARANTINES: dict[tuple[str, str], str] = {}
+_QUARANTINES: dict[tuple, str] = {}
 
 
 def alert_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def alert_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     use_utc(spark)
     ship_package(spark)
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"),
+           table_version(spark, table_path(tables_dir, "alert_messages")))
     run = _QUARANTINES.get(key) or new_run_dir(spark, "alert-quarantine")
     q = jobs.start_quarantine(jobs.read_topic(spark, files_dir=tables_dir), f"{run}/quarantine",
                               f"{run}/_checkpoint", available_now=True)

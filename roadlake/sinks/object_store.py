@@ -36,9 +36,13 @@ def _filesystem(dest: str, endpoint: str | None, region: str | None):
     from pyarrow import fs
 
     parsed = urlparse(dest)
-    if parsed.scheme == "s3":
+    if parsed.scheme in ("s3", "s3a"):
         s3 = fs.S3FileSystem(endpoint_override=endpoint, region=region or "us-east-1")
         return s3, (parsed.netloc + parsed.path).rstrip("/"), False
+    if parsed.scheme not in ("", "file"):
+        # Other stores (hdfs, gs) by their own driver; an unknown scheme is an error.
+        other, root = fs.FileSystem.from_uri(dest)
+        return other, root.rstrip("/"), True
     root = parsed.path if parsed.scheme == "file" else dest
     return fs.LocalFileSystem(), root.rstrip("/"), True
 
@@ -65,17 +69,20 @@ def _writer(dest: str, endpoint: str | None, region: str | None):
 
 def put_objects(objects: DataFrame, dest: str, endpoint: str | None = None,
                 region: str | None = None) -> DataFrame:
-    """Write ``(object_key, content)`` rows; returns the manifest (lazy).
+    """Write all ``(object_key, content)`` rows, then return the stored manifest.
 
     Fails before writing anything when two rows share a key.
     """
     dup = objects.groupBy("object_key").count().where(F.col("count") > 1).limit(1).collect()
     if dup:
         raise DuplicateKeyError(f"two files map to the key {dup[0]['object_key']!r}")
-    from roadlake.session import ship_package
-    ship_package(objects.sparkSession)
-    return objects.select("object_key", "content").mapInPandas(
-        _writer(dest, endpoint, region), MANIFEST_SCHEMA)
+    from roadlake.session import new_run_dir, ship_package
+    spark = objects.sparkSession
+    ship_package(spark)
+    manifest = f"{new_run_dir(spark, 'manifest')}/rows"
+    objects.select("object_key", "content").mapInPandas(
+        _writer(dest, endpoint, region), MANIFEST_SCHEMA).write.parquet(manifest)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest)
 
 
 def mirror_raw_zone(raw_files: DataFrame, dest: str, endpoint: str | None = None,

@@ -39,8 +39,12 @@ def _parsed_doc(value: str | Column = "value") -> Column:
 
 
 def _usable(doc: Column) -> Column:
-    """A JSON object with a numeric timestamp (a field has a type only in an object)."""
-    return _is_number(_jtype(doc, "$.timestamp"))
+    """A JSON object with a numeric timestamp of the years 1 to 9999.
+
+    A field has a type only in an object.
+    """
+    seconds = F.try_variant_get(doc, "$.timestamp", "double")
+    return _is_number(_jtype(doc, "$.timestamp")) & F.coalesce(seconds.between(-62135596800, 253402300799), F.lit(False))
 
 
 def decoded_value(value: str | Column = "value") -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlake.operators.merge import read_if_exists
+from roadlake.sources.tables import is_folder
 from roadlake.streaming import alerts as ops
 
 TOPIC = "live_accidents"
@@ -38,8 +39,12 @@ def read_topic(spark: SparkSession, *, bootstrap_servers: str | None = None,
         return reader.load()
     if files_dir is None:
         raise ValueError("either bootstrap_servers or files_dir is required")
-    schema = spark.read.parquet(f"{files_dir.rstrip('/')}/{file_name}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_name)
+    table = f"{files_dir.rstrip('/')}/{file_name}"
+    reader = spark.readStream.schema(spark.read.parquet(table).schema)
+    if is_folder(spark, table):
+        files_dir = table
+    else:
+        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(files_dir)
