@@ -1,14 +1,16 @@
 """Keyed merges (upserts) of a source into a target table.
 
 Without a transactional table format, a merge produces the new full table:
-target rows whose key is absent from the source, plus the source rows. The
-merged result is checkpointed before it replaces the table, so the write
-never reads the files it is replacing. Both merges here are idempotent:
+target rows whose key is absent from the source, plus the source rows. It is
+written beside the old version and takes its place only when complete, so a
+merge that stops half-way loses nothing. Both merges here are idempotent:
 merging the same source again leaves the table unchanged.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,19 +40,48 @@ def latest_wins(target: DataFrame | None, source: DataFrame, keys: list[str],
             .select(*keys, "r.*"))
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """(filesystem, path) of a URI through Hadoop."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists, through the Hadoop filesystem of its URI."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    filesystem, hadoop_path = _hadoop(spark, path)
+    return bool(filesystem.exists(hadoop_path))
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when it does not exist yet (first merge)."""
+    """The table at ``path``, or None when it does not exist yet (first merge).
+
+    If a merge stopped between setting the old version aside and putting the
+    new one in place, the old version comes back first.
+    """
+    aside = f"{path}.previous"
+    if not path_exists(spark, path) and path_exists(spark, aside):
+        _rename(spark, aside, path)
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    filesystem, source = _hadoop(spark, old)
+    if not filesystem.rename(source, _hadoop(spark, new)[1]):
+        raise OSError(f"cannot rename {old} to {new}")
+
+
 def replace_table(merged: DataFrame, path: str) -> None:
-    """Checkpoint the merged rows, then overwrite the table with them."""
-    merged.checkpoint().write.mode("overwrite").parquet(path)
+    """Write the merged rows beside the table, then switch to them by renaming.
+
+    The old version stays complete until the new one is. The version before
+    it is kept as ``<path>.previous`` and moves to a name of its own at the
+    next switch; removing old versions is left to the table's owner.
+    """
+    spark = merged.sparkSession
+    new, aside = f"{path}.next-{uuid.uuid4().hex[:12]}", f"{path}.previous"
+    merged.write.parquet(new)
+    if path_exists(spark, path):
+        if path_exists(spark, aside):
+            _rename(spark, aside, f"{path}.old-{uuid.uuid4().hex[:12]}")
+        _rename(spark, path, aside)
+    _rename(spark, new, path)

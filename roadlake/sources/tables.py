@@ -22,8 +22,9 @@ def _status(spark: SparkSession, path: str):
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a table is a folder of part files rather than one file."""
-    return bool(_status(spark, path)[1].isDirectory())
+    """Whether a table is a folder of part files; not so for one file or a name pattern."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isDirectory(hadoop_path))
 
 
 def table_version(spark: SparkSession, path: str) -> tuple:

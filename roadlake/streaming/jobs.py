@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadlake.operators.merge import read_if_exists
+from roadlake.operators.merge import read_if_exists, replace_table
 from roadlake.sources.tables import is_folder
 from roadlake.streaming import alerts as ops
 
@@ -155,8 +155,8 @@ def start_latest_alert_upsert(alerts: DataFrame, table_path: str, checkpoint_dir
         merged = (rows.groupBy("city_key").agg(
             F.max_by(F.struct("event_time", "alert", "severity", "partition", "offset"),
                      F.struct("event_time", "partition", "offset")).alias("k"))
-            .select("city_key", "k.*")).checkpoint()
-        merged.write.mode("overwrite").parquet(table_path)
+            .select("city_key", "k.*"))
+        replace_table(merged, table_path)
 
     return _trigger(alerts.writeStream.foreachBatch(upsert)
                     .option("checkpointLocation", checkpoint_dir),

@@ -5,7 +5,7 @@ import shutil
 
 import pytest
 
-from roadlake.operators import accidents, fuel, raw_zone, report
+from roadlake.operators import accidents, fuel, merge, raw_zone, report
 from roadlake.plans import alerts as alert_jobs
 from roadlake.sinks.object_store import put_objects
 
@@ -60,3 +60,23 @@ def test_topic_folder_replacement_and_impossible_time(spark, scratch, sf001):
     shutil.rmtree(f"{scratch}/one/alert_messages.parquet")
     shutil.copytree(f"{scratch}/two/alert_messages.parquet", f"{scratch}/one/alert_messages.parquet")
     assert alert_jobs.ingest_alert_stream(spark, f"{scratch}/one").count() == alert_jobs.ingest_alert_stream(spark, sf001).count() > few
+
+
+def test_interrupted_merge_keeps_the_old_rows(spark, scratch, monkeypatch):
+    table = f"{scratch}/merged"
+    merge.replace_table(spark.range(5), table)
+    real, calls = merge._rename, []
+
+    def stops_before_the_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("stopped here by the test")
+        real(*args)
+
+    monkeypatch.setattr(merge, "_rename", stops_before_the_second)
+    with pytest.raises(OSError):
+        merge.replace_table(spark.range(9), table)
+    monkeypatch.setattr(merge, "_rename", real)
+    assert merge.read_if_exists(spark, table).count() == 5
+    merge.replace_table(merge.read_if_exists(spark, table).unionByName(spark.range(5, 7)), table)
+    assert merge.read_if_exists(spark, table).count() == 7
