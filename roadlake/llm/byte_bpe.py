@@ -34,6 +34,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: States and words kept by a worker before their memo starts afresh.
 STATES, WORDS = 120_000, 250_000
 _CHUNK = 4096
+_NODE_BITS = 20
+_NODE = (1 << _NODE_BITS) - 1
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -44,19 +46,40 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 class MergeTransducer:
-    """Encodes one piece of a text at a time; states are built when first reached."""
+    """Encodes one piece of a text at a time; states are built when first reached.
+
+    A state is a tuple of hypotheses, oldest first. Each is one number: the
+    token before the unfinished one (-1 at the piece's start), and the trie
+    node of the bytes read since. A step gives the next state and the last
+    token of everything read so far, from which the way back is known.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
+        self._grow_trie()
         self.made: dict[int, tuple[int, int] | None] = {}
         self._forget_states()
 
+    def _grow_trie(self) -> None:
+        """Nodes of all token beginnings: ``children`` by node and byte, ``ending`` the token of a node, its ``depth``."""
+        self.children: dict[int, int] = {}
+        self.ending, self.depth, self.inner = [-1], [0], {0}
+        for token, rank in self.ranks.items():
+            node = 0
+            for byte in token:
+                self.inner.add(node)
+                child = self.children.setdefault(node << 8 | byte, len(self.ending))
+                if child == len(self.ending):
+                    self.ending.append(-1)
+                    self.depth.append(self.depth[node] + 1)
+                node = child
+            self.ending[node] = rank
+
     def _forget_states(self) -> None:
-        # A hypothesis: (token before the unfinished one, its bytes so far, tokens not yet emitted).
-        start = ((-1, b"", ()),)
+        start = (-1 << _NODE_BITS,)
         self.numbers, self.states, self.steps = {start: 0}, [start], {}
+        self.pairs: dict[int, bool] = {}
 
     def halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None for a single byte."""
@@ -92,41 +115,61 @@ class MergeTransducer:
             else:
                 return True
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Next state and the tokens that are certain after ``byte``."""
-        ranks, prefixes, letter = self.ranks, self.prefixes, bytes((byte,))
-        alive, ended = [], None
-        for before, read, waiting in self.states[state]:
-            read += letter
-            if read in prefixes:
-                alive.append((before, read, waiting))
-                if ended is None:
-                    token = ranks.get(read)
-                    if token is not None and self.stands(before, token):
-                        ended = (token, b"", (*waiting, token))
-        alive.append(ended)
-        # The oldest hypothesis waits for the fewest tokens.
-        sure = os.path.commonprefix([waiting for _, _, waiting in alive]) if alive[0][2] else ()
-        after = tuple((before, read, waiting[len(sure):]) for before, read, waiting in alive) if sure else tuple(alive)
+    def _step(self, state: int, byte: int) -> tuple[int, int]:
+        """Next state, and the last token of what has been read after ``byte``."""
+        children, ending, inner, pairs = self.children, self.ending, self.inner, self.pairs
+        alive, last = [], -1
+        for hypothesis in self.states[state]:
+            before = hypothesis >> _NODE_BITS
+            node = children.get((hypothesis & _NODE) << 8 | byte)
+            if node is None:
+                continue
+            if node in inner:
+                alive.append(before << _NODE_BITS | node)
+            token = ending[node]
+            if last < 0 <= token:
+                pair = before << _NODE_BITS | token
+                stands = pairs.get(pair)
+                if stands is None:
+                    stands = pairs[pair] = self.stands(before, token)
+                if stands:
+                    last = token
+        alive.append(last << _NODE_BITS)
+        after = tuple(alive)
         number = self.numbers.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
-        self.steps[state << 8 | byte] = number, sure
-        return number, sure
-
-    def encode(self, piece: bytes) -> tuple[int, ...]:
+        self.steps[state << 8 | byte] = step = number, last
+        return step
+
+    def _way(self, lasts: list[int], end: int) -> list[int]:
+        """The tokens of the first ``end`` bytes of ``lasts``, the last tokens after each byte."""
+        way, tokens = [], self.tokens
+        while end > 0:
+            token = lasts[end - 1]
+            way.append(token)
+            end -= len(tokens[token])
+        way.reverse()
+        return way
+
+    def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece. A piece that is a token is that token."""
         if piece in self.ranks:
-            return (self.ranks[piece],)
+            return [self.ranks[piece]]
         if len(self.states) > STATES:
             self._forget_states()
-        steps, out, state = self.steps, (), 0
-        for byte in piece:
-            step = steps.get(state << 8 | byte)
-            state, sure = step or self._step(state, byte)
-            if sure:
+        steps, state, lasts, out = self.steps, 0, [], []
+        for start in range(0, len(piece), _CHUNK):
+            if start:
+                # Tokens on which all hypotheses agree are certain, and go out before more is read.
+                sure = os.path.commonprefix([self._way(lasts, len(lasts) - self.depth[hypothesis & _NODE])
+                                             for hypothesis in self.states[state]])
                 out += sure
-        return out + self.states[state][-1][2]
+                del lasts[:sum(len(self.tokens[token]) for token in sure)]
+            for byte in piece[start:start + _CHUNK]:
+                state, last = steps.get(state << 8 | byte) or self._step(state, byte)
+                lasts.append(last)
+        return out + self._way(lasts, len(lasts))
 
 
 def plain_pattern(pattern: str) -> str:
@@ -160,19 +203,19 @@ class TextEncoder:
         self.transducer = MergeTransducer(ranks)
         self.split = re.compile(plain_pattern(SPLIT)).findall
         self.spans_cuts = re.compile(r" (?:\s|$)").search
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, list[int]] = {}
 
-    def _pieces(self, text: str) -> tuple[int, ...]:
+    def _pieces(self, text: str) -> list[int]:
         encode, pieces = self.transducer.encode, self.split(text)
         if len(pieces) == 1:
             return encode(text.encode("utf-8"))
-        return tuple([i for piece in pieces for i in encode(piece.encode("utf-8"))])
+        return [i for piece in pieces for i in encode(piece.encode("utf-8"))]
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text, without special tokens."""
         if self.spans_cuts(text):
             return np.array(self._pieces(text), np.int32)
-        known, out = self.words, []
+        known, encode, out = self.words, self.transducer.encode, []
         first, *words = text.split(" ")
         out += self._pieces(first)
         for word in words:
@@ -180,7 +223,8 @@ class TextEncoder:
             if ids is None:
                 if len(known) >= WORDS:
                     known.clear()
-                ids = known[word] = self._pieces(" " + word)
+                plain = word.isascii() and word.isalpha()
+                ids = known[word] = encode(b" " + word.encode()) if plain else self._pieces(" " + word)
             out += ids
         return np.array(out, np.int32)
 
