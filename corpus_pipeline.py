@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
+from roadlake.llm.byte_bpe import encode_and_decode, read_ranks
 from roadlake.llm.language_id import fit_language_model, keep_identified
 from roadlake.llm.mixing import mix_documents
 from roadlake.llm.near_duplicates import drop_near_duplicates
@@ -41,11 +41,10 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    ranks = read_ranks()
     rows = docs.select("doc_id", "source", "lang", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"), "text")
-    decoded = decode_tokens(encode_texts(rows, ranks), ranks)
-    return decoded.select("doc_id", "source", "lang", "token_ids", F.size("token_ids").alias("n_tokens"),
-                          (F.sha2(F.col("decoded").cast("binary"), 256) == F.col("digest")).alias("round_trip"))
+    return encode_and_decode(rows, read_ranks()).select(
+        "doc_id", "source", "lang", "token_ids", F.size("token_ids").alias("n_tokens"),
+        (F.sha2(F.col("decoded").cast("binary"), 256) == F.col("digest")).alias("round_trip"))
 
 
 STAGES = [

@@ -18,6 +18,7 @@ import base64
 import codecs
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import partial
 
@@ -203,7 +204,8 @@ class TextEncoder:
         self.transducer = MergeTransducer(ranks)
         self.split = re.compile(plain_pattern(SPLIT)).findall
         self.spans_cuts = re.compile(r" (?:\s|$)").search
-        self.words: dict[str, list[int]] = {}
+        #: Ids of recent words, packed: lists would take twice the room.
+        self.words: dict[str, bytes] = {}
 
     def _pieces(self, text: str) -> list[int]:
         encode, pieces = self.transducer.encode, self.split(text)
@@ -215,18 +217,19 @@ class TextEncoder:
         """Token ids of a whole text, without special tokens."""
         if self.spans_cuts(text):
             return np.array(self._pieces(text), np.int32)
-        known, encode, out = self.words, self.transducer.encode, []
+        known, encode = self.words, self.transducer.encode
         first, *words = text.split(" ")
-        out += self._pieces(first)
+        out = [array("i", self._pieces(first)).tobytes()]
         for word in words:
             ids = known.get(word)
             if ids is None:
                 if len(known) >= WORDS:
                     known.clear()
                 plain = word.isascii() and word.isalpha()
-                ids = known[word] = encode(b" " + word.encode()) if plain else self._pieces(" " + word)
-            out += ids
-        return np.array(out, np.int32)
+                ids = array("i", encode(b" " + word.encode()) if plain else self._pieces(" " + word)).tobytes()
+                known[word] = ids
+            out.append(ids)
+        return np.frombuffer(b"".join(out), np.int32)
 
 
 class StreamingDecoder:
@@ -289,6 +292,10 @@ def _decode(batches: Iterator[pa.RecordBatch], ranks: _Vocabulary) -> Iterator[p
         yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
 
+def _round_trip(batches: Iterator[pa.RecordBatch], text: str, ranks: _Vocabulary) -> Iterator[pa.RecordBatch]:
+    return _decode(_encode(batches, text, ranks), ranks)
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """``docs`` with the column ``text`` replaced by its token_ids (array of int).
 
@@ -309,3 +316,15 @@ def decode_tokens(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     rows = docs.drop("decoded")
     return rows.mapInArrow(partial(_decode, ranks=_Vocabulary(docs.sparkSession, ranks)),
                            StructType(list(rows.schema)).add("decoded", "string"))
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
+    """``docs`` as ``decode_tokens`` returns it after ``encode_texts``, in one pass.
+
+    One Python worker per task does both, which halves the memory that a task needs.
+    """
+    ship_package(docs.sparkSession)
+    rows = docs.drop("token_ids", "decoded")
+    schema = StructType([f for f in rows.schema if f.name != text]).add("token_ids", ArrayType(IntegerType()))
+    return rows.mapInArrow(partial(_round_trip, text=text, ranks=_Vocabulary(docs.sparkSession, ranks)),
+                           schema.add("decoded", "string"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
+from roadlake.llm.byte_bpe import encode_and_decode, read_ranks
 from roadlake.llm.language_id import fit_language_model, identify_languages
 from roadlake.llm.mixing import fair_schedule, word_count
 from roadlake.llm.near_duplicates import near_duplicate_components
@@ -84,9 +84,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
-    ranks = read_ranks()
-    encoded = encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
-    return decode_tokens(encoded, ranks).select(
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return encode_and_decode(docs, read_ranks()).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -157,10 +157,15 @@ def test_tokens_equal_the_public_library_and_decode(spark):
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
     rng = random.Random(5)
     texts = [None, "", " ", "a  b \n c ", "aaaaaaaaaaaaaaaaaaaa", "it's I'll 12½ ②", "<|endoftext|>", "漢字😀é", made_up_text(1, 3000)]
+    # Pieces without a blank that are longer than what is read before tokens go out.
+    texts += ["".join(rng.choices(letters, k=9000)) for letters in ("a", "ab", "etaoins", "=-", "é漢")]
     texts += ["".join(rng.choice("ab c\n'sé漢-0 ") for _ in range(60)) for _ in range(200)]
     docs = documents(spark, [(i, t, None, None) for i, t in enumerate(texts)])
-    for r in byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, ranks), ranks).collect():
-        assert r.token_ids == library.encode_ordinary(texts[r.doc_id] or "") and r.decoded == (texts[r.doc_id] or "")
+    in_two_steps = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, ranks), ranks)
+    for rows in (in_two_steps, byte_bpe.encode_and_decode(docs, ranks)):
+        assert rows.columns == in_two_steps.columns
+        for r in rows.collect():
+            assert r.token_ids == library.encode_ordinary(texts[r.doc_id] or "") and r.decoded == (texts[r.doc_id] or "")
 
 
 def test_decoder_keeps_characters_cut_between_chunks():
