@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.codes import (
+    TWO_WHEELER_CATEGORIES,
     decimal_coordinate,
     department_code,
     hour_of_day,
@@ -238,6 +239,31 @@ def accident_geo_grid(caracteristiques: DataFrame, vehicules: DataFrame) -> Data
                     F.coalesce("two_wheelers", F.lit(0)).cast("long").alias("two_wheelers")))
 
 
+def two_wheeler_collision_partners(caracteristiques: DataFrame, vehicules: DataFrame) -> DataFrame:
+    """Vehicle categories that two-wheelers meet in accidents, and in what share of them.
+
+    Only known accidents with a two-wheeler are considered, each once. A
+    category counts when some two-wheeler has another vehicle of it beside it,
+    so a lone two-wheeler has no partner. Vehicle rows that repeat an
+    id_vehicule are one vehicle, unreadable categories count as null.
+
+    Vehicles are counted per accident and category first, so an accident
+    number with very many vehicles becomes a few rows before any join.
+    """
+    counts = (vehicules.select("Num_Acc", "id_vehicule", int_code("catv").alias("partner_category"))
+              .dropDuplicates(["id_vehicule"])
+              .groupBy("Num_Acc", "partner_category").agg(F.count(F.lit(1)).alias("vehicles")))
+    two_wheeler = F.coalesce(F.col("partner_category").isin(*TWO_WHEELER_CATEGORIES), F.lit(False))
+    known = caracteristiques.select("Num_Acc").distinct()
+    considered = (counts.where(two_wheeler).groupBy("Num_Acc").agg(F.sum("vehicles").alias("two_wheelers"))
+                  .join(known, "Num_Acc"))
+    total = considered.count()
+    # A two-wheeler's own category needs a second two-wheeler beside it.
+    met = (counts.join(considered, "Num_Acc").where(~two_wheeler | (F.col("two_wheelers") > 1))
+           .groupBy("partner_category").agg(F.count(F.lit(1)).alias("accidents")))
+    return met.select("partner_category", "accidents", F.try_divide("accidents", F.lit(total)).alias("share"))
+
+
 # Department codes accepted by the validation: metropolitan 01..95 with
 # Corsica as 2A/2B instead of 20, and the overseas departments.
 VALID_DEPARTMENTS = (

@@ -177,6 +177,23 @@ FROM d
 """
 
 
+def two_wheeler_collision_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kinds of vehicle involved together with two-wheelers, and how often."""
+    c, v = _inputs(spark, tables_dir)
+    return ops.two_wheeler_collision_partners(c, v)
+
+
+TWO_WHEELER_COLLISION_PARTNERS_SQL = f"""
+WITH v AS (SELECT DISTINCT Num_Acc, id_vehicule, {int_code('catv')} AS cat FROM vehicules
+           WHERE Num_Acc IN (SELECT Num_Acc FROM caracteristiques)),
+t AS (SELECT * FROM v WHERE cat IN {TWO_WHEELER})
+SELECT v.cat AS partner_category, count(DISTINCT v.Num_Acc) AS accidents,
+       count(DISTINCT v.Num_Acc) / (SELECT count(DISTINCT Num_Acc) FROM t) AS share
+FROM t JOIN v ON t.Num_Acc = v.Num_Acc AND t.id_vehicule <> v.id_vehicule
+GROUP BY v.cat
+"""
+
+
 def accident_code_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accident rows failing a code check, with the sorted list of reasons."""
     c, _ = _inputs(spark, tables_dir)
