@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadlake.operators.merge import read_if_exists, replace_table
+from roadlake.operators.merge import path_exists, read_if_exists, replace_table
 from roadlake.sources.tables import is_folder
 from roadlake.streaming import alerts as ops
 
@@ -86,15 +86,27 @@ def start_quarantine(messages: DataFrame, quarantine_path: str, checkpoint_dir:
                     available_now, interval).start(quarantine_path)
 
 
-def on_time_keyed_stream(alerts: DataFrame, watermark: str = "1 hour") -> DataFrame:
+def not_ahead(alerts: DataFrame) -> DataFrame:
+    """Alerts dated at most an hour after the topic received them.
+
+    One message dated years ahead would otherwise move the watermark there and
+    close every window. Reports on ``first_copies`` include such messages.
+    """
+    return alerts.where(ops.delay_seconds(F.col("broker_time"), F.col("event_time")) >= -ops.LATE_AFTER_SECONDS)
+
+
+def on_time_keyed_stream(alerts: DataFrame, watermark: str = "2 hours") -> DataFrame:
     """Streaming input of the windowed reports: on-time alerts, one per value.
 
+    On-time alerts are dated at most an hour before, and none over an hour
+    after, the topic received them: within two hours of each other.
+
     Copies of a message carry the same event time and the earliest copy has
     the smallest delay, so dropping late messages before removing copies
     gives the same rows as removing copies first. Duplicate state is kept
     only within the event-time watermark.
     """
-    on_time = alerts.where(ops.delay_seconds(F.col("broker_time"), F.col("event_time"))
+    on_time = not_ahead(alerts).where(ops.delay_seconds(F.col("broker_time"), F.col("event_time"))
                            <= ops.LATE_AFTER_SECONDS)
     deduped = (on_time.withWatermark("event_time", watermark)
                .dropDuplicatesWithinWatermark(["value"]))
@@ -102,7 +114,7 @@ def on_time_keyed_stream(alerts: DataFrame, watermark: str = "1 hour") -> DataFr
 
 
 def start_tumbling_counts(alerts: DataFrame, sink_path: str, checkpoint_dir: str,
-                          watermark: str = "1 hour", available_now: bool = False,
+                          watermark: str = "2 hours", available_now: bool = False,
                           interval: str | None = None) -> StreamingQuery:
     """Five-minute counts per city, each window written once it is final.
 
@@ -117,7 +129,7 @@ def start_tumbling_counts(alerts: DataFrame, sink_path: str, checkpoint_dir: str
 
 
 def start_sessions(alerts: DataFrame, sink_path: str, checkpoint_dir: str,
-                   gap_minutes: int = 10, watermark: str = "1 hour",
+                   gap_minutes: int = 10, watermark: str = "2 hours",
                    available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Per-city bursts using Spark's session windows, emitted once closed.
 
@@ -193,40 +205,58 @@ def publish_alerts(alerts: DataFrame, *, topic: str = TOPIC,
     return None
 
 
-def first_copies(alerts: DataFrame, horizon: str = "24 hours") -> DataFrame:
-    """Streaming dedupe: one row per distinct value, the earliest copy, and the copy count.
+_FIRST_COPIES = ("value binary, partition int, offset long, broker_time timestamp, event_time timestamp, city string, "
+                 "alert string, severity int, copies long, batch long, event_day date")
+
+
+def _newest_days(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """Rows of each event day's newest version, optionally only of batches ``before`` one."""
+    rows = spark.read.schema(_FIRST_COPIES).parquet(path)
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+    newest = rows.groupBy("event_day").agg(F.max("batch").alias("batch"))
+    return rows.join(newest, ["event_day", "batch"], "left_semi")
+
+
+def first_copies(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table kept by ``start_dedupe``: the first copy of every alert so far, and its copy count.
 
-    Copies share the event time carried in their bytes, so grouping by
-    (event_time, value) under an event-time watermark lets Spark drop a
-    value's state once the watermark passes; a copy arriving later than that
-    is dropped as late, never emitted as a second row. Rows are emitted
-    (append mode) once the watermark passes their event time.
+    The reports of ``roadlake.streaming.alerts`` on deduplicated alerts apply to it as they are.
     """
-    order = F.struct("broker_time", "partition", "offset")
-    keep = F.struct("partition", "offset", "broker_time", "event_time", "city", "alert", "severity")
-    return (alerts.withWatermark("event_time", horizon)
-            .groupBy("event_time", "value")
-            .agg(F.min_by(keep, order).alias("k"), F.count(F.lit(1)).alias("copies"))
-            .select("k.*", "copies"))
+    return _newest_days(spark, table_path).drop("value", "batch", "event_day")
 
 
-def start_dedupe(alerts: DataFrame, sink_path: str, checkpoint_dir: str, horizon: str = "24 hours",
+def start_dedupe(alerts: DataFrame, table_path: str, checkpoint_dir: str,
                  available_now: bool = False, interval: str | None = None) -> StreamingQuery:
-    """Write deduplicated alerts to a Parquet table as their state closes."""
-    out = first_copies(alerts, horizon).drop("broker_time")
-    return _trigger(out.writeStream.format("parquet").outputMode("append")
-                    .option("checkpointLocation", checkpoint_dir),
-                    available_now, interval).start(sink_path)
+    """Keep a table with one row per distinct message value, however late its copies arrive.
 
+    Copies carry the same event time, so a micro-batch is merged only with the
+    event days that it touches. Their new versions are written under the
+    batch's number and older ones stay: a batch that is replayed starts from
+    the same versions and writes the same rows again. No watermark is
+    involved, so neither very late nor future-dated alerts cost any others.
+    """
+    spark = alerts.sparkSession
 
-def start_late_alerts(alerts: DataFrame, sink_path: str, checkpoint_dir: str,
-                      horizon: str = "24 hours", available_now: bool = False,
-                      interval: str | None = None) -> StreamingQuery:
-    """Side table of alerts whose first copy reached the topic over an hour late."""
-    late = ops.late_alerts(first_copies(alerts, horizon))
-    return _trigger(late.writeStream.format("parquet").outputMode("append")
-                    .option("checkpointLocation", checkpoint_dir),
-                    available_now, interval).start(sink_path)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = (batch.withColumn("copies", F.lit(1).cast("long"))
+               .withColumn("event_day", F.to_date("event_time")))
+        if new.isEmpty():
+            return
+        rows = new
+        if path_exists(spark, table_path):
+            touched = new.select("event_day").distinct()
+            stored = _newest_days(spark, table_path, before=batch_id).drop("batch")
+            rows = new.unionByName(stored.join(touched, "event_day", "left_semi"))
+        keep = F.struct("partition", "offset", "broker_time", "event_time", "city", "alert", "severity")
+        merged = (rows.groupBy("event_day", "value")
+                  .agg(F.min_by(keep, F.struct("broker_time", "partition", "offset")).alias("k"),
+                       F.sum("copies").alias("copies"))
+                  .select("event_day", "value", "k.*", "copies"))
+        merged.write.mode("overwrite").partitionBy("event_day").parquet(f"{table_path}/batch={batch_id}")
+
+    return _trigger(alerts.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir),
+                    available_now, interval).start()
 
 
 def start_heavy_hitters(alerts: DataFrame, sink_path: str, checkpoint_dir: str,
@@ -244,7 +274,7 @@ def start_heavy_hitters(alerts: DataFrame, sink_path: str, checkpoint_dir: str,
     # Copies share event time and city, so which copy survives does not
     # change the counts; dropping them emits rows at once, ahead of the
     # hourly aggregation's watermark.
-    deduped = (alerts.withWatermark("event_time", horizon)
+    deduped = (not_ahead(alerts).withWatermark("event_time", horizon)
                .dropDuplicatesWithinWatermark(["value"]))
     keyed = ops.keyed_alerts(deduped, on_time_only=False)
     hourly = (keyed

@@ -183,23 +183,67 @@ def test_latest_alert_upsert_stream(spark, sf001, scratch):
 
 
 def test_streaming_dedupe_and_late_alerts_equal_batch(spark, sf001, scratch):
-    topic = _topic_with_flush(spark, sf001, scratch)
-    ck = f"{scratch}/ck"
+    names = _split_topic(sf001, f"{scratch}/staging", 3)
+    topic = f"{scratch}/topic"
+    os.makedirs(topic)
 
     def run():
         parsed = ops.parse_alert_messages(
-            jobs.read_topic(spark, files_dir=topic, file_name="*alert_messages.parquet"))
-        jobs.start_dedupe(parsed, f"{scratch}/dedupe", f"{ck}/d", available_now=True).awaitTermination()
-        jobs.start_late_alerts(parsed, f"{scratch}/late", f"{ck}/l", available_now=True).awaitTermination()
+            jobs.read_topic(spark, files_dir=topic, file_name="*alert_messages.parquet", max_files_per_trigger=1))
+        jobs.start_dedupe(parsed, f"{scratch}/dedupe", f"{scratch}/ck", available_now=True).awaitTermination()
 
+    shutil.copy(names[2], topic)
     run()
-    for n in range(2):
-        _append_flush(spark, topic, n)
-        run()
-    dedupe = spark.read.parquet(f"{scratch}/dedupe").where(F.col("partition") != 99)
-    assert normalize(dedupe.collect()) == normalize(plans.dedupe_alert_messages(spark, sf001).collect())
-    late = spark.read.parquet(f"{scratch}/late")
-    assert normalize(late.collect()) == normalize(plans.late_alerts(spark, sf001).collect())
+    _append_flush(spark, topic, 0)
+    run()
+    for name in names[:2]:
+        shutil.copy(name, topic)
+    run()
+    alerts = jobs.first_copies(spark, f"{scratch}/dedupe").where(F.col("partition") != 99)
+    assert normalize(alerts.drop("broker_time").collect()) == normalize(plans.dedupe_alert_messages(spark, sf001).collect())
+    assert normalize(ops.late_alerts(alerts).collect()) == normalize(plans.late_alerts(spark, sf001).collect())
+
+
+def _alert(city, event, received, offset):
+    """A made-up topic record."""
+    body = json.dumps({"timestamp": (event - dt.datetime(1970, 1, 1)).total_seconds(), "city": city,
+                       "alert": "x", "severity": 2}).encode()
+    return None, bytearray(body), "live_accidents", 0, offset, received, 0
+
+
+def _stream_batches(spark, scratch, batches, start):
+    """Deliver each batch of records to a topic folder and let ``start`` consume it before the next."""
+    topic = f"{scratch}/topic"
+    os.makedirs(topic)
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(f"{scratch}/made{n}")
+        shutil.copy(glob.glob(f"{scratch}/made{n}/part-*.parquet")[0], f"{topic}/{n}-alert_messages.parquet")
+        start(ops.parse_alert_messages(jobs.read_topic(
+            spark, files_dir=topic, file_name="*alert_messages.parquet"))).awaitTermination()
+
+
+def test_very_late_and_future_dated_alerts_cost_no_others(spark, scratch):
+    hour = dt.timedelta(hours=1)
+    batches = [[_alert("Paris", T0, T0, 0), _alert("Nice", dt.datetime(2030, 1, 1), T0, 1)],
+               [_alert("Lyon", T0 - 72 * hour, T0 + hour, 2), _alert("Paris", T0, T0 + hour, 3)],
+               [_alert("Lille", T0 + hour, T0 + hour, 4)]]
+    _stream_batches(spark, scratch, batches, lambda parsed: jobs.start_dedupe(
+        parsed, f"{scratch}/dedupe", f"{scratch}/ck", available_now=True))
+    got = jobs.first_copies(spark, f"{scratch}/dedupe")
+    expected = ops.dedupe_alerts(ops.parse_alert_messages(
+        spark.createDataFrame([row for rows in batches for row in rows], TOPIC_SCHEMA)))
+    assert normalize(got.select(expected.columns).collect()) == normalize(expected.collect())
+    assert [r.city for r in ops.late_alerts(got).collect()] == ["Lyon"]
+    assert {r.city: r.copies for r in got.collect()} == {"Paris": 2, "Nice": 1, "Lyon": 1, "Lille": 1}
+
+
+def test_future_dated_alert_closes_no_window(spark, scratch):
+    later = T0 + dt.timedelta(hours=9)
+    batches = [[_alert("Nice", dt.datetime(2030, 1, 1), T0, 0)], [_alert("Paris", T0, T0, 1)],
+               [_alert("Lille", later, later, 2)], [_alert("Lille", later, later, 3)]]
+    _stream_batches(spark, scratch, batches, lambda parsed: jobs.start_tumbling_counts(
+        parsed, f"{scratch}/counts", f"{scratch}/ck", available_now=True))
+    assert [(r.city_key, r.alerts) for r in spark.read.parquet(f"{scratch}/counts").collect()] == [("paris", 1)]
 
 
 def test_streaming_sessions_equal_batch_once_closed(spark, sf001, scratch):
