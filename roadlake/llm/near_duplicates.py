@@ -37,6 +37,8 @@ BANDS, BAND_ROWS = 24, 4
 #: Bits of the sketch of the whole set, and of that of the 1/16 with the smallest hashes.
 SKETCH_BITS, SAMPLE_BITS, SAMPLE_SHIFT = 2048, 1024, 4
 BLOCK_ROWS = 4096
+#: Texts that make up more than one in this many documents; there cannot be more of them than this.
+FREQUENT_TEXTS = 10_000
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) | np.uint64(1)
 _SIGNATURE = "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary"
@@ -174,6 +176,19 @@ def _block_pairs(members: DataFrame) -> DataFrame:
                     (F.col("block") > F.col("met.low")).cast("int").alias("side")))
 
 
+def _with_class(signed: DataFrame, classes: DataFrame) -> DataFrame:
+    """``signed`` with the ``component`` of each row's digest.
+
+    Frequent texts are looked up in a broadcast table of at most
+    ``FREQUENT_TEXTS`` rows, so that their copies never meet in one task.
+    """
+    frequent = F.col("copies") * FREQUENT_TEXTS > signed.count()
+    common = classes.where(frequent).select("digest", F.col("component").alias("common"))
+    marked = signed.join(F.broadcast(common), "digest", "left")
+    rare = marked.where("common is null").drop("common").join(classes.where(~frequent).drop("copies"), "digest", "left")
+    return rare.unionByName(marked.where("common is not null").withColumnRenamed("common", "component"))
+
+
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -188,8 +203,8 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     ship_package(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = written(texts.mapInArrow(partial(_signatures, width=width), _SIGNATURE), "near-duplicate-signatures")
-    classes = (signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
-               .where("node is not null"))
+    classes = (signed.where("n_shingles > 0").groupBy("digest")
+               .agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies")).where("node is not null"))
     nodes = (signed.withColumnRenamed("doc_id", "node").join(classes, ["digest", "node"])
              .select("node", F.col("n_shingles").alias("size"), "sketch", "bands"))
     banded = nodes.select("node", F.explode("bands").alias("band"))
@@ -220,9 +235,11 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     if not more.isEmpty():
         labels = _components(candidates, links.unionByName(more))
 
-    component = F.coalesce("label", "node", "doc_id")
-    return (signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").join(labels, "node", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
+    labelled = written(classes.join(labels, "node", "left").select(
+        "digest", "copies", F.coalesce("label", "node").alias("component")), "near-duplicate-classes")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
+    return (_with_class(signed.select("doc_id", "n_shingles", "digest"), labelled)
+            .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
