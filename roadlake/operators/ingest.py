@@ -56,10 +56,13 @@ def accident_landing(fetched: DataFrame, year: str = "2023") -> DataFrame:
 
 
 def download_completeness(fetched: DataFrame) -> DataFrame:
-    """Per dataset: successful downloads, distinct targets, and all four present."""
-    ok = fetched.where((F.col("status") == 200) & F.col("content").isNotNull())
-    out = ok.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("found_count"),
-                                       F.countDistinct("target_name").alias("distinct_targets"))
+    """Per dataset: successful downloads, distinct targets, and all four present.
+
+    A dataset of which every download failed has a row too, with zero counts.
+    """
+    ok = (F.col("status") == 200) & F.col("content").isNotNull()
+    out = fetched.groupBy("dataset_id").agg(F.count(F.when(ok, 1)).alias("found_count"),
+                                            F.countDistinct(F.when(ok, F.col("target_name"))).alias("distinct_targets"))
     return out.withColumn("complete", F.col("distinct_targets") == catalog.TARGET_COUNT)
 
 
@@ -83,13 +86,18 @@ def fuel_archive_landing(archives: DataFrame, run_date: str | None = None) -> Da
 
     ``archives`` has (path, content). Each archive lands at
     ``gouv_fuel/<run date>/<folder>/data.zip`` and its XML members beside it.
-    The run date is the date folder of the download's path unless given.
-    Unreadable archives land as they are, with no members.
+    The run date, unless given, is the date folder of the download's path, or
+    else today. The folder is what the path has below that date; an archive
+    named other than data.zip gets a folder of its own name. Unreadable
+    archives land as they are, with no members.
     """
     p = normalized_path("path")
-    date_in_path = F.regexp_extract(p, r"(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)", 2)
-    run = F.lit(run_date) if run_date else date_in_path
-    folder = F.regexp_extract(p, r"([^/]+)/[^/]+$", 1)
+    dated = r"(?:^|.*?/)([0-9]{4}-[0-9]{2}-[0-9]{2})/(.*)"
+    date_in_path = F.when(p.rlike(f"^{dated}$"), F.regexp_extract(p, dated, 1))
+    run = F.lit(run_date) if run_date else F.coalesce(date_in_path, F.current_date().cast("string"))
+    below = F.when(date_in_path.isNotNull(), F.regexp_extract(p, dated, 2)).otherwise(
+        F.regexp_replace(p, f"^{FUEL_ZONE}/", ""))
+    folder = F.regexp_replace(below, r"(?i)(^|/)data\.zip$|\.zip$", "")
     base = F.concat_ws("/", F.lit(FUEL_ZONE), run, F.when(folder != "", folder))
     zips = archives.select(p.alias("path"), "content", base.alias("base"))
     archive_rows = zips.select(F.concat_ws("/", "base", F.lit("data.zip")).alias("object_key"), "content")

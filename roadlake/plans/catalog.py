@@ -79,9 +79,9 @@ def ingest_accident_files(spark: SparkSession, responses: DataFrame, fetch, raw_
 
 
 def http_fetch(planned: DataFrame) -> DataFrame:
-    """Download the planned URLs on the executors (status 200 rows carry content)."""
+    """Download the planned URLs, spread over all executors (status 200 rows carry content)."""
     from roadlake.sources.http import fetch_urls
-    got = fetch_urls(planned.select("url").distinct())
+    got = fetch_urls(planned.select("url").distinct(), parallelism=planned.sparkSession.sparkContext.defaultParallelism)
     return planned.join(got, "url")
 
 

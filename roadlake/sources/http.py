@@ -25,17 +25,14 @@ def urllib_opener(url: str, timeout: float = 120.0) -> tuple[int, bytes]:
 
 def _fetcher(opener: Callable[[str], tuple[int, bytes]]):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for url in pdf["url"]:
-                try:
-                    status, data = opener(url)
-                    rows.append((url, int(status), data if status == 200 else None,
-                                 None if status == 200 else f"HTTP {status}"))
-                except Exception as exc:  # one failed file does not stop the others
-                    code = getattr(exc, "code", None)
-                    rows.append((url, code, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(rows, columns=["url", "status", "content", "error"])
+        # One file at a time leaves the worker, so a task never holds more than one.
+        for url in (url for pdf in batches for url in pdf["url"]):
+            try:
+                status, data = opener(url)
+                row = (url, int(status), data if status == 200 else None, None if status == 200 else f"HTTP {status}")
+            except Exception as exc:  # one failed file does not stop the others
+                row = (url, getattr(exc, "code", None), None, f"{type(exc).__name__}: {exc}")
+            yield pd.DataFrame([row], columns=["url", "status", "content", "error"])
     return fetch
 
 

@@ -173,3 +173,25 @@ def test_catalog_jobs_side_outputs(spark, caplog):
         out = plans.ingest_completeness_job(df).collect()
     assert [(r.response_id, r.complete) for r in out] == [(1, False)]
     assert "do not cover all 4 accident files" in caplog.text
+
+
+def test_downloads_land_and_failed_datasets_are_reported(spark, scratch, caplog):
+    names = {"caracteristiques": b"c", "lieux": b"l", "vehicules": b"v", "usagers": b"u"}
+    os.makedirs(f"{scratch}/site")
+    for name, content in names.items():
+        with open(f"{scratch}/site/{name}-2023.csv", "wb") as out:
+            out.write(content)
+
+    def body(folder):
+        return json.dumps({"resources": [{"title": f"{name} 2023", "format": "csv",
+                                          "url": f"file://{scratch}/{folder}/{name}-2023.csv"} for name in names]})
+
+    catalog = responses(spark, [(1, "whole", 200, body("site")), (2, "gone", 200, body("missing"))])
+    manifest, completeness = plans.ingest_accident_files(spark, catalog, plans.http_fetch, f"{scratch}/raw")
+    assert sorted(r.object_key for r in manifest.collect()) == [
+        f"gouv_accidents/2023/whole/{name}.csv" for name in sorted(names)]
+    with open(f"{scratch}/raw/gouv_accidents/2023/whole/lieux.csv", "rb") as landed:
+        assert landed.read() == b"l"
+    assert {r.dataset_id: (r.found_count, r.complete) for r in completeness.collect()} == {
+        "whole": (4, True), "gone": (0, False)}
+    assert "dataset gone" in caplog.text

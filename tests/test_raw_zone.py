@@ -122,6 +122,16 @@ def test_fuel_archive_landing(spark, scratch):
     assert "gouv_fuel/2024-02-01/0001/data.zip" in {r.object_key for r in dated}
 
 
+def test_fuel_archives_without_a_folder_below_the_date(spark):
+    from roadlake.operators.ingest import fuel_archive_landing
+    df = files(spark, [(path, b"") for path in (
+        "gouv_fuel/2024-01-02/data.zip", "gouv_fuel/2024-01-02/am.zip", "gouv_fuel/2024-01-02/pm.zip", "data.zip")])
+    today = spark.sql("SELECT string(current_date())").first()[0]
+    assert sorted(r.object_key for r in fuel_archive_landing(df).collect()) == sorted([
+        "gouv_fuel/2024-01-02/data.zip", "gouv_fuel/2024-01-02/am/data.zip", "gouv_fuel/2024-01-02/pm/data.zip",
+        f"gouv_fuel/{today}/data.zip"])
+
+
 def test_accident_landing_and_completeness(spark, scratch):
     from roadlake.operators import ingest
     fetched = spark.createDataFrame(
