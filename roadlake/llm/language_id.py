@@ -23,6 +23,8 @@ from roadlake.session import ship_package
 
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
+#: Parts of each language that are sampled separately first.
+PIECES = 1024
 UNDETERMINED = "und"
 _CHUNK = 1 << 18
 _HASH = np.uint32(0x9E3779B1)
@@ -90,9 +92,13 @@ def fit_language_model(docs: DataFrame, rows_per_language: int = 2000, smoothing
     beforehand. Without usable rows the model has no languages.
     """
     ship_package(docs.sparkSession)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id")
-    chosen = (docs.where("lang is not null and text is not null").select("doc_id", "lang")
-              .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= rows_per_language).drop("nth"))
+    name = F.col("doc_id").cast("string")
+    chosen = (docs.where("lang is not null and text is not null")
+              .select("doc_id", "lang", F.pmod(F.xxhash64(name, F.lit("piece")), F.lit(PIECES)).alias("piece")))
+    # First within pieces of a language, so that no task sorts all documents of a frequent one.
+    for keys in (["lang", "piece"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64(name), "doc_id")
+        chosen = chosen.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= rows_per_language).drop("nth")
     texts = docs.select("doc_id", "text", "lang").join(chosen, ["doc_id", "lang"], "left_semi")
     counts = (written(texts, "language-sample").mapInArrow(_counts, "lang string, bucket long, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
