@@ -30,8 +30,9 @@ from roadlake.session import ship_package
 SAMPLE_PAGES = 8
 
 #: Elements that never hold article text.
-NOT_TEXT = frozenset("script style noscript template head iframe object svg canvas nav aside footer form button select "
+NOT_TEXT = frozenset("script style noscript template head iframe object svg canvas nav aside footer button select "
                      "textarea input dialog menu".split())
+_NO_PAGE_PART = NOT_TEXT - {"nav", "aside", "footer", "menu", "dialog"}
 #: Words in class, id or role that mark menus, adverts, notices, comments and similar parts.
 NOT_ARTICLE = frozenset("ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
                         "consent cookie cookies dialog disqus footer gdpr menu modal nav navbar navigation newsletter "
@@ -50,7 +51,10 @@ _CONTAINERS = frozenset("ul ol dl table select div article section main aside na
                         "form".split())
 _MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)"
                      r"((?:[^>\"'=]|=\s*\"[^\"]*\"|=\s*'[^']*'|[=\"'])*)>", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Names such as no-sidebar tell how a page is laid out, not what an element is.
+_LAYOUT_NAME = re.compile(r"\b(?:no|has|with|without)[-_][a-z0-9]+")
 
 
 @dataclass
@@ -60,25 +64,49 @@ class Element:
     tag: str
     names: str = ""
     children: list[Element | str] = field(default_factory=list)
+    #: The names without the id.
+    classes: str = ""
+    #: Characters of possible article text below, and whether a top heading is among it.
+    size: int = 0
+    titled: bool = False
 
     @property
     def label(self) -> str:
         return f"{self.tag} {self.names}".strip()
 
-    def is_article_text(self, inside: bool) -> bool:
-        """Whether it may hold article text; a page's own header counts only outside an article."""
+    def is_marked(self, inside: bool) -> bool:
+        """Whether it is a form or its names say that it is no article text.
+
+        Headings are not judged by name, nor sections of an article by their
+        id: those name the subject.
+        """
+        if self.tag in _HEADINGS:
+            return False
+        names = self.classes if inside and self.tag == "section" else self.names
+        return self.tag == "form" or not NOT_ARTICLE.isdisjoint(re.split(r"[^a-z0-9]+", _LAYOUT_NAME.sub("", names)))
+
+    def is_article_text(self, inside: bool, whole: Element) -> bool:
+        """Whether it may hold article text of ``whole``, the element that is read.
+
+        A header counts only inside an article. A marked element
+        that holds most of the text is no part beside the text but a wrapper.
+        """
         if self.tag in NOT_TEXT or self.tag == "header" and not inside:
             return False
-        return self.tag in ("article", "main", "body", "html") or NOT_ARTICLE.isdisjoint(re.split(r"[^a-z0-9]+", self.names))
+        if self.tag in ("article", "main", "body", "html") or not self.is_marked(inside):
+            return True
+        return self.size >= (0.5 if self.titled else 0.9) * whole.size > 0
 
 
 def parse(page: str) -> Element:
     """The element tree of a page; missing and stray end tags are tolerated."""
     root = Element("html")
     stack, at = [root], 0
+    opened: list[tuple[Element, Element]] = []
     while found := _MARKUP.search(page, at):
         if found.start() > at:
             stack[-1].children.append(page[at:found.start()])
+            stack[-1].size += len(page[at:found.start()].strip())
         at = found.end()
         if not found[2]:
             continue
@@ -98,9 +126,13 @@ def parse(page: str) -> Element:
                 break
             if stack[depth].tag in _CONTAINERS:
                 break
-        names = " ".join(sorted({a or b or c for a, b, c in _NAMES.findall(found[3])})).lower() if found[3] else ""
-        node = Element(tag, names)
+        node = Element(tag, titled=tag == "h1")
+        if found[3]:
+            named = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in _NAMES.findall(found[3])]
+            node.names = " ".join(sorted({name for _, name in named}))
+            node.classes = " ".join(name for kind, name in named if kind != "id")
         stack[-1].children.append(node)
+        opened.append((node, stack[-1]))
         if tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             node.children.append(page[at:end.start() if end else len(page)])
@@ -109,6 +141,11 @@ def parse(page: str) -> Element:
             stack.append(node)
     if at < len(page):
         stack[-1].children.append(page[at:])
+        stack[-1].size += len(page[at:].strip())
+    for node, parent in reversed(opened):
+        if node.tag not in NOT_TEXT:
+            parent.size += node.size
+            parent.titled |= node.titled
     return root
 
 
@@ -134,7 +171,7 @@ def blocks(node: Element, inside: bool = False) -> list[str]:
         elif item.tag in ("br", "td", "th"):
             line.append(" ")
             todo += [(child, within) for child in reversed(item.children)]
-        elif item.is_article_text(within) or item is node:
+        elif item is node or item.is_article_text(within, node):
             within = within or item.tag in ("article", "main")
             if item.tag in BLOCKS:
                 flush()
@@ -160,14 +197,14 @@ class Outline:
 _DEEPEST = 12
 
 
-def outline(elements: list[Element], depth: int = 0) -> Outline:
+def outline(elements: list[Element], whole: Element, depth: int = 0) -> Outline:
     """The outline of elements with one label, down to a fixed depth; inline markup is left out."""
     groups: dict[str, list[Element]] = {}
     for element in elements if depth < _DEEPEST else []:
         for child in element.children:
-            if isinstance(child, Element) and child.tag in BLOCKS and child.is_article_text(depth > 2):
+            if isinstance(child, Element) and child.tag in BLOCKS and child.is_article_text(False, whole):
                 groups.setdefault(child.label, []).append(child)
-    return Outline(elements[0].label, elements, [outline(group, depth + 1) for group in groups.values()])
+    return Outline(elements[0].label, elements, [outline(group, whole, depth + 1) for group in groups.values()])
 
 
 def match(a: Outline, b: Outline) -> tuple[int, list[tuple[Outline, Outline]]]:
@@ -189,7 +226,7 @@ def match(a: Outline, b: Outline) -> tuple[int, list[tuple[Outline, Outline]]]:
 
 def induce_wrapper(pages: list[str]) -> str | None:
     """A host's wrapper as JSON: nested [label, is content, children]; None without slots."""
-    trees = [outline([parse(page)]) for page in dict.fromkeys(pages)]
+    trees = [outline([tree], tree) for tree in map(parse, dict.fromkeys(pages))]
     if len(trees) < 2:
         return None
     first = trees[0]
@@ -232,7 +269,7 @@ def main_text(page: str | None, wrapper: str | None = None) -> str:
     chosen: list[Element] = []
     if wrapper:
         content: list[Outline] = []
-        pairs = match(_wrapper(json.loads(wrapper), content), outline([tree]))[1]
+        pairs = match(_wrapper(json.loads(wrapper), content), outline([tree], tree))[1]
         chosen = next((theirs.elements for ours, theirs in pairs if ours is content[0]), [])
     if not chosen or chosen == [tree] or chosen[0].tag == "body":
         chosen = _named_content(tree) or chosen or [tree]
@@ -240,17 +277,26 @@ def main_text(page: str | None, wrapper: str | None = None) -> str:
 
 
 def _named_content(tree: Element) -> list[Element]:
-    """The outermost article elements, or else the main element."""
-    found: dict[str, list[Element]] = {"article": [], "main": []}
-    todo = [tree]
+    """The outermost article and main elements, or else the element named main.
+
+    Elements around them may be marked or even be a menu left open. Where only
+    some are in such elements (teasers, comments), those in the fewest count.
+    """
+    found: dict[str, list[tuple[tuple[int, int], Element]]] = {"article": [], "named": []}
+    todo = [(tree, (0, 0))]
     while todo:
-        node = todo.pop()
-        kind = "main" if node.tag == "main" or node.names == "main" else node.tag
-        if kind in found and node.is_article_text(False):
-            found[kind].append(node)
-        if kind != "article" and (node is tree or node.is_article_text(False)):
-            todo += [c for c in reversed(node.children) if isinstance(c, Element)]
-    return found["article"] or found["main"][:1]
+        node, (parts, marks) = todo.pop()
+        if node.tag in _NO_PAGE_PART:
+            continue
+        around = (parts + (node.tag in NOT_TEXT), marks + node.is_marked(False))
+        if node.tag in ("article", "main"):
+            found["article"].append((around, node))
+            continue
+        if node.names == "main":
+            found["named"].append((around, node))
+        todo += [(c, around) for c in reversed(node.children) if isinstance(c, Element)]
+    fewest = min((around for around, _ in found["article"]), default=None)
+    return [node for around, node in found["article"] if around == fewest] or [node for _, node in found["named"][:1]]
 
 
 def host(url: str) -> Column:

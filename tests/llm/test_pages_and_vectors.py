@@ -56,6 +56,18 @@ def test_wrapper_finds_content_without_named_elements(spark):
     assert got[20] == got[21] == "" and got[22] == "Only one\n\npage"
 
 
+def test_names_of_wrappers_and_headings_leave_the_article_whole():
+    article = ("<article><h1>Title</h1><p>Lead</p><h2 id=related-work>Related work</h2><section id='search-and-rescue'><p>Rescue"
+               "</section><div class=share>Share this</div></article>")
+    whole = "Title\n\nLead\n\nRelated work\n\nRescue"
+    for around in ("<div class='layout no-sidebar'>%s</div>", "<div class=social-widget>%s</div>", "<form action=/>%s</form>",
+                   "<nav><ul><li>Home</ul>%s", "%s<aside><article>Teaser</article></aside>"):
+        page_html = "<body><div>Our site</div>" + around % article
+        assert page_text.main_text(page_html) == whole, around
+    unnamed = "<body><div class=search-page><h1>Title</h1><p>A text without an article element</div><div class=comments>First!</div>"
+    assert page_text.main_text(unnamed) == "Title\n\nA text without an article element"
+
+
 def test_broken_and_deep_markup():
     assert page_text.main_text("<div>" * 5000 + "deep") == "deep"
     assert page_text.main_text("a < b <!-- open") == "a < b"
