@@ -4,12 +4,13 @@ Pages of one host share a template. Up to ``SAMPLE_PAGES`` pages of a host are
 parsed into trees and aligned by simple tree matching: the largest set of node
 pairs that keeps parents and the order of siblings. Nodes whose text is the
 same on all of them belong to the template, nodes whose text varies are slots,
-and the deepest node that holds nearly all slot text, menus and the like left
-out, is the host's content node. Each page of the host is aligned with that
-tree in turn, and the text of its content node is returned.
+and the deepest node that holds all slot text, menus and the like left out, is
+the host's content node. Each page of the host is aligned with that tree in
+turn, and the text of its content node is returned.
 
-A host with a single distinct page, and a page that does not fit its host's
-tree, fall back to the article or main element, or else to the whole body.
+A page with article or main elements needs no content node: their whole text is
+returned. A host with a single distinct page, and a page that does not fit its
+host's tree, fall back to the whole body.
 """
 
 from __future__ import annotations
@@ -242,11 +243,10 @@ def induce_wrapper(pages: list[str]) -> str | None:
             return 0
         return sum(map(len, seen)) - sum(sum(map(len, texts.get(id(c), []))) - slot_text(c) for c in node.children)
 
-    content, inner = first, first
-    while inner:
-        content = inner
-        inner = next((c for c in content.children if c.label.split()[0] not in _PARTS_OF_TEXT
-                      and slot_text(c) >= 0.9 * slot_text(content) > 0), None)
+    content = first
+    while (len(slots := [c for c in content.children if slot_text(c)]) == 1
+           and slots[0].label.split()[0] not in _PARTS_OF_TEXT):
+        content = slots[0]
     if not slot_text(content):
         return None
 
@@ -266,14 +266,12 @@ def _wrapper(plain: list, content: list[Outline]) -> Outline:
 def main_text(page: str | None, wrapper: str | None = None) -> str:
     """The page's article text: its blocks in order, parted by an empty line."""
     tree = parse(page or "")
-    chosen: list[Element] = []
-    if wrapper:
+    chosen = _named_content(tree)
+    if wrapper and not chosen:
         content: list[Outline] = []
         pairs = match(_wrapper(json.loads(wrapper), content), outline([tree], tree))[1]
         chosen = next((theirs.elements for ours, theirs in pairs if ours is content[0]), [])
-    if not chosen or chosen == [tree] or chosen[0].tag == "body":
-        chosen = _named_content(tree) or chosen or [tree]
-    return "\n\n".join(b for e in chosen for b in blocks(e, e.tag in ("article", "main")))
+    return "\n\n".join(b for e in chosen or [tree] for b in blocks(e, e.tag in ("article", "main")))
 
 
 def _named_content(tree: Element) -> list[Element]:

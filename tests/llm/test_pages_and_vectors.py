@@ -68,6 +68,18 @@ def test_names_of_wrappers_and_headings_leave_the_article_whole():
     assert page_text.main_text(unnamed) == "Title\n\nA text without an article element"
 
 
+def test_title_lead_and_closing_beside_a_long_body_are_kept(spark):
+    rows, whole = [], {}
+    for i in range(10):
+        parts = [f"Title {i}", f"Lead {i}", f"Body {i} " + "long text " * 200 + "end", f"Closing {i}"]
+        inner = "<h1>{}</h1><p class=lead>{}</p><div class=body><p>{}</p></div><section><p>{}</p></section>".format(*parts)
+        for n, tag in enumerate(("article", "div")):
+            rows.append((2 * i + n, f"http://{tag}.example/{i}", f"<body><div id=top>Our site</div><{tag}>{inner}</{tag}></body>"))
+            whole[2 * i + n] = "\n\n".join(parts)
+    got = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == whole
+
+
 def test_broken_and_deep_markup():
     assert page_text.main_text("<div>" * 5000 + "deep") == "deep"
     assert page_text.main_text("a < b <!-- open") == "a < b"
