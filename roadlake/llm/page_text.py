@@ -1,34 +1,38 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. Up to ``SAMPLE_PAGES`` pages of a host are
-parsed into trees and aligned by simple tree matching: the largest set of node
-pairs that keeps parents and the order of siblings. Nodes whose text is the
-same on all of them belong to the template, nodes whose text varies are slots,
-and the deepest node that holds all slot text, menus and the like left out, is
-the host's content node. Each page of the host is aligned with that tree in
-turn, and the text of its content node is returned.
-
-A page with article or main elements needs no content node: their whole text is
-returned. A host with a single distinct page, and a page that does not fit its
-host's tree, fall back to the whole body.
+Pages of one host share templates. Every page is parsed into a tree, and the
+trees of a host are aligned: nodes correspond when the labels on their way from
+the root are equal. A node whose text is the same on nearly all distinct pages
+that have it belongs to the template, the others are slots. This is counted
+over all pages of a host and again over those of each layout, as layouts may
+fill the same node with different constant text.
+
+A page's text is that of its article or main elements, or else of its body
+without the template, in page order. Menus and the like are left out.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
+from itertools import groupby
+from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadlake.llm.staging import written
 from roadlake.session import ship_package
 
-SAMPLE_PAGES = 8
+#: A node's text is constant when this share of the distinct pages with the node agree on it.
+CONSTANT_SHARE = 0.9
+#: Fewest distinct pages that show a constant: of a host, and of one layout.
+LEAST_PAGES, LEAST_LAYOUT_PAGES = 2, 3
 
 #: Elements that never hold article text.
 NOT_TEXT = frozenset("script style noscript template head iframe object svg canvas nav aside footer button select "
@@ -73,7 +77,8 @@ class Element:
 
     @property
     def label(self) -> str:
-        return f"{self.tag} {self.names}".strip()
+        """What corresponding elements have in common; numbers in names and an article's names differ by page."""
+        return self.tag if self.tag in ("article", "main", "body") else f"{self.tag} {re.sub('[0-9]+', '0', self.names)}".strip()
 
     def is_marked(self, inside: bool) -> bool:
         """Whether it is a form or its names say that it is no article text.
@@ -150,128 +155,105 @@ def parse(page: str) -> Element:
     return root
 
 
-def blocks(node: Element, inside: bool = False) -> list[str]:
-    """The article text below a node: one string per block, white space collapsed."""
-    found: list[str] = []
+#: Blocks that are parts of a text; what lies in them is not looked at apart.
+_PARTS_OF_TEXT = frozenset("p li ul ol dl dt dd table pre blockquote h1 h2 h3 h4 h5 h6".split())
+
+
+@dataclass(eq=False)
+class Node:
+    """A node for alignment, with its blocks of text.
+
+    The headings and paragraphs of one element that have equal names are one
+    node: a paragraph that recurs within a text is no template.
+    """
+
+    path: int
+    inside: bool
+    blocks: list[str] = field(default_factory=list)
+
+    @property
+    def digest(self) -> int:
+        """A hash of path and text."""
+        text = "\n".join([str(self.path), *self.blocks]).encode("utf-8", "replace")
+        return int.from_bytes(blake2b(text, digest_size=8).digest(), "big", signed=True)
+
+
+def _text_label(item: Element, inside: bool) -> str:
+    """The label of a paragraph's or heading's node; an article's headings belong to its plain paragraphs."""
+    if item.tag in _HEADINGS and (inside or item.tag != "h1") or item.label == "p":
+        return ""
+    return item.label
+
+
+def blocks(root: Element, inside: bool = False) -> list[tuple[str, Node]]:
+    """The article text below an element in page order: blocks, white space collapsed, each with its node."""
+    found: list[tuple[str, Node]] = []
     line: list[str] = []
+    start = Node(crc32(root.label.encode()), inside)
+    current = start
 
     def flush() -> None:
         text = " ".join("".join(line).split())
         if text:
-            found.append(text)
+            found.append((text, current))
+            current.blocks.append(text)
         line.clear()
 
     # Elements still to be visited, children first; None ends a block. Deep nesting needs no recursion.
-    todo: list[tuple[Element | str | None, bool]] = [(node, inside)]
+    # With each goes its node, and the nodes of its container by label, or None within a part of a text.
+    todo: list[tuple[Element | str | None, Node, dict[str, Node] | None]] = [(root, start, {"": start})]
     while todo:
-        item, within = todo.pop()
+        item, node, nodes = todo.pop()
         if item is None:
             flush()
         elif isinstance(item, str):
+            if item and not item.isspace():
+                current = node
             line.append(html.unescape(item))
         elif item.tag in ("br", "td", "th"):
             line.append(" ")
-            todo += [(child, within) for child in reversed(item.children)]
-        elif item is node or item.is_article_text(within, node):
-            within = within or item.tag in ("article", "main")
+            if any(isinstance(c, Element) and c.tag in BLOCKS for c in item.children):
+                # A cell that holds blocks lays out the page.
+                flush()
+                node = Node(crc32(item.label.encode(), node.path), node.inside)
+                nodes = {"": node}
+                todo.append((None, node, nodes))
+            todo += [(child, node, nodes) for child in reversed(item.children)]
+        elif item is root or item.is_article_text(node.inside, root):
             if item.tag in BLOCKS:
                 flush()
-                todo.append((None, within))
-            todo += [(child, within) for child in reversed(item.children)]
+                if item is not root and nodes is not None:
+                    path = crc32(item.label.encode(), nodes[""].path)
+                    if item.tag == "p" or item.tag in _HEADINGS:
+                        node, nodes = nodes.setdefault(_text_label(item, node.inside), Node(path, node.inside)), None
+                    else:
+                        node = Node(path, node.inside or item.tag in ("article", "main"))
+                        nodes = None if item.tag in _PARTS_OF_TEXT else {"": node}
+                todo.append((None, node, nodes))
+            todo += [(child, node, nodes) for child in reversed(item.children)]
     flush()
     return found
 
 
-#: Blocks that are parts of a text, never its whole.
-_PARTS_OF_TEXT = frozenset("p li ul ol dl table pre blockquote h1 h2 h3 h4 h5 h6".split())
+def page_blocks(tree: Element) -> list[tuple[str, Node]]:
+    """The blocks of a page's article and main elements, or else of its whole body."""
+    named = _named_content(tree)
+    return [block for e in named or [tree] for block in blocks(e, bool(named))]
 
 
-@dataclass
-class Outline:
-    """A tree for alignment: siblings with one label count as one node."""
-
-    label: str
-    elements: list[Element]
-    children: list[Outline]
-
-
-_DEEPEST = 12
-
-
-def outline(elements: list[Element], whole: Element, depth: int = 0) -> Outline:
-    """The outline of elements with one label, down to a fixed depth; inline markup is left out."""
-    groups: dict[str, list[Element]] = {}
-    for element in elements if depth < _DEEPEST else []:
-        for child in element.children:
-            if isinstance(child, Element) and child.tag in BLOCKS and child.is_article_text(False, whole):
-                groups.setdefault(child.label, []).append(child)
-    return Outline(elements[0].label, elements, [outline(group, whole, depth + 1) for group in groups.values()])
-
-
-def match(a: Outline, b: Outline) -> tuple[int, list[tuple[Outline, Outline]]]:
-    """Simple tree matching: the size of the largest alignment of two trees, and its pairs."""
-    if a.label != b.label:
-        return 0, []
-    if not a.children or not b.children:
-        return 1, [(a, b)]
-    best: list[tuple[int, list]] = [(0, [])] * (len(b.children) + 1)
-    for x in a.children:
-        row = [(0, [])]
-        for j, y in enumerate(b.children):
-            size, pairs = match(x, y)
-            both = (best[j][0] + size, best[j][1] + pairs) if size else best[j]
-            row.append(max(both, best[j + 1], row[j], key=lambda option: option[0]))
-        best = row
-    return 1 + best[-1][0], [(a, b), *best[-1][1]]
-
-
-def induce_wrapper(pages: list[str]) -> str | None:
-    """A host's wrapper as JSON: nested [label, is content, children]; None without slots."""
-    trees = [outline([tree], tree) for tree in map(parse, dict.fromkeys(pages))]
-    if len(trees) < 2:
-        return None
-    first = trees[0]
-    texts: dict[int, list[str]] = {}
-    for tree in trees:
-        for ours, theirs in match(first, tree)[1]:
-            texts.setdefault(id(ours), []).append("\n".join(b for e in theirs.elements for b in blocks(e, True)))
-
-    def slot_text(node: Outline) -> int:
-        """Length of the text below a node that varies between the pages."""
-        seen = texts.get(id(node), [])
-        if len(set(seen)) < 2:
-            return 0
-        return sum(map(len, seen)) - sum(sum(map(len, texts.get(id(c), []))) - slot_text(c) for c in node.children)
-
-    content = first
-    while (len(slots := [c for c in content.children if slot_text(c)]) == 1
-           and slots[0].label.split()[0] not in _PARTS_OF_TEXT):
-        content = slots[0]
-    if not slot_text(content):
-        return None
-
-    def plain(tree: Outline) -> list:
-        return [tree.label, int(tree is content), [plain(child) for child in tree.children]]
-
-    return json.dumps(plain(first))
-
-
-def _wrapper(plain: list, content: list[Outline]) -> Outline:
-    tree = Outline(plain[0], [], [_wrapper(child, content) for child in plain[2]])
-    if plain[1]:
-        content.append(tree)
-    return tree
-
-
-def main_text(page: str | None, wrapper: str | None = None) -> str:
-    """The page's article text: its blocks in order, parted by an empty line."""
-    tree = parse(page or "")
-    chosen = _named_content(tree)
-    if wrapper and not chosen:
-        content: list[Outline] = []
-        pairs = match(_wrapper(json.loads(wrapper), content), outline([tree], tree))[1]
-        chosen = next((theirs.elements for ours, theirs in pairs if ours is content[0]), [])
-    return "\n\n".join(b for e in chosen or [tree] for b in blocks(e, e.tag in ("article", "main")))
+def main_text(page: str | None) -> str:
+    """The article text of a page whose template is not known: its blocks in order, parted by an empty line."""
+    return "\n\n".join(text for text, _ in page_blocks(parse(page or "")))
+
+
+def layout(tree: Element) -> int:
+    """A hash of a page's outline: the labels of its outer containers, down to the children of the body's children."""
+    labels, level = set(), [(tree, "")]
+    for _ in range(3):
+        level = [(c, f"{above}/{c.label}") for e, above in level if e.tag not in ("article", "main") for c in e.children
+                 if isinstance(c, Element) and c.tag in BLOCKS | {"body", "nav", "aside"} and c.tag not in _PARTS_OF_TEXT]
+        labels.update(path for _, path in level)
+    return 1 + crc32("\n".join(sorted(labels)).encode("utf-8", "replace"))
 
 
 def _named_content(tree: Element) -> list[Element]:
@@ -302,28 +284,77 @@ def host(url: str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per page its layout and its nodes: path and digest, and for each path once the digest 0."""
+    for batch in batches:
+        layouts, nodes = [], []
+        for page in batch["html"].to_pylist():
+            tree = parse(page)
+            own = {node for _, node in page_blocks(tree) if not node.inside}
+            layouts.append(layout(tree))
+            # Path 0 stands for the page itself.
+            nodes.append([{"path": path, "digest": digest} for path, digest in
+                          {(0, 0)} | {(n.path, 0) for n in own} | {(n.path, n.digest) for n in own}])
+        yield pa.RecordBatch.from_arrays(
+            [batch["host"], batch["page"], pa.array(layouts, pa.int64()),
+             pa.array(nodes, pa.list_(pa.struct([("path", pa.int64()), ("digest", pa.int64())])))],
+            ["host", "page", "layout", "nodes"])
+
+
+def induce_templates(pages: DataFrame) -> DataFrame:
+    """The template of every layout of every host: host, layout and the digests of its constant nodes.
+
+    ``pages`` has host and html. Equal pages of a host count once.
+    """
+    seen = (pages.where("html is not null").select("host", F.xxhash64("html").alias("page"), "html")
+            .mapInArrow(_described, "host string, page long, layout long, nodes array<struct<path: long, digest: long>>")
+            .dropDuplicates(["host", "page"]))
+    # Layout 0 stands for all pages of the host.
+    counts = (seen.select("host", F.explode(F.array(F.lit(0).cast("long"), "layout")).alias("layout"), "nodes")
+              .select("host", "layout", F.inline("nodes")).groupBy("host", "layout", "path", "digest")
+              .agg(F.count(F.lit(1)).alias("pages")).where("pages > 1 or path = 0"))
+    counts = written(counts, "page-nodes")
+    least = F.when(F.col("layout") == 0, LEAST_PAGES).otherwise(LEAST_LAYOUT_PAGES)
+    having = counts.where("digest = 0").select("host", "layout", "path", F.col("pages").alias("having"))
+    constant = (counts.where("digest != 0").join(having, ["host", "layout", "path"])
+                .where((F.col("pages") >= least) & (F.col("pages") >= CONSTANT_SHARE * F.col("having")))
+                .groupBy("host", "layout").agg(F.collect_set("digest").alias("digests")))
+    everywhere = constant.where("layout = 0").select("host", F.col("digests").alias("everywhere"))
+    none = F.array().cast("array<bigint>")
+    return (counts.where("path = 0 and layout != 0").select("host", "layout")
+            .join(constant, ["host", "layout"], "left").join(everywhere, "host", "left")
+            .select("host", "layout", F.array_union(F.coalesce("digests", none), F.coalesce("everywhere", none)).alias("template"))
+            .where(F.size("template") > 0))
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and the main text of every row of ``pages`` (page_id, url, html).
 
     A null or empty page has an empty text. Pages without a host in their URL
-    count as one host. Rows that repeat a page get equal results.
+    count as one host. Rows that repeat a page get equal results. A page of
+    nothing but template text keeps it.
     """
     ship_package(pages.sparkSession)
     rows = pages.select("page_id", "url", "html", host("url").alias("host"))
-    nth = F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("html"), "page_id"))
-    sample = rows.where("html is not null").withColumn("nth", nth).where(F.col("nth") <= SAMPLE_PAGES)
+    templates = induce_templates(rows).select(F.col("host").alias("of_host"), F.col("layout").alias("of_layout"), "template")
 
-    def induce(group: pa.Table) -> pa.Table:
-        return pa.table({"of_host": group["host"][:1], "wrapper": pa.array([induce_wrapper(group["html"].to_pylist())], pa.string())})
-
-    wrappers = sample.select("host", "html").groupBy("host").applyInArrow(induce, "of_host string, wrapper string")
-    joined = rows.join(wrappers.where("wrapper is not null"), F.col("host") == F.col("of_host"), "left")
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page, wrapper) for page, wrapper in zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
-                                             ["page_id", "url", "text"])
-
-    schema = StructType([rows.schema["page_id"], rows.schema["url"]]).add("text", "string")
-    return joined.select("page_id", "url", "html", "wrapper").mapInArrow(extract, schema)
+            layouts, parts = [], []
+            for page in batch["html"].to_pylist():
+                tree = parse(page or "")
+                layouts.append(layout(tree))
+                runs = [(node, [text for text, _ in run]) for node, run in groupby(page_blocks(tree), lambda block: block[1])]
+                parts.append([{"text": "\n\n".join(texts), "digest": node.digest} for node, texts in runs])
+            yield pa.RecordBatch.from_arrays(
+                [batch["page_id"], batch["url"], batch["host"], pa.array(layouts, pa.int64()),
+                 pa.array(parts, pa.list_(pa.struct([("text", pa.string()), ("digest", pa.int64())])))],
+                ["page_id", "url", "host", "layout", "parts"])
+
+    parsed = StructType.fromDDL("host string, layout long, parts array<struct<text: string, digest: long>>")
+    schema = StructType([rows.schema["page_id"], rows.schema["url"], *parsed])
+    joined = rows.mapInArrow(read, schema).join(
+        templates, (F.col("host") == F.col("of_host")) & (F.col("layout") == F.col("of_layout")), "left")
+    slots = F.filter("parts", lambda part: ~F.coalesce(F.array_contains("template", part["digest"]), F.lit(False)))
+    kept = F.when(F.size(slots) > 0, slots).otherwise(F.col("parts"))
+    return joined.select("page_id", "url", F.array_join(kept["text"], "\n\n").alias("text"))

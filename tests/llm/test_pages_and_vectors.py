@@ -80,6 +80,16 @@ def test_title_lead_and_closing_beside_a_long_body_are_kept(spark):
     assert {r.page_id: r.text for r in got} == whole
 
 
+def test_copies_and_other_layouts_do_not_hide_a_template(spark):
+    def story(i: int, top: str, kind: str) -> str:
+        return f"<body><div>{top}</div><div class={kind}><div class=story><h2>Title {i}</h2><p>Text {i}</div></div><div>The end of {top}</div>"
+
+    rows = [(i, f"http://h.example/{i}", story(i, *(("News", "a"), ("Sports", "b"))[i % 2])) for i in range(12)]
+    rows += [(100 * n + i, url, text) for i, url, text in rows for n in range(1, 10)]
+    got = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 120 and all(r.text == f"Title {r.page_id % 100}\n\nText {r.page_id % 100}" for r in got)
+
+
 def test_broken_and_deep_markup():
     assert page_text.main_text("<div>" * 5000 + "deep") == "deep"
     assert page_text.main_text("a < b <!-- open") == "a < b"
