@@ -7,8 +7,9 @@ that have it belongs to the template, the others are slots. This is counted
 over all pages of a host and again over those of each layout, as layouts may
 fill the same node with different constant text.
 
-A page's text is that of its article or main elements, or else of its body
-without the template, in page order. Menus and the like are left out.
+A page's text is that of its article or main elements, or else of its body, in
+page order and without the template: a notice that all articles of a host carry
+is left out too. So are menus and the like.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from roadlake.session import ship_package
 
 #: A node's text is constant when this share of the distinct pages with the node agree on it.
 CONSTANT_SHARE = 0.9
-#: Fewest distinct pages that show a constant: of a host, and of one layout.
-LEAST_PAGES, LEAST_LAYOUT_PAGES = 2, 3
+#: Fewest distinct pages that show a constant: of a host, and of one layout or within articles, where two may agree by chance.
+LEAST_PAGES, LEAST_ALIKE_PAGES = 2, 3
 
 #: Elements that never hold article text.
 NOT_TEXT = frozenset("script style noscript template head iframe object svg canvas nav aside footer button select "
@@ -287,18 +288,19 @@ def host(url: str) -> Column:
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per page its layout and its nodes: path and digest, and for each path once the digest 0."""
     for batch in batches:
-        layouts, nodes = [], []
+        layouts, nodes, articles = [], [], []
         for page in batch["html"].to_pylist():
             tree = parse(page)
-            own = {node for _, node in page_blocks(tree) if not node.inside}
+            own = {node for _, node in page_blocks(tree)}
             layouts.append(layout(tree))
             # Path 0 stands for the page itself.
             nodes.append([{"path": path, "digest": digest} for path, digest in
                           {(0, 0)} | {(n.path, 0) for n in own} | {(n.path, n.digest) for n in own}])
+            articles.append(any(n.inside for n in own))
         yield pa.RecordBatch.from_arrays(
             [batch["host"], batch["page"], pa.array(layouts, pa.int64()),
-             pa.array(nodes, pa.list_(pa.struct([("path", pa.int64()), ("digest", pa.int64())])))],
-            ["host", "page", "layout", "nodes"])
+             pa.array(nodes, pa.list_(pa.struct([("path", pa.int64()), ("digest", pa.int64())]))), pa.array(articles, pa.bool_())],
+            ["host", "page", "layout", "nodes", "article"])
 
 
 def induce_templates(pages: DataFrame) -> DataFrame:
@@ -307,14 +309,14 @@ def induce_templates(pages: DataFrame) -> DataFrame:
     ``pages`` has host and html. Equal pages of a host count once.
     """
     seen = (pages.where("html is not null").select("host", F.xxhash64("html").alias("page"), "html")
-            .mapInArrow(_described, "host string, page long, layout long, nodes array<struct<path: long, digest: long>>")
+            .mapInArrow(_described, "host string, page long, layout long, nodes array<struct<path: long, digest: long>>, article boolean")
             .dropDuplicates(["host", "page"]))
     # Layout 0 stands for all pages of the host.
-    counts = (seen.select("host", F.explode(F.array(F.lit(0).cast("long"), "layout")).alias("layout"), "nodes")
-              .select("host", "layout", F.inline("nodes")).groupBy("host", "layout", "path", "digest")
-              .agg(F.count(F.lit(1)).alias("pages")).where("pages > 1 or path = 0"))
+    counts = (seen.select("host", F.explode(F.array(F.lit(0).cast("long"), "layout")).alias("layout"), "nodes", "article")
+              .select("host", "layout", "article", F.inline("nodes")).groupBy("host", "layout", "path", "digest")
+              .agg(F.count(F.lit(1)).alias("pages"), F.max("article").alias("article")).where("pages > 1 or path = 0"))
     counts = written(counts, "page-nodes")
-    least = F.when(F.col("layout") == 0, LEAST_PAGES).otherwise(LEAST_LAYOUT_PAGES)
+    least = F.when((F.col("layout") == 0) & ~F.col("article"), LEAST_PAGES).otherwise(LEAST_ALIKE_PAGES)
     having = counts.where("digest = 0").select("host", "layout", "path", F.col("pages").alias("having"))
     constant = (counts.where("digest != 0").join(having, ["host", "layout", "path"])
                 .where((F.col("pages") >= least) & (F.col("pages") >= CONSTANT_SHARE * F.col("having")))

@@ -90,6 +90,16 @@ def test_copies_and_other_layouts_do_not_hide_a_template(spark):
     assert len(got) == 120 and all(r.text == f"Title {r.page_id % 100}\n\nText {r.page_id % 100}" for r in got)
 
 
+def test_boxes_that_all_articles_carry_are_left_out(spark):
+    rows = [(i, f"http://h.example/{i}", f"<body><article><h1>Title {i}</h1><p>Text {i}<div class=box><p>Sign up<p>Every Monday</div>"
+             f"<h2>Method</h2><p>More {i}</p><div>By our staff</div></article></body>") for i in range(9)]
+    # Pages that differ only beside their equal articles keep their text.
+    rows += [(20 + i, "http://two.example/", f"<body><div>{i}</div><article><p class=lead>Lead<p>Text</article>") for i in range(4)]
+    got = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        i: f"Title {i}\n\nText {i}\n\nMethod\n\nMore {i}" if i < 9 else "Lead\n\nText" for i, _, _ in rows}
+
+
 def test_broken_and_deep_markup():
     assert page_text.main_text("<div>" * 5000 + "deep") == "deep"
     assert page_text.main_text("a < b <!-- open") == "a < b"
