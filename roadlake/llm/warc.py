@@ -7,8 +7,10 @@ digest and length of a payload that the record in refers_to holds.
 Each record is a gzip member of its own that states its compressed length in an
 extra field. The reader unpacks the headers first; when a pushed-down filter on
 record_type, record_id, target_uri or refers_to rules the record out, or when
-the option ``payload`` is ``false``, it jumps to the next member. Archives by
-others work too: without that field a member is unpacked piecewise and dropped.
+the option ``payload`` is ``false``, it jumps to the next member. The length of
+the payload is in a header of its own for that. Archives by others work too:
+without the field a member is unpacked piecewise and dropped, and without the
+header the payload is read for its length.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ _ARROW = pa.schema([(c, pa.int64() if c == "payload_bytes" else pa.binary() if c
                     for c in _COLUMNS])
 _HEADERS = {"record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri",
             "refers_to": "warc-refers-to"}
+_LENGTH = "X-Payload-Length"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Batches given to Spark hold about this many bytes of payload; pieces read at a time.
 _BATCH_BYTES, _PIECE = 8 << 20, 1 << 16
@@ -62,7 +65,7 @@ def record_bytes(row: dict, date: str) -> bytes:
     length = len(payload) if row["payload_bytes"] is None else row["payload_bytes"]
     block = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % length + (b"" if revisit else payload)
     headers = {"WARC-Type": row["record_type"], "WARC-Record-ID": f"<{row['record_id']}>", "WARC-Date": date,
-               "WARC-Target-URI": row["target_uri"], "WARC-Payload-Digest": f"sha256:{digest}",
+               "WARC-Target-URI": row["target_uri"], "WARC-Payload-Digest": f"sha256:{digest}", _LENGTH: str(length if revisit else len(payload)),
                "WARC-Refers-To": row["refers_to"] and f"<{row['refers_to']}>",
                "WARC-Profile": _SAME_PAYLOAD if revisit else None,
                "Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
@@ -185,20 +188,26 @@ class WarcReader(DataSourceReader):
             values = {c: headers.get(h) for c, h in _HEADERS.items()}
             return {c: v and _plain_value(v.strip("<>") if c in ("record_id", "refers_to") else v) for c, v in values.items()}
 
+        def from_headers(headers: dict[str, str]) -> bool:
+            return not self.payload and headers.get(_LENGTH.lower(), "").isdecimal()
+
         rows, held = [], 0
         for path in partition.paths:
             with files.open_input_file(path) as file:
-                for headers, block in RecordFile(file).records(lambda h: self._passes(described(h))):
-                    if block is None:
+                for headers, block in RecordFile(file).records(lambda h: not from_headers(h) and self._passes(described(h))):
+                    row, payload = described(headers), b""
+                    if block is None and not (from_headers(headers) and self._passes(row)):
                         continue
-                    row = described(headers)
-                    http, parted, payload = block.partition(b"\r\n\r\n")
-                    if not headers.get("content-type", "").startswith("application/http") or not parted:
-                        http, payload = b"", block
-                    stated = [x.split(b":")[1] for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")]
                     row["payload_digest"] = headers.get("warc-payload-digest", "").rpartition(":")[2] or None
-                    row["payload_bytes"] = int(stated[0]) if stated and row["record_type"] == "revisit" else len(payload)
-                    row["payload"] = payload if self.payload and row["record_type"] != "revisit" else None
+                    if block is None:
+                        row["payload_bytes"], row["payload"] = int(headers[_LENGTH.lower()]), None
+                    else:
+                        http, parted, payload = block.partition(b"\r\n\r\n")
+                        if not headers.get("content-type", "").startswith("application/http") or not parted:
+                            http, payload = b"", block
+                        stated = [x.split(b":")[1] for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")]
+                        row["payload_bytes"] = int(stated[0]) if stated and row["record_type"] == "revisit" else len(payload)
+                        row["payload"] = payload if self.payload and row["record_type"] != "revisit" else None
                     rows.append(row)
                     held += len(payload) + 500
                     if held >= _BATCH_BYTES:

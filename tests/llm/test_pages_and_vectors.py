@@ -28,6 +28,24 @@ def test_archive_round_trip_and_pushed_filters(spark, scratch):
     assert [r.record_id for r in revisits.collect()] == ["urn:r:9"]
 
 
+def test_reading_without_payloads_skips_their_bytes(spark, scratch):
+    rows = [(f"urn:r:{i}", "response", None, None, None, None, bytearray(os.urandom(400000))) for i in range(3)]
+    rows.append(("urn:r:3", "revisit", None, "urn:r:2", "ab", 400000, None))
+    warc.write_archives(spark.createDataFrame(rows, RECORDS).coalesce(1), scratch)
+
+    def described(**options: str) -> list:
+        return warc.read_archives(spark, scratch, **options).drop("payload").orderBy("record_id").collect()
+
+    whole = described()
+    assert len(whole) == 4 and {r.payload_bytes for r in whole} == {400000}
+    # Damage made up for the test: in the middle of a payload it shows only when it is unpacked.
+    name = next(f"{scratch}/{f}" for f in os.listdir(scratch) if f.endswith(".warc.gz"))
+    with open(name, "r+b") as file:
+        file.seek(300000)
+        file.write(bytes(50000))
+    assert described(payload="false") == whole
+
+
 def test_archives_of_other_writers(spark, scratch):
     record = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:a:%d>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     with open(f"{scratch}/plain.warc", "wb") as plain, open(f"{scratch}/packed.warc.gz", "wb") as packed:
