@@ -21,6 +21,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import partial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,10 @@ from roadlake.session import ship_package
 
 #: How texts are split before encoding, as the vocabulary requires.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: States and words kept by a worker before their memo starts afresh.
-STATES, WORDS = 120_000, 250_000
+#: States kept by a worker before it starts afresh, and words before the older half is dropped.
+STATES, WORDS = 250_000, 150_000
 _CHUNK = 4096
+_SIGNS = ".,;:!?)-"
 _NODE_BITS = 20
 _NODE = (1 << _NODE_BITS) - 1
 
@@ -195,40 +197,48 @@ def _runs(characters: list[str]) -> list[str]:
 class TextEncoder:
     """Splits texts by ``SPLIT`` and remembers the ids of recent words.
 
-    A single blank always starts the piece of the word after it, so texts can be
-    cut before blanks first, which is far cheaper than matching the pattern.
-    Only where a blank is followed by white space do pieces span such a cut.
+    A blank before anything but white space always starts a piece, so texts are
+    cut before such blanks first, which is far cheaper than matching the
+    pattern. Words are looked up without the signs that follow them.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = MergeTransducer(ranks)
         self.split = re.compile(plain_pattern(SPLIT)).findall
         self.spans_cuts = re.compile(r" (?:\s|$)").search
-        #: Ids of recent words, packed: lists would take twice the room.
+        self.cut = re.compile(plain_pattern(r" (?=\S)")).split
+        self.is_letters = re.compile(plain_pattern(r"\p{L}+")).fullmatch
+        #: Ids of recent words, packed: lists would take twice the room. ``older`` are those before them.
         self.words: dict[str, bytes] = {}
-
-    def _pieces(self, text: str) -> list[int]:
-        encode, pieces = self.transducer.encode, self.split(text)
-        if len(pieces) == 1:
-            return encode(text.encode("utf-8"))
-        return [i for piece in pieces for i in encode(piece.encode("utf-8"))]
+        self.older: dict[str, bytes] = {}
+
+    def _pieces(self, text: str) -> bytes:
+        encode = self.transducer.encode
+        return array("i", [i for piece in self.split(text) for i in encode(piece.encode("utf-8"))]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word and the blank before it, for the first time in a while."""
+        if len(self.words) >= WORDS:
+            self.older, self.words = self.words, {}
+        ids = self.older.get(word)
+        if ids is None:
+            letters = word.rstrip(_SIGNS)
+            if not self.is_letters(letters):
+                ids = self._pieces(" " + word)
+            elif len(letters) < len(word):
+                ids = self.words.get(letters) or self._word(letters)
+                ids += array("i", self.transducer.encode(word[len(letters):].encode())).tobytes()
+            else:
+                ids = array("i", self.transducer.encode(b" " + word.encode("utf-8"))).tobytes()
+        self.words[word] = ids
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text, without special tokens."""
-        if self.spans_cuts(text):
-            return np.array(self._pieces(text), np.int32)
-        known, encode = self.words, self.transducer.encode
-        first, *words = text.split(" ")
-        out = [array("i", self._pieces(first)).tobytes()]
+        first, *words = self.cut(text) if self.spans_cuts(text) else text.split(" ")
+        out = [self._pieces(first)]
         for word in words:
-            ids = known.get(word)
-            if ids is None:
-                if len(known) >= WORDS:
-                    known.clear()
-                plain = word.isascii() and word.isalpha()
-                ids = array("i", encode(b" " + word.encode()) if plain else self._pieces(" " + word)).tobytes()
-                known[word] = ids
-            out.append(ids)
+            out.append(self.words.get(word) or self._word(word))
         return np.frombuffer(b"".join(out), np.int32)
 
 
@@ -243,26 +253,24 @@ class StreamingDecoder:
         return self.utf8.decode(b"".join([self.tokens[i] for i in ids]), last)
 
 
-_encoders: dict[int, TextEncoder] = {}
-
-
-def _encoder(ranks) -> TextEncoder:
-    """The encoder of a broadcast vocabulary, made once per Python worker."""
-    if ranks.id not in _encoders:
-        _encoders[ranks.id] = TextEncoder(ranks.value)
-    return _encoders[ranks.id]
+#: The encoder of this Python worker, with the name of its vocabulary. Workers outlive
+#: tasks and jobs, so there is only ever one.
+_kept: list[tuple[int, TextEncoder]] = []
 
 
-_broadcast_id = 0
+def _encoder(ranks: _Vocabulary) -> TextEncoder:
+    if not _kept or _kept[0][0] != ranks.name:
+        _kept.clear()
+        _kept.append((ranks.name, TextEncoder(ranks.value)))
+    return _kept[0][1]
 
 
 class _Vocabulary:
-    """A broadcast rank table with an id that names it in a worker's memo."""
+    """A broadcast rank table, named by its content."""
 
     def __init__(self, spark, ranks: dict[bytes, int]):
-        global _broadcast_id
-        _broadcast_id += 1
-        self.id, self.shared = _broadcast_id, spark.sparkContext.broadcast(ranks)
+        self.name = hash(tuple(crc32(token, rank) for token, rank in ranks.items()))
+        self.shared = spark.sparkContext.broadcast(ranks)
 
     @property
     def value(self) -> dict[bytes, int]:
