@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.llm.staging import bounded_sample, written
+from roadlake.llm.staging import bounded_sample, written, written_apart
 
 STATISTICS = ("symbols", "capitals", "distinct_words", "repeated_words", "short_lines", "log_words")
 
@@ -42,7 +42,7 @@ def fit_quality_classifier(docs: DataFrame, labels: DataFrame, rows: int = 10000
     """
     marks = bounded_sample(labels.where("quality in (0, 1) and doc_id is not null")
                            .groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id", rows)
-    sample = written(docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")
+    sample = written_apart(docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")
                      .select(F.col("quality").cast("double").alias("quality"), *text_statistics("text")), "quality-sample")
     if sample.select("quality").distinct().count() < 2:
         return None

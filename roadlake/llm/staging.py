@@ -19,6 +19,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_apart(df: DataFrame, name: str) -> DataFrame:
+    """``written``, read back in a session of its own.
+
+    Estimators ship their session to the executors, which fails in one that
+    has counted rows with an ``Observation``.
+    """
+    path = f"{new_run_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.newSession().read.schema(df.schema).parquet(path)
+
+
 def in_fold(key: str, folds: int, fold: int) -> Column:
     """Whether crc32 of the key as text leaves the remainder ``fold``; a null key does not."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold, F.lit(False))

@@ -3,8 +3,9 @@
 The lexicon is learned from labelled texts: words and word beginnings that are
 far commoner in toxic ones. Each text then gets a few dense features, such as
 lexicon hits and their density, hits near a second-person pronoun, capitals,
-punctuation and disguised spellings. Trees are fitted on three quarters of the
-sample, and their raw scores are calibrated on the rest.
+punctuation and disguised spellings. Trees are fitted on the whole sample; the
+calibration learns from scores that every part of it gets from trees fitted on
+the others.
 """
 
 from __future__ import annotations
@@ -13,17 +14,20 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from multiprocessing.pool import ThreadPool
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import StructType
 
-from roadlake.llm.staging import bounded_sample, written
+from roadlake.llm.staging import bounded_sample, written, written_apart
 from roadlake.session import ship_package
 
 #: Second-person pronouns and possessives of English, German, French and Spanish.
@@ -41,6 +45,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 #: Letters with digits, signs or single points inside, as in "st0p" or "s.t.o.p".
 _DISGUISED = re.compile(r"(?<!\w)[^\W\d_]++(?:[013457@$!*.\-_]++[^\W\d_]++)+(?!\w)")
 _NEAR = 4
+#: Parts of the sample that are scored by trees fitted on the others.
+FOLDS = 4
 
 
 @dataclass
@@ -120,29 +126,67 @@ def learn_lexicon(sample: DataFrame, base: float, most: int = 20000) -> Lexicon:
     return Lexicon({r.term: (r.toxic, r.texts) for r in rows}, base)
 
 
-def _features(batches: Iterator[pa.RecordBatch], lexicon, labelled: bool) -> Iterator[pa.RecordBatch]:
+def _features(batches: Iterator[pa.RecordBatch], lexicon) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        own = batch["toxic"].to_pylist() if labelled else [None] * batch.num_rows
-        rows = [text_features(t or "", lexicon.value, y) for t, y in zip(batch["text"].to_pylist(), own)]
+        rows = [text_features(t or "", lexicon.value, y) for t, y in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist())]
         yield batch.drop_columns(["text"]).append_column("features", pa.array(rows, pa.list_(pa.float64())))
 
 
-def _with_features(rows: DataFrame, lexicon: Lexicon, labelled: bool = False) -> DataFrame:
-    schema = StructType([f for f in rows.schema if f.name != "text"]).add("features", ArrayType(DoubleType()))
-    shared = rows.sparkSession.sparkContext.broadcast(lexicon)
-    return (rows.mapInArrow(partial(_features, lexicon=shared, labelled=labelled), schema)
-            .withColumn("features", array_to_vector("features")))
+@dataclass
+class Tree:
+    """A regression tree as parallel lists by node; the split feature of a leaf is -1."""
+
+    feature: list[int]
+    threshold: list[float]
+    right: list[int]
+    value: list[float]
+
+    def predict(self, features: list[float]) -> float:
+        node = 0
+        while (feature := self.feature[node]) >= 0:
+            node = node + 1 if features[feature] <= self.threshold[node] else self.right[node]
+        return self.value[node]
+
+
+def plain_tree(root) -> Tree:
+    """A fitted tree copied out of the JVM, left children right after their parents."""
+    tree = Tree([], [], [], [])
+    todo = [(root, -1)]
+    while todo:
+        node, parent = todo.pop()
+        at, leaf = len(tree.feature), node.subtreeDepth() == 0
+        if parent >= 0:
+            tree.right[parent] = at
+        tree.feature.append(-1 if leaf else node.split().featureIndex())
+        tree.threshold.append(0.0 if leaf else node.split().threshold())
+        tree.right.append(-1)
+        tree.value.append(node.prediction())
+        if not leaf:
+            todo += [(node.rightChild(), at), (node.leftChild(), -1)]
+    return tree
 
 
 @dataclass
 class ToxicityModel:
-    """``steps`` are the calibration's (raw score, probability) corners, ascending; without
-    ``trees`` every text scores ``lexicon.base``."""
+    """``trees`` go with their weights; ``steps`` are the calibration's (raw score, probability)
+    corners, ascending. Without trees every text scores ``lexicon.base``."""
 
     lexicon: Lexicon
-    trees: GBTClassificationModel | None
+    trees: list[tuple[float, Tree]]
     steps: list[tuple[float, float]]
 
+    def raw_score(self, features: list[float]) -> float:
+        """The trees' own probability, before calibration."""
+        margin = 2 * sum(weight * tree.predict(features) for weight, tree in self.trees)
+        return 1 / (1 + math.exp(-margin)) if margin > -700 else 0.0
+
+    def score(self, text: str | None) -> float:
+        """The probability that a whole text is toxic; a null text counts as empty."""
+        if not self.trees:
+            return self.lexicon.base
+        raw = self.raw_score(text_features(text or "", self.lexicon))
+        return float(np.interp(raw, [x for x, _ in self.steps], [y for _, y in self.steps]))
+
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = 10000, trees: int = 15) -> ToxicityModel:
     """Learn from the texts of ``docs`` whose doc_id ``labels`` (doc_id, toxic 0/1) marks.
@@ -155,31 +199,45 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = 10000, tr
     ship_package(spark)
     marks = bounded_sample(labels.where("toxic in (0, 1) and doc_id is not null")
                            .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")), "doc_id", rows)
-    sample = written(docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id"), "toxicity-sample").repartition(12)
+    sample = written(docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")
+                     .withColumn("doc_id", F.col("doc_id").cast("string")), "toxicity-sample").repartition(12)
     counts = sample.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all")).first()
     base = (counts.toxic or 0) / max(counts.all, 1)
     if base in (0.0, 1.0):
-        return ToxicityModel(Lexicon({}, base), None, [])
+        return ToxicityModel(Lexicon({}, base), [], [])
     lexicon = learn_lexicon(sample, base)
-    points = written(_with_features(sample, lexicon, labelled=True), "toxicity-features").coalesce(2)
-    points = points.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)))
-    fitted = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=3, maxBins=32, stepSize=0.3, seed=1,
-                           minInstancesPerNode=2).fit(points.where("part > 0").persist())
-    raw = fitted.transform(points.where("part = 0")).select(
-        F.col("toxic").cast("double").alias("toxic"), vector_to_array("probability")[1].alias("raw"))
-    if raw.isEmpty():
-        return ToxicityModel(lexicon, fitted, [(0.0, 0.0), (1.0, 1.0)])
-    curve = IsotonicRegression(featuresCol="raw", labelCol="toxic").fit(raw)
-    return ToxicityModel(lexicon, fitted, list(zip(map(float, curve.boundaries), map(float, curve.predictions))))
-
-
-def calibrated(raw, steps: list[tuple[float, float]]):
-    """Linear interpolation between the calibration's corners, flat beyond them."""
-    result = F.lit(steps[-1][1])
-    for (x0, y0), (x1, y1) in reversed(list(zip(steps[:-1], steps[1:]))):
-        between = F.lit(y0) if x1 == x0 else y0 + (raw - x0) * ((y1 - y0) / (x1 - x0))
-        result = F.when(raw <= x1, between).otherwise(result)
-    return F.when(raw <= steps[0][0], F.lit(steps[0][1])).otherwise(result)
+    shared = spark.sparkContext.broadcast(lexicon)
+    features = sample.mapInArrow(partial(_features, lexicon=shared), "doc_id string, toxic int, features array<double>")
+    points = (written_apart(features, "toxicity-features").coalesce(2)
+              .select("toxic", array_to_vector("features").alias("features"),
+                      F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS)).alias("fold")).persist())
+    trainer = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=3, maxBins=32, stepSize=0.3, seed=1, minInstancesPerNode=2)
+
+    def held_out_scores(fold: int) -> DataFrame | None:
+        """Scores of one fold by trees that have not seen it; None when the others hold one class only."""
+        others = points.where(F.col("fold") != fold)
+        if others.select("toxic").distinct().count() < 2:
+            return None
+        return trainer.fit(others).transform(points.where(F.col("fold") == fold)).select(
+            F.col("toxic").cast("double").alias("toxic"), vector_to_array("probability")[1].alias("raw"))
+
+    with ThreadPool(FOLDS + 1) as pool:
+        fitted = pool.apply_async(inheritable_thread_target(spark)(trainer.fit), (points,))
+        scored = [s for s in pool.map(inheritable_thread_target(spark)(held_out_scores), range(FOLDS)) if s is not None]
+        grown = [(float(weight), plain_tree(tree._java_obj.rootNode()))
+                 for weight, tree in zip(fitted.get().treeWeights, fitted.get().trees)]
+    steps = [(0.0, 0.0), (1.0, 1.0)]
+    if scored:
+        curve = IsotonicRegression(featuresCol="raw", labelCol="toxic").fit(reduce(DataFrame.unionByName, scored))
+        steps = list(zip(map(float, curve.boundaries), map(float, curve.predictions)))
+    points.unpersist()
+    return ToxicityModel(lexicon, grown, steps)
+
+
+def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        scores = pa.array([model.value.score(text) for text in batch["text"].to_pylist()], pa.float64())
+        yield batch.drop_columns(["text"]).append_column("score", scores)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *keys: str) -> DataFrame:
@@ -188,14 +246,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *keys: str) -> DataFra
     A null text scores like an empty one. Equal texts get equal scores.
     """
     ship_package(docs.sparkSession)
-    if model.trees is None:
-        return docs.select(*keys, F.lit(model.lexicon.base).alias("score"))
-    scored = model.trees.transform(_with_features(docs.select(*keys, "text"), model.lexicon))
-    raw = vector_to_array("probability")[1]
-    return scored.select(*keys, raw.alias("raw")).select(*keys, calibrated(F.col("raw"), model.steps).alias("score"))
+    rows = docs.select(*keys, "text")
+    schema = StructType([f for f in rows.schema if f.name != "text"]).add("score", "double")
+    return rows.mapInArrow(partial(_score, model=docs.sparkSession.sparkContext.broadcast(model)), schema)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """``docs`` without the rows whose text scores ``threshold`` or more, all columns kept."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return score_toxicity(rows, model, "row").where(F.col("score") < threshold).select("row.*")
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([shared.value.score(text.as_py()) < threshold for text in batch["text"]], pa.bool_()))
+
+    return docs.mapInArrow(sift, docs.schema)
