@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.llm.byte_bpe import encode_and_decode, read_ranks
+from roadlake.llm.contamination import find_contamination
 from roadlake.llm.language_id import fit_language_model, identify_languages
 from roadlake.llm.mixing import fair_schedule, word_count
 from roadlake.llm.near_duplicates import near_duplicate_components
@@ -108,3 +109,11 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     texts = extract_main_text(read_table(spark, tables_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document repeat ten successive words of a benchmark item, and of which items."""
+    found = find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
