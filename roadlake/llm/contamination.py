@@ -1,6 +1,6 @@
 """Benchmark passages in training texts, found through a positional inverted index.
 
-The index is stored in segments, each over a few megabytes of whole texts: the
+The index is stored in segments, each over about a megabyte of whole texts: the
 distinct terms in order and, for each, the positions at which it occurs. Every
 segment is searched where it lies. A passage starts from the positions of its
 rarest term there, moved back by the term's place in the passage, and is then
@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.llm.shingles import mix64, text_bytes
-from roadlake.llm.staging import written
+from roadlake.llm.staging import LARGE_ROWS, written
 from roadlake.session import ship_package
 
 #: Bytes of text that go into one segment of the index; a longer text has a segment to itself.
-SEGMENT_BYTES = 2 << 20
+SEGMENT_BYTES = 1 << 20
 #: Words of passages that are searched for in one pass over the index.
 QUERY_WORDS = 2_000_000
 #: Unused positions between texts, so that no passage reaches from one into the next.
@@ -93,7 +93,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        for batch in (whole.slice(i, 1024) for whole in batches for i in range(0, whole.num_rows, 1024)):
             texts = text_bytes(batch["text"])
             sizes = np.cumsum([len(t) for t in texts])
             start = 0
@@ -109,7 +109,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                 number, start = number + 1, end
 
     return written(rows.mapInArrow(index, f"segment long, texts array<struct<key: {key_type}, n_words: long>>, "
-                                          "terms binary, first binary, positions binary"), "text-index")
+                                          "terms binary, first binary, positions binary"), "text-index", LARGE_ROWS)
 
 
 def passage_pieces(items: DataFrame, width: int) -> DataFrame:

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from roadlake.session import new_run_dir
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+#: Parquet writers look at the size of a page every 100 rows at first, too late for rows of a megabyte.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size.row.check.min": "1",
+              "parquet.enable.dictionary": "false"}
+
+
+def written(df: DataFrame, name: str, options: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
     Later steps reuse the rows instead of computing them again, and a lost
     executor costs no more than the tasks it was running.
     """
     path = f"{new_run_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
+    df.write.options(**options or {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

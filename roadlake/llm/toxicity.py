@@ -236,7 +236,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = 10000, tr
 
 def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        scores = pa.array([model.value.score(text) for text in batch["text"].to_pylist()], pa.float64())
+        scores = pa.array([model.value.score(text.as_py()) for text in batch["text"]], pa.float64())
         yield batch.drop_columns(["text"]).append_column("score", scores)
 
 
