@@ -52,4 +52,4 @@ def parse_update_time(maj: str | Column) -> Column:
 
 def round_price(c: str | Column, digits: int = 3) -> Column:
     """Round half up, as published in the report."""
-    return F.round(_col(c), digits)
+    return F.round(_col(c), digits).cast("double")

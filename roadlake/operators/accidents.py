@@ -37,10 +37,10 @@ def two_wheeler_vehicles(vehicules: DataFrame) -> DataFrame:
             .select("Num_Acc", "id_vehicule", "num_veh", catv.alias("catv")))
 
 
-def accident_attributes(caracteristiques: DataFrame) -> DataFrame:
-    """Typed accident attributes: department, month, lighting and weather."""
+def accident_attributes(caracteristiques: DataFrame, *keys: str) -> DataFrame:
+    """Typed accident attributes: department, month, lighting and weather, after the ``keys`` and the number."""
     return caracteristiques.select(
-        "Num_Acc",
+        *keys, "Num_Acc",
         department_code("dep").alias("department"),
         int_code("mois").alias("month"),
         int_code("lum").alias("lighting"),
@@ -49,16 +49,18 @@ def accident_attributes(caracteristiques: DataFrame) -> DataFrame:
 
 
 def format_accidents(caracteristiques: DataFrame, vehicules: DataFrame,
-                     keep_vehicle_id: bool = False) -> DataFrame:
+                     keep_vehicle_id: bool = False, within: tuple[str, ...] = ()) -> DataFrame:
     """One row per two-wheeler vehicle row per matching accident row.
 
+    With ``within``, rows only match when they agree in these columns too.
+
     Repeated rows on either side multiply, and vehicles without an accident
     vanish (inner join). The category filter runs before the join and is
     pushed to the scan as a projection of ``catv`` only.
     """
-    cols = ["Num_Acc", "id_vehicule"] if keep_vehicle_id else ["Num_Acc"]
+    cols = [*within, "Num_Acc", "id_vehicule"] if keep_vehicle_id else [*within, "Num_Acc"]
     vehicles = vehicules.where(is_two_wheeler("catv")).select(*cols)
-    out = vehicles.join(accident_attributes(caracteristiques), "Num_Acc", "inner")
+    out = vehicles.join(accident_attributes(caracteristiques, *within), [*within, "Num_Acc"], "inner")
     tail = ["department", "month", "lighting", "weather"]
     return out.select(*cols, *tail)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.operators import fuel as ops
+from roadlake.operators import nearest_station
 from roadlake.plans.sql_parts import quotes_cte
 from roadlake.session import use_utc
 from roadlake.sources.tables import read_table
@@ -239,3 +240,28 @@ r AS (SELECT *, row_number() OVER (PARTITION BY pdv_id, fuel
         ORDER BY updated_at DESC NULLS LAST, snapshot DESC, price DESC) AS rn FROM q)
 SELECT pdv_id, fuel, price, CAST(updated_at AS TIMESTAMP) AS updated_at, snapshot, department FROM r WHERE rn = 1
 """
+
+
+def nearest_station_price(spark: SparkSession, tables_dir: str, fuel: str = "Gazole") -> DataFrame:
+    """Every accident with its nearest station that sells ``fuel``, and that station's price."""
+    accidents = read_table(spark, tables_dir, "caracteristiques")
+    return nearest_station.nearest_station_price(nearest_station.accident_places(accidents),
+                                                 nearest_station.station_offers(_stations(spark, tables_dir), fuel))
+
+
+NEAREST_STATION_PRICE_SQL = """
+WITH newest AS (SELECT DISTINCT pdv_id, cp, trim(latitude) AS lat, trim(longitude) AS lon, prix FROM stations
+                WHERE snapshot = (SELECT max(snapshot) FROM stations)),
+q AS (SELECT pdv_id, radians(CAST(lat AS DOUBLE) / 100000) AS lat, radians(CAST(lon AS DOUBLE) / 100000) AS lon, unnest(prix) AS p
+      FROM newest WHERE length(cp) >= 2 AND regexp_full_match(lat, '[+-]?[0-9]+') AND regexp_full_match(lon, '[+-]?[0-9]+')),
+s AS (SELECT pdv_id, lat, lon, min(CAST(trim(p.valeur) AS DOUBLE)) AS price FROM q
+      WHERE p.nom = 'Gazole' AND regexp_full_match(trim(p.valeur), '[0-9]+([.][0-9]+)?') AND CAST(trim(p.valeur) AS DOUBLE) > 0
+      GROUP BY ALL),
+a AS (SELECT DISTINCT Num_Acc, radians(CAST(replace(trim(lat), ',', '.') AS DOUBLE)) AS lat,
+             radians(CAST(replace(trim("long"), ',', '.') AS DOUBLE)) AS lon FROM caracteristiques
+      WHERE regexp_full_match(trim(lat), '[+-]?[0-9]+([.,][0-9]+)?') AND regexp_full_match(trim("long"), '[+-]?[0-9]+([.,][0-9]+)?')),
+d AS (SELECT Num_Acc, pdv_id, price, 2 * 6371 * asin(sqrt(least(1, sin((s.lat - a.lat) / 2) ** 2
+             + cos(a.lat) * cos(s.lat) * sin((s.lon - a.lon) / 2) ** 2))) AS distance_km FROM a, s)
+SELECT Num_Acc, pdv_id, distance_km, price FROM d
+QUALIFY row_number() OVER (PARTITION BY Num_Acc ORDER BY round(distance_km, 7), pdv_id) = 1
+"""

@@ -195,8 +195,9 @@ def format_fuel_from_files_job(spark: SparkSession, raw_root: str, out_path: str
     """
     from roadlake.sources import files
 
-    snap = files.latest_fuel_snapshot_folder(files.file_manifest(spark, raw_root))
-    feed = f"{raw_root.rstrip('/')}/gouv_fuel/{snap}/**/{files.XML_NAME}"
+    manifest = files.file_manifest(spark, raw_root)
+    snap = files.latest_fuel_snapshot_folder(manifest)
+    feed = files.snapshot_feed_files(manifest, snap)
     stations = files.read_station_xml(spark, feed, mode="FAILFAST" if strict else "PERMISSIVE")
     entries = stations.select("cp", F.explode("prix").alias("p")).select("cp", F.col("p.valeur").alias("valeur"))
     fuel, obs = _count(fuel_ops.department_means(fuel_ops.mean_price_inputs(entries, strict)),

@@ -68,12 +68,13 @@ def _writer(dest: str, endpoint: str | None, region: str | None):
 
 
 def put_objects(objects: DataFrame, dest: str, endpoint: str | None = None,
-                region: str | None = None) -> DataFrame:
+                region: str | None = None, distinct_keys: bool = False) -> DataFrame:
     """Write all ``(object_key, content)`` rows, then return the stored manifest.
 
-    Fails before writing anything when two rows share a key.
+    Fails before writing anything when two rows share a key, unless the caller
+    knows that all keys are distinct.
     """
-    dup = objects.groupBy("object_key").count().where(F.col("count") > 1).limit(1).collect()
+    dup = None if distinct_keys else objects.groupBy("object_key").count().where(F.col("count") > 1).limit(1).collect()
     if dup:
         raise DuplicateKeyError(f"two files map to the key {dup[0]['object_key']!r}")
     from roadlake.session import new_run_dir, ship_package
