@@ -35,6 +35,9 @@ CONSTANT_SHARE = 0.9
 #: Fewest distinct pages that show a constant: of a host, and of one layout or within articles, where two may agree by chance.
 LEAST_PAGES, LEAST_ALIKE_PAGES = 2, 3
 
+#: A template that makes up most of a page must be on so many distinct pages, and have fewer characters than this.
+FEW_PAGES, LONG_TEXT = 6, 400
+
 #: Elements that never hold article text.
 NOT_TEXT = frozenset("script style noscript template head iframe object svg canvas nav aside footer button select "
                      "textarea input dialog menu".split())
@@ -44,6 +47,11 @@ NOT_ARTICLE = frozenset("ad ads advert advertisement advertising adverts banner
                         "consent cookie cookies dialog disqus footer gdpr menu modal nav navbar navigation newsletter "
                         "notice popup promo related search share sharing sidebar social sponsored subscribe "
                         "toolbar widget masthead complementary contentinfo".split())
+#: Words that go with those in compound names, such as side-nav-box, without changing what they say.
+BESIDE = frozenset("area bar body bottom box block button buttons center col column container content entry fixed form "
+                   "global group header holder icon inline inner item items left link links list main mobile outer page panel "
+                   "post posts primary region right row secondary section side site slot small sticky sub text thread title top "
+                   "unit user users wrap wrapper".split())
 #: Elements that start and end a block of text.
 BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt fieldset figcaption figure footer "
                    "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody tfoot thead tr "
@@ -63,6 +71,12 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LAYOUT_NAME = re.compile(r"\b(?:no|has|with|without)[-_][a-z0-9]+")
 
 
+def _says_not_article(name: str) -> bool:
+    """Whether a whole name marks a part beside the article: share-buttons does, market-share does not."""
+    words = {word for word in re.split(r"[^a-z]+", name) if word}
+    return not NOT_ARTICLE.isdisjoint(words) and words <= NOT_ARTICLE | BESIDE
+
+
 @dataclass
 class Element:
     """An element with its children: elements and pieces of text, in order."""
@@ -90,7 +104,7 @@ class Element:
         if self.tag in _HEADINGS:
             return False
         names = self.classes if inside and self.tag == "section" else self.names
-        return self.tag == "form" or not NOT_ARTICLE.isdisjoint(re.split(r"[^a-z0-9]+", _LAYOUT_NAME.sub("", names)))
+        return self.tag == "form" or any(map(_says_not_article, _LAYOUT_NAME.sub("", names).split()))
 
     def is_article_text(self, inside: bool, whole: Element) -> bool:
         """Whether it may hold article text of ``whole``, the element that is read.
@@ -304,7 +318,7 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def induce_templates(pages: DataFrame) -> DataFrame:
-    """The template of every layout of every host: host, layout and the digests of its constant nodes.
+    """The template of every layout of every host: host, layout, its distinct pages and the digests of its constant nodes.
 
     ``pages`` has host and html. Equal pages of a host count once.
     """
@@ -323,12 +337,32 @@ def induce_templates(pages: DataFrame) -> DataFrame:
                 .groupBy("host", "layout").agg(F.collect_set("digest").alias("digests")))
     everywhere = constant.where("layout = 0").select("host", F.col("digests").alias("everywhere"))
     none = F.array().cast("array<bigint>")
-    return (counts.where("path = 0 and layout != 0").select("host", "layout")
+    return (counts.where("path = 0 and layout != 0").groupBy("host", "layout").agg(F.sum("pages").alias("pages"))
             .join(constant, ["host", "layout"], "left").join(everywhere, "host", "left")
-            .select("host", "layout", F.array_union(F.coalesce("digests", none), F.coalesce("everywhere", none)).alias("template"))
+            .select("host", "layout", "pages", F.array_union(F.coalesce("digests", none), F.coalesce("everywhere", none)).alias("template"))
             .where(F.size("template") > 0))
 
 
+def with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """``pages`` (host, layout, ...) with the template of their host and layout and the pages alike, null where there is none.
+
+    Templates of layouts with a thousandth of all pages or more, of which there
+    are at most a thousand, go to every task, so that no task gets all pages of
+    a large host.
+    """
+    total = templates.agg(F.sum("pages")).first()[0] or 0
+    large = F.col("pages") * 1000 >= total
+    frequent = F.broadcast(templates.where(large).select("of_host", "of_layout", F.col("template").alias("frequent"),
+                                                          F.col("pages").alias("frequent_pages")))
+    rare = templates.where(~large).select(F.col("of_host").alias("place"), F.col("of_layout").alias("rare_layout"), "pages", "template")
+    found = pages.join(frequent, (F.col("host") == F.col("of_host")) & (F.col("layout") == F.col("of_layout")), "left")
+    # Pages that have their template are dealt by their own id.
+    place = F.when(F.col("frequent").isNull(), F.col("host")).otherwise(F.concat(F.lit("\n"), F.coalesce(F.col("page_id").cast("string"), F.lit(""))))
+    return (found.withColumn("dealt_by", place)
+            .join(rare, (F.col("dealt_by") == F.col("place")) & (F.col("layout") == F.col("rare_layout")), "left")
+            .withColumn("template", F.coalesce("frequent", "template")).withColumn("alike", F.coalesce("frequent_pages", "pages")))
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and the main text of every row of ``pages`` (page_id, url, html).
 
@@ -338,7 +372,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     ship_package(pages.sparkSession)
     rows = pages.select("page_id", "url", "html", host("url").alias("host"))
-    templates = induce_templates(rows).select(F.col("host").alias("of_host"), F.col("layout").alias("of_layout"), "template")
+    templates = induce_templates(rows).select(F.col("host").alias("of_host"), F.col("layout").alias("of_layout"), "pages", "template")
+    templates = written(templates, "page-templates")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -355,8 +390,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     parsed = StructType.fromDDL("host string, layout long, parts array<struct<text: string, digest: long>>")
     schema = StructType([rows.schema["page_id"], rows.schema["url"], *parsed])
-    joined = rows.mapInArrow(read, schema).join(
-        templates, (F.col("host") == F.col("of_host")) & (F.col("layout") == F.col("of_layout")), "left")
+    joined = with_templates(rows.mapInArrow(read, schema), templates)
     slots = F.filter("parts", lambda part: ~F.coalesce(F.array_contains("template", part["digest"]), F.lit(False)))
-    kept = F.when(F.size(slots) > 0, slots).otherwise(F.col("parts"))
+
+    def size(parts: Column) -> Column:
+        return F.length(F.array_join(parts["text"], ""))
+
+    # Few pages that share most of their text, or any that share a long one, are copies of an article.
+    shared = size(F.col("parts")) - size(slots)
+    is_copy = (shared > size(slots)) & ((F.col("alike") < FEW_PAGES) | (shared >= LONG_TEXT) | (F.size(slots) == 0))
+    kept = F.when(is_copy, F.col("parts")).otherwise(slots)
     return joined.select("page_id", "url", F.array_join(kept["text"], "\n\n").alias("text"))

@@ -142,3 +142,24 @@ def test_neighbours_reach_the_recall_and_order_ties(spark):
         assert all(abs(s - exact[q, i]) < 1e-9 for i, s in found) and found == sorted(found, key=lambda f: (-f[1], f[0]))
     assert hits >= 0.95 * 10 * len(got)
     assert nearest.nearest_neighbours(vectors.limit(0), vectors).count() == 0
+
+
+def page_texts(spark, pages):
+    rows = spark.createDataFrame([(i, f"http://h.org/{i}", page, "clash", 1) for i, page in enumerate(pages)],
+                                 "page_id long, url string, html string, host string, pages int")
+    return [r.text for r in page_text.extract_main_text(rows).orderBy("page_id").collect()]
+
+
+def test_pages_that_share_their_article_keep_it(spark):
+    body = "<p>The council met on Monday and spoke at length about the new bridge over the river.</p>" * 3
+    plain = [f"<h1>Title {i}</h1><div>{body}</div>" for i in "ab"]
+    assert all("new bridge" in text for text in page_texts(spark, plain))
+    articles = [f"<article><h1>Title {i}</h1>{body}</article>" for i in "abc"]
+    assert all("new bridge" in text for text in page_texts(spark, articles))
+
+
+def test_names_that_only_hold_a_marking_word_are_text(spark):
+    kept = ['<div class="market-share">A</div>', '<div id="related-work">B</div>', '<p class="notice-period">C</p>',
+            '<ul class="comments-on-law"><li>D</li></ul>']
+    left_out = ['<div class="share-buttons">V</div>', '<div class="comment-list2">W</div>', '<div id="top_ad">X</div>', '<div class="widget">Y</div>']
+    assert page_texts(spark, [f"<article><p>Start</p>{''.join(kept + left_out)}</article>"]) == ["Start\n\nA\n\nB\n\nC\n\nD"]
