@@ -106,25 +106,20 @@ def ingest_completeness(responses: DataFrame, matched: DataFrame) -> DataFrame:
     return out.withColumn("complete", F.col("distinct_targets") == TARGET_COUNT)
 
 
-def _ordered_fetches(responses: DataFrame) -> DataFrame:
-    """Usable fetches numbered per dataset by (fetched_at, response_id).
-
-    The window runs over one row per fetch (not per resource).
-    """
-    usable = parsed_responses(responses).where("usable")
+def _ordered_fetches(usable: DataFrame) -> DataFrame:
+    """Usable fetches numbered per dataset by (fetched_at, response_id); only these keys are sorted, no documents."""
     w = Window.partitionBy("dataset_id").orderBy("fetched_at", "response_id")
-    return usable.select("dataset_id", "response_id", "fetched_at", "doc",
-                         F.row_number().over(w).alias("idx"))
+    return usable.select("dataset_id", "response_id", "fetched_at").withColumn("idx", F.row_number().over(w))
 
 
 def catalog_changes(responses: DataFrame) -> DataFrame:
     """URLs added to or removed from a dataset's catalog between consecutive fetches."""
-    fetches = _ordered_fetches(responses)
-    heads = fetches.select("dataset_id", "idx", "response_id", "fetched_at")
-    urls = (fetches.select("dataset_id", "idx",
-                           F.explode(resources_array(F.col("doc"))).alias("elem"))
-            .select("dataset_id", "idx", _text_field(F.col("elem"), "url").alias("url"))
-            .where(F.col("url").isNotNull()).distinct())
+    usable = parsed_responses(responses).where("usable")
+    heads = _ordered_fetches(usable)
+    urls = (usable.select("dataset_id", "response_id", F.explode(resources_array(F.col("doc"))).alias("elem"))
+            .select("dataset_id", "response_id", _text_field(F.col("elem"), "url").alias("url"))
+            .where(F.col("url").isNotNull()).distinct()
+            .join(heads, ["dataset_id", "response_id"]).select("dataset_id", "idx", "url"))
     prev = urls.select("dataset_id", (F.col("idx") + 1).alias("idx"), "url")
     added = urls.join(prev, ["dataset_id", "idx", "url"], "left_anti").withColumn("change", F.lit("added"))
     removed = (prev.join(urls, ["dataset_id", "idx", "url"], "left_anti")

@@ -211,20 +211,19 @@ def robust_department_price(quotes: DataFrame) -> DataFrame:
 
     Each round keeps the prices p with |p - m| <= 3 s, where m and s are the
     mean and population standard deviation of the prices still kept. The
-    per-department state is only the list of (m, s) pairs applied so far, so
-    every round is one scan of the quotes joined to a table of one row per
-    department and one partial aggregation; raw prices never gather in one
-    task. The state is checkpointed each round to cut the lineage, and the
-    loop stops when a round removes nothing anywhere.
+    quotes are read once, to count them per department and price; the rounds
+    only read these counts. The per-department state is the list of (m, s)
+    pairs applied so far. It is checkpointed each round to cut the lineage, and
+    the loop stops when a round removes nothing anywhere.
     """
-    from pyspark import StorageLevel
-
-    q = quotes.select("department", "price").persist(StorageLevel.MEMORY_AND_DISK)
+    q = quotes.groupBy("department", "price").agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    own = Window.partitionBy("department")
 
     def stats(df: DataFrame) -> DataFrame:
-        return df.groupBy("department").agg(
-            F.avg("price").alias("m"), F.stddev_pop("price").alias("s"),
-            F.count(F.lit(1)).alias("n"))
+        mean = F.sum(F.col("price") * F.col("c")).over(own) / F.sum("c").over(own)
+        return df.withColumn("m", mean).groupBy("department", "m").agg(
+            F.sqrt(F.sum(F.col("c") * (F.col("price") - F.col("m")) ** 2) / F.sum("c")).alias("s"),
+            F.sum("c").alias("n"))
 
     state = (stats(q).withColumn("total", F.col("n"))
              .withColumn("conds", F.array().cast("array<struct<m:double,s:double>>"))
@@ -242,7 +241,6 @@ def robust_department_price(quotes: DataFrame) -> DataFrame:
         state = new_state.drop("changed")
         if new_state.where("changed").isEmpty():
             break
-    q.unpersist()
     return state.select("department", F.col("m").alias("price"), F.col("n").alias("kept"),
                         (F.col("total") - F.col("n")).alias("removed"),
                         F.col("rounds").cast("int").alias("rounds"))
