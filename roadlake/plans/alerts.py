@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlake.session import new_run_dir, ship_package, use_utc
 from roadlake.sources.tables import read_table, table_path, table_version
 from roadlake.streaming import alerts as ops
-from roadlake.streaming import jobs
+from roadlake.streaming import jobs, minutes
 
 
 _INGESTS: dict[tuple, str] = {}
@@ -71,58 +71,66 @@ def alert_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/quarantine")
 
 
-def _deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.dedupe_alerts(ingested_alerts(spark, tables_dir))
+def _merged_topic(spark: SparkSession, tables_dir: str) -> str:
+    """Run the deduplicating stream over the ingested alerts; returns the folder of its tables.
+
+    Its checkpoint lies beside that of the ingest, so a later call merges only new alerts.
+    """
+    table, _ = ingest_topic(spark, tables_dir)
+    run = table.removesuffix("/alerts")
+    alerts = spark.readStream.schema(spark.read.parquet(table).schema).parquet(table)
+    jobs.start_dedupe(alerts, f"{run}/merged", f"{run}/_checkpoints/merged", available_now=True).awaitTermination()
+    return f"{run}/merged"
+
+
+def _minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.minute_counts(spark, _merged_topic(spark, tables_dir))
 
 
 def dedupe_alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct message value: its first copy and the copy count."""
-    return _deduped(spark, tables_dir).select(
+    return jobs.first_copies(spark, _merged_topic(spark, tables_dir)).select(
         "partition", "offset", "event_time", "city", "alert", "severity", "copies")
 
 
 def late_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts that reached the topic more than an hour after they happened."""
-    return ops.late_alerts(_deduped(spark, tables_dir))
-
-
-def _keyed(spark: SparkSession, tables_dir: str, on_time_only: bool) -> DataFrame:
-    return ops.keyed_alerts(_deduped(spark, tables_dir), on_time_only)
+    """Alerts that reached the topic more than an hour after they happened, from their side table."""
+    return jobs.late_copies(spark, _merged_topic(spark, tables_dir))
 
 
 def alert_counts_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-time alerts per city in five-minute event-time windows."""
-    return ops.alert_counts_tumbling(_keyed(spark, tables_dir, True))
+    return minutes.tumbling_counts(_minutes(spark, tables_dir))
 
 
 def alert_sliding_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean severity per city over 15-minute windows sliding by 5 minutes."""
-    return ops.alert_sliding_severity(_keyed(spark, tables_dir, True))
+    return minutes.sliding_severity(_minutes(spark, tables_dir))
 
 
 def alert_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-city bursts of alerts separated by more than ten quiet minutes."""
-    return ops.alert_sessions(_keyed(spark, tables_dir, True))
+    return minutes.sessions(_minutes(spark, tables_dir))
 
 
 def latest_alert_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each city's most recent alert, late alerts included."""
-    return ops.latest_alert_per_city(_keyed(spark, tables_dir, False))
+    return minutes.latest_per_city(_minutes(spark, tables_dir))
 
 
 def alert_rate_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes where a city's alert count jumps above its previous hour."""
-    return ops.alert_rate_anomalies(_keyed(spark, tables_dir, True))
+    return minutes.rate_anomalies(_minutes(spark, tables_dir))
 
 
 def alert_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily alerts per city by severity level."""
-    return ops.alert_daily_summary(_keyed(spark, tables_dir, False))
+    return minutes.daily_summary(_minutes(spark, tables_dir))
 
 
 def alert_heavy_hitters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cities producing more than a tenth of an hour's alerts."""
-    return ops.alert_heavy_hitters(_keyed(spark, tables_dir, False))
+    return minutes.heavy_hitters(_minutes(spark, tables_dir))
 
 
 def alert_latency_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

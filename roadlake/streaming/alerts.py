@@ -145,24 +145,6 @@ def valid_severity(c: str = "severity") -> Column:
     return F.when(F.col(c).between(1, 5), F.col(c))
 
 
-def alert_counts_tumbling(keyed: DataFrame, width: str = "5 minutes") -> DataFrame:
-    w = F.window("event_time", width)
-    return (keyed.groupBy("city_key", w.alias("w")).agg(
-        F.count(F.lit(1)).alias("alerts"), F.avg(valid_severity()).alias("avg_severity"),
-        F.max(valid_severity()).alias("max_severity"))
-        .select("city_key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                "alerts", "avg_severity", "max_severity"))
-
-
-def alert_sliding_severity(keyed: DataFrame, width: str = "15 minutes",
-                           slide: str = "5 minutes") -> DataFrame:
-    w = F.window("event_time", width, slide)
-    return (keyed.groupBy("city_key", w.alias("w")).agg(
-        F.count(F.lit(1)).alias("alerts"), F.avg(valid_severity()).alias("avg_severity"))
-        .select("city_key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                "alerts", "avg_severity"))
-
-
 def alert_sessions(keyed: DataFrame, gap_minutes: int = 10, bucket: str = "1 hour") -> DataFrame:
     """Bursts of alerts per city separated by more than ``gap_minutes`` of quiet.
 
@@ -182,6 +164,12 @@ def alert_sessions(keyed: DataFrame, gap_minutes: int = 10, bucket: str = "1 hou
     frags = ev.groupBy("city_key", "bucket", "frag").agg(
         F.min("event_time").alias("s"), F.max("event_time").alias("e"),
         F.count(F.lit(1)).alias("n"), F.max("sev").alias("m"))
+    return chained_sessions(frags, gap_minutes)
+
+
+def chained_sessions(frags: DataFrame, gap_minutes: int) -> DataFrame:
+    """Sessions from parts of them: (city_key, s, e, n, m) with first and last time, alerts and highest severity."""
+    gap_us = gap_minutes * 60 * 1000000
     city_w = Window.partitionBy("city_key").orderBy("s")
     frags = frags.withColumn("new", F.coalesce(
         F.unix_micros("s") - F.unix_micros(F.lag("e").over(city_w)) > gap_us, F.lit(True)))
@@ -200,50 +188,6 @@ def latest_alert_per_city(keyed: DataFrame) -> DataFrame:
             .select("city_key", "k.*"))
 
 
-def alert_rate_anomalies(keyed: DataFrame, history_minutes: int = 60,
-                         min_alerts: int = 3, sigmas: float = 3.0) -> DataFrame:
-    """Minutes where a city's count exceeds the mean + 3 sd of its previous hour.
-
-    Counts per (city, minute) are aggregated first; the hour-long range
-    window then runs over those counts, missing minutes counting as zero.
-    """
-    minute = F.floor(F.unix_seconds("event_time") / 60).cast("long")
-    counts = keyed.groupBy("city_key", minute.alias("m")).agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("city_key").orderBy("m").rangeBetween(-history_minutes, -1)
-    n = float(history_minutes)
-    s1 = F.coalesce(F.sum("c").over(w), F.lit(0)).cast("double")
-    s2 = F.coalesce(F.sum(F.col("c") * F.col("c")).over(w), F.lit(0)).cast("double")
-    stats = counts.select("city_key", "m", "c", (s1 / n).alias("baseline_mean"),
-                          F.sqrt(F.greatest(F.lit(0.0), s2 / n - (s1 / n) * (s1 / n))).alias("baseline_std"))
-    return (stats.where((F.col("c") >= min_alerts)
-                        & (F.col("c") > F.col("baseline_mean") + sigmas * F.col("baseline_std")))
-            .select("city_key", F.timestamp_seconds(F.col("m") * 60).alias("minute_start"),
-                    F.col("c").alias("alerts"), "baseline_mean", "baseline_std"))
-
-
-def alert_daily_summary(keyed: DataFrame) -> DataFrame:
-    day = F.to_date("event_time")
-    sev = F.col("severity")
-    levels = [F.count(F.when(sev == i, 1)).alias(f"severity_{i}") for i in range(1, 6)]
-    return keyed.groupBy(day.alias("day"), "city_key").agg(
-        *levels, F.count(F.when(~F.coalesce(sev.between(1, 5), F.lit(False)), 1)).alias("other"),
-        F.count(F.lit(1)).alias("total"))
-
-
-def alert_heavy_hitters(keyed: DataFrame, share: float = 0.1) -> DataFrame:
-    """Cities above ``share`` of an hour's alerts (exact counts per hour and city).
-
-    Counting per (hour, city) is a partial aggregation with memory bounded by
-    the cities seen per task; the hour total is a window over those counts.
-    """
-    hour = F.date_trunc("hour", "event_time")
-    counts = keyed.groupBy(hour.alias("hour_start"), "city_key").agg(
-        F.count(F.lit(1)).alias("alerts_estimate"))
-    total = F.sum("alerts_estimate").over(Window.partitionBy("hour_start"))
-    return (counts.withColumn("n", total).where(F.col("alerts_estimate") > share * F.col("n"))
-            .select("hour_start", "city_key", "alerts_estimate"))
-
-
 def alert_latency_percentiles(alerts: DataFrame, accuracy: int = 10000) -> DataFrame:
     d = delay_seconds(F.col("broker_time"), F.col("event_time"))
     return (alerts.withColumn("delay", d).groupBy(F.to_date("broker_time").alias("day")).agg(

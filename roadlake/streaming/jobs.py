@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadlake.operators.merge import path_exists, read_if_exists, replace_table
 from roadlake.sources.tables import is_folder
 from roadlake.streaming import alerts as ops
+from roadlake.streaming import minutes
 
 TOPIC = "live_accidents"
 
@@ -86,70 +87,6 @@ def start_quarantine(messages: DataFrame, quarantine_path: str, checkpoint_dir:
                     available_now, interval).start(quarantine_path)
 
 
-def not_ahead(alerts: DataFrame) -> DataFrame:
-    """Alerts dated at most an hour after the topic received them.
-
-    One message dated years ahead would otherwise move the watermark there and
-    close every window. Reports on ``first_copies`` include such messages.
-    """
-    return alerts.where(ops.delay_seconds(F.col("broker_time"), F.col("event_time")) >= -ops.LATE_AFTER_SECONDS)
-
-
-def on_time_keyed_stream(alerts: DataFrame, watermark: str = "2 hours") -> DataFrame:
-    """Streaming input of the windowed reports: on-time alerts, one per value.
-
-    On-time alerts are dated at most an hour before, and none over an hour
-    after, the topic received them: within two hours of each other.
-
-    Copies of a message carry the same event time and the earliest copy has
-    the smallest delay, so dropping late messages before removing copies
-    gives the same rows as removing copies first. Duplicate state is kept
-    only within the event-time watermark.
-    """
-    on_time = not_ahead(alerts).where(ops.delay_seconds(F.col("broker_time"), F.col("event_time"))
-                           <= ops.LATE_AFTER_SECONDS)
-    deduped = (on_time.withWatermark("event_time", watermark)
-               .dropDuplicatesWithinWatermark(["value"]))
-    return ops.keyed_alerts(deduped, on_time_only=False)
-
-
-def start_tumbling_counts(alerts: DataFrame, sink_path: str, checkpoint_dir: str,
-                          watermark: str = "2 hours", available_now: bool = False,
-                          interval: str | None = None) -> StreamingQuery:
-    """Five-minute counts per city, each window written once it is final.
-
-    Append mode emits a window when the event-time watermark passes its end,
-    i.e. when no on-time alert can reach it any more.
-    """
-    keyed = on_time_keyed_stream(alerts, watermark)
-    counts = ops.alert_counts_tumbling(keyed)
-    return _trigger(counts.writeStream.format("parquet").outputMode("append")
-                    .option("checkpointLocation", checkpoint_dir),
-                    available_now, interval).start(sink_path)
-
-
-def start_sessions(alerts: DataFrame, sink_path: str, checkpoint_dir: str,
-                   gap_minutes: int = 10, watermark: str = "2 hours",
-                   available_now: bool = False, interval: str | None = None) -> StreamingQuery:
-    """Per-city bursts using Spark's session windows, emitted once closed.
-
-    A burst continues while each gap is at most ``gap_minutes``; Spark's
-    session window closes at a gap equal to its duration, so the window gap
-    is one microsecond (the timestamp resolution) longer.
-    """
-    keyed = on_time_keyed_stream(alerts, watermark)
-    gap = f"{gap_minutes} minutes 1 microsecond"
-    sessions = (keyed.groupBy("city_key", F.session_window("event_time", gap).alias("s"))
-                .agg(F.min("event_time").alias("session_start"),
-                     F.max("event_time").alias("session_end"),
-                     F.count(F.lit(1)).alias("alerts"),
-                     F.max(ops.valid_severity()).alias("max_severity"))
-                .drop("s"))
-    return _trigger(sessions.writeStream.format("parquet").outputMode("append")
-                    .option("checkpointLocation", checkpoint_dir),
-                    available_now, interval).start(sink_path)
-
-
 def start_latest_alert_upsert(alerts: DataFrame, table_path: str, checkpoint_dir: str,
                               available_now: bool = False,
                               interval: str | None = None) -> StreamingQuery:
@@ -206,88 +143,89 @@ def publish_alerts(alerts: DataFrame, *, topic: str = TOPIC,
 
 
 _FIRST_COPIES = ("value binary, partition int, offset long, broker_time timestamp, event_time timestamp, city string, "
-                 "alert string, severity int, copies long, batch long, event_day date")
+                 "alert string, severity int, copies long")
+_LATE = "partition int, offset long, city string, event_time timestamp, broker_time timestamp, delay_seconds double"
+
 
+def _current_days(spark: SparkSession, path: str, part: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of one of the tables kept by ``start_dedupe``: each event day as its newest batch left it.
 
-def _newest_days(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    """Rows of each event day's newest version, optionally only of batches ``before`` one."""
-    rows = spark.read.schema(_FIRST_COPIES).parquet(path)
+    Only those folders are read. With ``before``, later batches do not count.
+    """
+    schema = f"{schema}, batch long, event_day date"
+    if not path_exists(spark, f"{path}/versions"):
+        return spark.createDataFrame([], schema)
+    versions = spark.read.schema("event_day date, batch long").parquet(f"{path}/versions")
     if before is not None:
-        rows = rows.where(F.col("batch") < before)
-    newest = rows.groupBy("event_day").agg(F.max("batch").alias("batch"))
-    return rows.join(newest, ["event_day", "batch"], "left_semi")
+        versions = versions.where(F.col("batch") < before)
+    folder = F.concat_ws("/", "batch", "event_day")
+    newest = versions.groupBy("event_day").agg(F.max("batch").alias("batch")).select(folder).collect()
+    return spark.read.schema(schema).parquet(f"{path}/{part}").where(folder.isin([row[0] for row in newest]))
 
 
 def first_copies(spark: SparkSession, table_path: str) -> DataFrame:
-    """The table kept by ``start_dedupe``: the first copy of every alert so far, and its copy count.
+    """The first copy of every alert so far, and its copy count."""
+    return _current_days(spark, table_path, "alerts", _FIRST_COPIES).drop("value", "batch", "event_day")
+
+
+def late_copies(spark: SparkSession, table_path: str) -> DataFrame:
+    """The side table of alerts that reached the topic too late for the windowed reports."""
+    return _current_days(spark, table_path, "late", _LATE).drop("batch", "event_day")
+
+
+def minute_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Alerts per city and minute, the input of the reports in ``roadlake.streaming.minutes``."""
+    return _current_days(spark, table_path, "minutes", minutes.MINUTES).drop("batch", "event_day")
+
+
+def closed_windows(spark: SparkSession, table_path: str, width: str = "5 minutes") -> DataFrame:
+    """Counts per city of the windows that no on-time alert can reach any more.
 
-    The reports of ``roadlake.streaming.alerts`` on deduplicated alerts apply to it as they are.
+    These end at least an hour before the newest alert that the topic's slowest
+    partition received. What alerts say about their own time closes nothing.
     """
-    return _newest_days(spark, table_path).drop("value", "batch", "event_day")
+    received = first_copies(spark, table_path).groupBy("partition").agg(F.max("broker_time").alias("until"))
+    until = received.agg(F.min("until")).first()[0]
+    last = F.lit(until).cast("timestamp") - F.make_dt_interval(secs=F.lit(ops.LATE_AFTER_SECONDS))
+    return minutes.tumbling_counts(minute_counts(spark, table_path), width).where(F.col("window_end") <= last)
 
 
 def start_dedupe(alerts: DataFrame, table_path: str, checkpoint_dir: str,
                  available_now: bool = False, interval: str | None = None) -> StreamingQuery:
-    """Keep a table with one row per distinct message value, however late its copies arrive.
+    """Keep one row per distinct message value, however late its copies arrive, and what is counted from them.
 
     Copies carry the same event time, so a micro-batch is merged only with the
-    event days that it touches. Their new versions are written under the
-    batch's number and older ones stay: a batch that is replayed starts from
-    the same versions and writes the same rows again. No watermark is
-    involved, so neither very late nor future-dated alerts cost any others.
+    event days that it touches. Late alerts and the counts per minute of these
+    days are written with them. New versions stand under the batch's number and
+    older ones stay: a batch that is replayed starts from the same versions and
+    writes the same rows again. Readers see a version once all its tables are
+    complete. No watermark is involved, so neither very late nor future-dated
+    alerts cost any others, and memory does not grow with the topic.
     """
     spark = alerts.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         new = (batch.withColumn("copies", F.lit(1).cast("long"))
                .withColumn("event_day", F.to_date("event_time")))
-        if new.isEmpty():
+        days = [row.event_day for row in new.select("event_day").distinct().collect()]
+        if not days:
             return
-        rows = new
-        if path_exists(spark, table_path):
-            touched = new.select("event_day").distinct()
-            stored = _newest_days(spark, table_path, before=batch_id).drop("batch")
-            rows = new.unionByName(stored.join(touched, "event_day", "left_semi"))
-        keep = F.struct("partition", "offset", "broker_time", "event_time", "city", "alert", "severity")
-        merged = (rows.groupBy("event_day", "value")
-                  .agg(F.min_by(keep, F.struct("broker_time", "partition", "offset")).alias("k"),
-                       F.sum("copies").alias("copies"))
-                  .select("event_day", "value", "k.*", "copies"))
-        merged.write.mode("overwrite").partitionBy("event_day").parquet(f"{table_path}/batch={batch_id}")
-
-    return _trigger(alerts.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir),
-                    available_now, interval).start()
 
+        def write(rows: DataFrame, part: str) -> None:
+            rows.write.mode("overwrite").partitionBy("event_day").parquet(f"{table_path}/{part}/batch={batch_id}")
 
-def start_heavy_hitters(alerts: DataFrame, sink_path: str, checkpoint_dir: str,
-                        share: float = 0.1, horizon: str = "24 hours",
-                        available_now: bool = False, interval: str | None = None) -> StreamingQuery:
-    """Cities above ``share`` of an hour's alerts, one pass, bounded state.
+        stored = _current_days(spark, table_path, "alerts", _FIRST_COPIES, before=batch_id)
+        rows = new.unionByName(stored.where(F.col("event_day").isin(days)).drop("batch"))
+        keep = F.struct("partition", "offset", "broker_time", "event_time", "city", "alert", "severity")
+        write(rows.groupBy("event_day", "value")
+              .agg(F.min_by(keep, F.struct("broker_time", "partition", "offset")).alias("k"),
+                   F.sum("copies").alias("copies"))
+              .select("event_day", "value", "k.*", "copies"), "alerts")
+        merged = spark.read.schema(f"{_FIRST_COPIES}, event_day date").parquet(f"{table_path}/alerts/batch={batch_id}")
+        write(ops.late_alerts(merged).withColumn("event_day", F.to_date("event_time")), "late")
+        write(minutes.per_minute(merged).withColumn("event_day", F.to_date("minute")), "minutes")
+        (spark.createDataFrame([(day,) for day in days], "event_day date").coalesce(1)
+         .write.mode("overwrite").parquet(f"{table_path}/versions/batch={batch_id}"))
 
-    Alerts (one per message value, late ones included) are counted per (hour, city) in
-    append mode under an event-time watermark, so state holds one counter
-    per city for the hours still open and all cities of an hour are emitted
-    together when it closes. Each micro-batch then keeps the cities above the
-    share of their hour's total and appends them to the sink; replaying a
-    batch rewrites the same batch folder, so the sink holds each hour once.
-    """
-    # Copies share event time and city, so which copy survives does not
-    # change the counts; dropping them emits rows at once, ahead of the
-    # hourly aggregation's watermark.
-    deduped = (not_ahead(alerts).withWatermark("event_time", horizon)
-               .dropDuplicatesWithinWatermark(["value"]))
-    keyed = ops.keyed_alerts(deduped, on_time_only=False)
-    hourly = (keyed
-              .groupBy(F.window("event_time", "1 hour").alias("w"), "city_key")
-              .agg(F.count(F.lit(1)).alias("alerts_estimate"))
-              .select(F.col("w.start").alias("hour_start"), "city_key", "alerts_estimate"))
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Window
-        total = F.sum("alerts_estimate").over(Window.partitionBy("hour_start"))
-        hits = batch.withColumn("n", total).where(F.col("alerts_estimate") > share * F.col("n")).drop("n")
-        hits.write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
-
-    return _trigger(hourly.writeStream.outputMode("append").foreachBatch(emit)
-                    .option("checkpointLocation", checkpoint_dir),
+    return _trigger(alerts.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir),
                     available_now, interval).start()

@@ -9,10 +9,10 @@ import shutil
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from oracle import normalize
+from oracle import compare, normalize
 from roadlake.plans import alerts as plans
 from roadlake.streaming import alerts as ops
-from roadlake.streaming import jobs
+from roadlake.streaming import jobs, minutes
 
 TOPIC_SCHEMA = ("key binary, value binary, topic string, partition int, offset long, "
                 "timestamp timestamp, timestampType int")
@@ -148,27 +148,6 @@ def _append_flush(spark, topic, n):
     shutil.copy(glob.glob(f"{tmp}/part-*.parquet")[0], os.path.join(topic, f"z{n}-alert_messages.parquet"))
 
 
-def test_streaming_tumbling_counts_equal_batch_once_final(spark, sf001, scratch):
-    topic = _topic_with_flush(spark, sf001, scratch)
-    ingest_table, ck = f"{scratch}/alerts", f"{scratch}/ck"
-    out = f"{scratch}/counts"
-
-    def run():
-        stream = jobs.read_topic(spark, files_dir=topic, file_name="*alert_messages.parquet")
-        for q in jobs.start_ingest(stream, ingest_table, f"{scratch}/bad", f"{ck}/ingest", available_now=True):
-            q.awaitTermination()
-        parsed = (spark.readStream.schema(spark.read.parquet(ingest_table).schema).parquet(ingest_table))
-        jobs.start_tumbling_counts(parsed, out, f"{ck}/counts", available_now=True).awaitTermination()
-
-    run()
-    for n in range(2):
-        _append_flush(spark, topic, n)
-        run()
-    got = spark.read.parquet(out).where(F.col("city_key") != "zz-flush")
-    expected = plans.alert_counts_tumbling(spark, sf001)
-    assert normalize(got.collect()) == normalize(expected.collect())
-
-
 def test_latest_alert_upsert_stream(spark, sf001, scratch):
     topic = _topic_with_flush(spark, sf001, scratch)
     table = f"{scratch}/latest"
@@ -241,27 +220,47 @@ def test_future_dated_alert_closes_no_window(spark, scratch):
     later = T0 + dt.timedelta(hours=9)
     batches = [[_alert("Nice", dt.datetime(2030, 1, 1), T0, 0)], [_alert("Paris", T0, T0, 1)],
                [_alert("Lille", later, later, 2)], [_alert("Lille", later, later, 3)]]
-    _stream_batches(spark, scratch, batches, lambda parsed: jobs.start_tumbling_counts(
-        parsed, f"{scratch}/counts", f"{scratch}/ck", available_now=True))
-    assert [(r.city_key, r.alerts) for r in spark.read.parquet(f"{scratch}/counts").collect()] == [("paris", 1)]
+    _stream_batches(spark, scratch, batches, lambda parsed: jobs.start_dedupe(
+        parsed, f"{scratch}/merged", f"{scratch}/ck", available_now=True))
+    closed = jobs.closed_windows(spark, f"{scratch}/merged")
+    assert [(r.city_key, r.alerts) for r in closed.collect()] == [("paris", 1)]
+    every = minutes.tumbling_counts(jobs.minute_counts(spark, f"{scratch}/merged"))
+    assert {r.city_key: r.alerts for r in every.collect()} == {"paris": 1, "lille": 1, "nice": 1}
 
 
-def test_streaming_sessions_equal_batch_once_closed(spark, sf001, scratch):
-    topic = _topic_with_flush(spark, sf001, scratch)
-    ck = f"{scratch}/ck"
+def test_window_stays_open_for_a_slow_partition(spark, scratch):
+    later = T0 + dt.timedelta(hours=9)
+    slow = list(_alert("Lyon", T0, T0, 0))
+    slow[3] = 1
+    _stream_batches(spark, scratch, [[_alert("Paris", T0, T0, 0), tuple(slow)], [_alert("Paris", later, later, 1)]],
+                    lambda parsed: jobs.start_dedupe(parsed, f"{scratch}/merged", f"{scratch}/ck", available_now=True))
+    assert jobs.closed_windows(spark, f"{scratch}/merged").isEmpty()
 
-    def run():
-        parsed = ops.parse_alert_messages(
-            jobs.read_topic(spark, files_dir=topic, file_name="*alert_messages.parquet"))
-        jobs.start_sessions(parsed, f"{scratch}/sessions", f"{ck}/s", available_now=True).awaitTermination()
 
-    run()
-    for n in range(2):
-        _append_flush(spark, topic, n)
-        run()
-    got = spark.read.parquet(f"{scratch}/sessions").where(F.col("city_key") != "zz-flush")
-    expected = plans.alert_sessions(spark, sf001)
-    assert normalize(got.collect()) == normalize(expected.collect())
+def test_merged_tables_of_an_empty_topic(spark, scratch):
+    assert jobs.first_copies(spark, f"{scratch}/none").isEmpty()
+    assert jobs.late_copies(spark, f"{scratch}/none").isEmpty()
+    assert jobs.closed_windows(spark, f"{scratch}/none").isEmpty()
+    assert minutes.sessions(jobs.minute_counts(spark, f"{scratch}/none")).isEmpty()
+
+
+def test_streamed_reports_equal_sql_whatever_the_order_of_batches(spark, sf001, scratch):
+    names = _split_topic(sf001, f"{scratch}/staging", 4)
+    topic = f"{scratch}/topic"
+    os.makedirs(topic)
+    for some in (names[3:], names[1:2], [names[0], names[2]], []):
+        for name in some:
+            shutil.copy(name, topic)
+        parsed = ops.parse_alert_messages(
+            jobs.read_topic(spark, files_dir=topic, file_name="*alert_messages.parquet", max_files_per_trigger=1))
+        jobs.start_dedupe(parsed, f"{scratch}/merged", f"{scratch}/ck", available_now=True).awaitTermination()
+    counts = jobs.minute_counts(spark, f"{scratch}/merged")
+    reports = [(minutes.tumbling_counts, plans.ALERT_COUNTS_TUMBLING_SQL), (minutes.sliding_severity, plans.ALERT_SLIDING_SEVERITY_SQL),
+               (minutes.sessions, plans.ALERT_SESSIONS_SQL), (minutes.latest_per_city, plans.LATEST_ALERT_PER_CITY_SQL),
+               (minutes.rate_anomalies, plans.ALERT_RATE_ANOMALIES_SQL), (minutes.daily_summary, plans.ALERT_DAILY_SUMMARY_SQL),
+               (minutes.heavy_hitters, plans.ALERT_HEAVY_HITTERS_APPROX_SQL)]
+    assert {report.__name__: compare(report(counts), sql, sf001) for report, sql in reports} == {r.__name__: None for r, _ in reports}
+    assert compare(jobs.late_copies(spark, f"{scratch}/merged"), plans.LATE_ALERTS_SQL, sf001) is None
 
 
 def test_session_gap_of_exactly_ten_minutes_continues(spark):
@@ -272,22 +271,6 @@ def test_session_gap_of_exactly_ten_minutes_continues(spark):
     assert [(r[1], r[2], r[3]) for r in rows] == [(base, times[1], 2), (times[2], times[2], 1)]
 
 
-def test_streaming_heavy_hitters_equal_batch(spark, sf001, scratch):
-    topic = _topic_with_flush(spark, sf001, scratch)
-
-    def run():
-        parsed = ops.parse_alert_messages(
-            jobs.read_topic(spark, files_dir=topic, file_name="*alert_messages.parquet"))
-        jobs.start_heavy_hitters(parsed, f"{scratch}/hh", f"{scratch}/ck", available_now=True).awaitTermination()
-
-    run()
-    for n in range(2):
-        _append_flush(spark, topic, 10 * 24 * 60 + n)
-        run()
-    got = spark.read.parquet(f"{scratch}/hh").drop("batch").where(F.col("city_key") != "zz-flush")
-    assert normalize(got.collect()) == normalize(plans.alert_heavy_hitters_approx(spark, sf001).collect())
-
-
 def test_quarantine_stream_across_restarts(spark, sf001, scratch):
     names = _split_topic(sf001, f"{scratch}/staging", 3)
     topic = f"{scratch}/topic"
