@@ -27,7 +27,7 @@ from roadlake.session import ship_package
 
 DIMENSIONS = 8
 MISS = 0.01
-CELL_ROWS, LEAF_ROWS, QUERY_ROWS = 16384, 256, 4096
+CELL_ROWS, LEAF_ROWS, QUERY_ROWS, FEW_QUERIES = 16384, 256, 4096, 64
 SAMPLE_ROWS = 20000
 
 
@@ -65,28 +65,34 @@ def box_distance(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.nd
 
 
 class Projection:
-    """The common norm, the random directions and the cells of an index."""
+    """The common norm, the random directions and the tree whose leaves are the cells of an index.
+
+    A node has a box, and two children unless it is a cell; nodes are numbered from the root, 0.
+    """
 
     def __init__(self, norm: float, width: int, sample: np.ndarray, cells: int):
         self.norm = norm
         self.directions = np.random.default_rng(5).standard_normal((width + 1, DIMENSIONS))
-        self.splits: list[tuple[int, float] | None] = []
-        self.low, self.high = [], []
-        self._split(self.vectors(sample), cells, np.full(DIMENSIONS, -np.inf), np.full(DIMENSIONS, np.inf))
-        self.low, self.high = np.array(self.low), np.array(self.high)
-
-    def _split(self, points: np.ndarray, cells: int, low: np.ndarray, high: np.ndarray) -> None:
-        if cells <= 1 or len(points) < 2:
-            self.low.append(low)
-            self.high.append(high)
-            return
-        widest = int(np.argmax(np.ptp(points, axis=0)))
-        middle = float(np.median(points[:, widest]))
-        below = points[:, widest] < middle
-        left, right = high.copy(), low.copy()
-        left[widest] = right[widest] = middle
-        self._split(points[below], cells // 2, low, left)
-        self._split(points[~below], cells - cells // 2, right, high)
+        boxes, splits = [], []
+        todo = [(self.vectors(sample), cells, np.full(DIMENSIONS, -np.inf), np.full(DIMENSIONS, np.inf), None)]
+        while todo:
+            points, cells, low, high, parent = todo.pop()
+            if parent is not None:
+                splits[parent[0]][parent[1]] = len(boxes)
+            boxes.append((low, high))
+            splits.append([-1, -1, 0, 0.0])
+            if cells <= 1 or len(points) < 2:
+                continue
+            widest = int(np.argmax(np.ptp(points, axis=0)))
+            middle = float(np.median(points[:, widest]))
+            splits[-1][2:] = widest, middle
+            below = points[:, widest] < middle
+            left, right, node = high.copy(), low.copy(), len(boxes) - 1
+            left[widest] = right[widest] = middle
+            todo += [(points[below], cells // 2, low, left, (node, 0)), (points[~below], cells - cells // 2, right, high, (node, 1))]
+        self.low, self.high = (np.array(side) for side in zip(*boxes))
+        self.children = np.array([split[:2] for split in splits])
+        self.widest, self.middle = np.array([split[2] for split in splits]), np.array([split[3] for split in splits])
 
     def vectors(self, x: np.ndarray) -> np.ndarray:
         """Projections of indexed vectors."""
@@ -99,8 +105,24 @@ class Projection:
 
     def cell(self, points: np.ndarray) -> np.ndarray:
         """The cell that holds each projected point."""
-        inside = (points[:, None] >= self.low) & (points[:, None] < self.high)
-        return np.argmax(inside.all(axis=2), axis=1)
+        node = np.zeros(len(points), np.int64)
+        while len(rows := np.flatnonzero(self.children[node, 0] >= 0)):
+            at = node[rows]
+            node[rows] = self.children[at, (points[rows, self.widest[at]] >= self.middle[at]).astype(int)]
+        return node
+
+    def cells_within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of point and cell at a squared distance of at most ``reach``; whole branches beyond it are skipped."""
+        who, node = np.arange(len(points)), np.zeros(len(points), np.int64)
+        found = []
+        while len(who):
+            gap = np.maximum(np.maximum(self.low[node] - points[who], points[who] - self.high[node]), 0)
+            near = np.einsum("ij,ij->i", gap, gap) <= reach[who]
+            who, node = who[near], node[near]
+            ends = self.children[node, 0] < 0
+            found.append((who[ends], node[ends]))
+            who, node = np.repeat(who[~ends], 2), self.children[node[~ends]].ravel()
+        return tuple(np.concatenate(column) for column in zip(*found)) if found else (who, node)
 
     def reach(self, q: np.ndarray, kth: np.ndarray) -> np.ndarray:
         """Squared projected distance at which the search may stop, given each query's k-th inner product."""
@@ -199,15 +221,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
                 yield batch.append_column("cell", pa.array(own)).append_column("kth", pa.array(np.full(len(own), -np.inf)))
 
     def other_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            q, kth, at = _matrix(batch["embedding"]), batch["kth"].to_numpy(), index.value
-            spots = at.queries(q)
-            near = box_distance(spots, at.low, at.high) <= at.reach(q, kth)[:, None]
-            near[np.arange(len(q)), at.cell(spots)] = False
-            who, cell = np.nonzero(near)
-            yield batch.take(pa.array(who)).append_column("cell", pa.array(cell))
+        for whole in batches:
+            for start in range(0, whole.num_rows, FEW_QUERIES):
+                batch = whole.slice(start, FEW_QUERIES)
+                q, at = _matrix(batch["embedding"]), index.value
+                spots = at.queries(q)
+                who, cell = at.cells_within(spots, at.reach(q, batch["kth"].to_numpy()))
+                other = cell != at.cell(spots)[who]
+                yield batch.take(pa.array(who[other])).append_column("cell", pa.array(cell[other]))
 
     schema = "vec_id long, embedding array<double>, cell long"
     cells = written(data.mapInArrow(into_cells, schema), "vector-cells")
