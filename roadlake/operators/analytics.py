@@ -119,8 +119,25 @@ def _haversine_m(lat1, lon1, lat2, lon2):
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
-# The 27 offsets of a cell and its neighbours in a 3-D grid.
-_OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
+_FINE_CELL = ["fx", "fy", "fz"]
+_BLOCK = ["bx", "by", "bz"]
+#: A block is a cube of 4 x 4 x 4 fine cells, so a fine cell's block is its number shifted by two bits.
+_BLOCK_BITS = 2
+#: Locations within the radius lie at most this many fine cells apart on each axis.
+_FINE_REACH = 2
+
+
+def _own_block(df: DataFrame) -> DataFrame:
+    """``df`` with the block that holds each row's fine cell."""
+    return df.withColumns({b: F.shiftright(f, _BLOCK_BITS) for f, b in zip(_FINE_CELL, _BLOCK)})
+
+
+def _reached_blocks(df: DataFrame) -> DataFrame:
+    """``df`` once for each of the 8 blocks that hold the fine cells within the radius."""
+    for f, b in zip(_FINE_CELL, _BLOCK):
+        df = df.withColumn(b, F.explode(F.sequence(F.shiftright(F.col(f) - _FINE_REACH, _BLOCK_BITS),
+                                                   F.shiftright(F.col(f) + _FINE_REACH, _BLOCK_BITS))))
+    return df
 
 
 def accident_hotspots(caracteristiques: DataFrame, radius_m: float = 200.0,
@@ -129,59 +146,43 @@ def accident_hotspots(caracteristiques: DataFrame, radius_m: float = 200.0,
 
     * Accidents at identical coordinates collapse into one weighted location,
       so a placeholder position holding many rows costs one location.
-    * Locations are unit vectors on two 3-D grids. In the fine grid the cell
-      diagonal equals the chord of the radius, so two locations in one fine
-      cell are always within the radius. In the coarse grid the cell side is
-      that chord, so every neighbour lies in one of 27 surrounding cells.
+    * Locations are unit vectors on a 3-D grid of fine cells, whose diagonal
+      equals the chord of the radius, so two locations in one fine cell are
+      always within the radius. Neighbours are looked up in blocks of fine
+      cells: those of a location lie in at most 8 blocks.
     * A fine cell holding >= min_points accidents makes all of them cores with
-      no pairing. Only locations of the other cells are paired, through the
-      coarse grid, to count their neighbours.
+      no pairing. Only locations of the other cells are paired, to count their
+      neighbours.
     * All cores of one fine cell are linked, so the link graph has one node
       per fine cell; nodes are joined when some pair of their cores is within
       the radius, and connected areas come from ``connected_labels``.
+
+    The tables joined here grow with the accidents, while their estimated
+    sizes come from a compressed file and miss the copies made for neighbouring
+    blocks. The merge hints keep them from being collected for a broadcast.
     """
     chord = 2.0 * math.sin(radius_m / (2.0 * EARTH_RADIUS_M))
     fine = chord / math.sqrt(3.0) * (1.0 - 1e-9)
-    coarse = chord * (1.0 + 1e-9)
     lat = decimal_coordinate("lat").cast("double")
     lon = decimal_coordinate("long").cast("double")
     acc = (caracteristiques.select("Num_Acc", lat.alias("lat"), lon.alias("lon"))
            .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
            .dropDuplicates(["Num_Acc"])).checkpoint()
-    x, y, z = _unit_vector(F.col("lat"), F.col("lon"))
-    cells = ([F.floor(v / fine).cast("long").alias(f"f{n}") for v, n in ((x, "x"), (y, "y"), (z, "z"))]
-             + [F.floor(v / coarse).cast("long").alias(f"c{n}") for v, n in ((x, "x"), (y, "y"), (z, "z"))])
+    cells = [F.floor(v / fine).cast("long").alias(f) for v, f in zip(_unit_vector(F.col("lat"), F.col("lon")), _FINE_CELL)]
     locs = (acc.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("w"))
             .select("lat", "lon", "w", *cells))
-    fine_key = ["fx", "fy", "fz"]
-    coarse_key = ["cx", "cy", "cz"]
-    locs = locs.join(locs.groupBy(*fine_key).agg(F.sum("w").alias("cell_w")), fine_key).checkpoint()
+    locs = locs.join(locs.groupBy(*_FINE_CELL).agg(F.sum("w").alias("cell_w")).hint("merge"), _FINE_CELL).checkpoint()
 
-    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
-                        for a, b, c in _OFFSETS])
-
-    def probe(df: DataFrame) -> DataFrame:
-        """Each location offered to the 27 coarse cells around it."""
-        return (df.select("lat", "lon", "fx", "fy", "fz", "cx", "cy", "cz", F.explode(offsets).alias("o"))
-                .select(F.col("lat").alias("plat"), F.col("lon").alias("plon"),
-                        F.struct(*fine_key).alias("pnode"),
-                        (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"),
-                        (F.col("cz") + F.col("o.dz")).alias("cz")))
-
-    within = _haversine_m(F.col("plat"), F.col("plon"), F.col("lat"), F.col("lon")) <= radius_m
-    near = (probe(locs.where(F.col("cell_w") < min_points))
-            .join(locs.select("lat", "lon", "w", *coarse_key), coarse_key).where(within))
-    counts = near.groupBy("plat", "plon").agg(F.sum("w").alias("n"))
-    core_locs = (locs.join(counts.select(F.col("plat").alias("lat"), F.col("plon").alias("lon"), "n"),
-                           ["lat", "lon"], "left")
+    counts = _neighbour_counts(locs, radius_m, min_points)
+    core_locs = (locs.join(counts.hint("merge"), ["lat", "lon"], "left")
                  .where((F.col("cell_w") >= min_points) | (F.col("n") >= min_points))
-                 .select("lat", "lon", *fine_key, *coarse_key)).checkpoint()
+                 .select("lat", "lon", *_FINE_CELL)).checkpoint()
 
     if core_locs.isEmpty():
         return acc.sparkSession.createDataFrame([], "Num_Acc bigint, hotspot_id bigint, hotspot_size bigint")
-    edges = _cell_links(core_locs, fine_key, chord, radius_m, within)
+    edges = _cell_links(core_locs, chord, radius_m)
 
-    core_acc = (acc.join(core_locs.select("lat", "lon", F.struct(*fine_key).alias("node")), ["lat", "lon"])
+    core_acc = (acc.join(core_locs.select("lat", "lon", F.struct(*_FINE_CELL).alias("node")).hint("merge"), ["lat", "lon"])
                 .select("Num_Acc", "node"))
     # Node ids are the smallest accident number of each cell, so labels are
     # node ids and the final label is the smallest Num_Acc of the hotspot.
@@ -196,14 +197,17 @@ def accident_hotspots(caracteristiques: DataFrame, radius_m: float = 200.0,
                                                "hotspot_size")
 
 
-# The 125 offsets of fine cells that can hold points within the radius.
-_FINE_OFFSETS = [(a, b, c) for a in range(-2, 3) for b in range(-2, 3) for c in range(-2, 3)
-                 if (a, b, c) != (0, 0, 0)]
+def _neighbour_counts(locs: DataFrame, radius_m: float, min_points: int) -> DataFrame:
+    """(lat, lon, n): accidents within the radius of each location whose fine cell holds too few."""
+    probes = _reached_blocks(locs.where(F.col("cell_w") < min_points)
+                             .select(F.col("lat").alias("plat"), F.col("lon").alias("plon"), *_FINE_CELL)).drop(*_FINE_CELL)
+    within = _haversine_m(F.col("plat"), F.col("plon"), F.col("lat"), F.col("lon")) <= radius_m
+    return (probes.join(_own_block(locs).select("lat", "lon", "w", *_BLOCK).hint("merge"), _BLOCK).where(within)
+            .groupBy(F.col("plat").alias("lat"), F.col("plon").alias("lon")).agg(F.sum("w").alias("n")))
 
 
-def _cell_links(core_locs: DataFrame, fine_key: list[str], chord: float, radius_m: float,
-                within) -> DataFrame:
-    """Pairs (a, b) of fine cells holding cores within the radius of each other.
+def _cell_links(core_locs: DataFrame, chord: float, radius_m: float) -> DataFrame:
+    """Pairs (a, b) of fine cells holding cores within the radius of each other, in both directions.
 
     Each cell is summarised by the bounding box of its core locations (as
     unit vectors). For neighbouring cells, boxes whose farthest corners are
@@ -212,32 +216,28 @@ def _cell_links(core_locs: DataFrame, fine_key: list[str], chord: float, radius_
     their core locations one by one.
     """
     x, y, z = _unit_vector(F.col("lat"), F.col("lon"))
-    pts = core_locs.select("lat", "lon", F.struct(*fine_key).alias("node"), *fine_key,
+    pts = core_locs.select("lat", "lon", F.struct(*_FINE_CELL).alias("node"), *_FINE_CELL,
                            x.alias("x"), y.alias("y"), z.alias("z"))
-    boxes = pts.groupBy("node", *fine_key).agg(
-        *[f(c).alias(f"{n}{c}") for c in ("x", "y", "z") for f, n in ((F.min, "lo"), (F.max, "hi"))])
-    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
-                        for a, b, c in _FINE_OFFSETS])
-    shifted = (boxes.select("*", F.explode(offsets).alias("o"))
-               .select(F.col("node").alias("a"), *[F.col(f"{n}{c}").alias(f"a_{n}{c}")
-                                                   for c in ("x", "y", "z") for n in ("lo", "hi")],
-                       (F.col("fx") + F.col("o.dx")).alias("fx"), (F.col("fy") + F.col("o.dy")).alias("fy"),
-                       (F.col("fz") + F.col("o.dz")).alias("fz")))
-    pairs = shifted.join(boxes.withColumnRenamed("node", "b"), fine_key)
+    corners = [f"{n}{c}" for c in ("x", "y", "z") for n in ("lo", "hi")]
+    boxes = pts.groupBy("node", *_FINE_CELL).agg(
+        *[f(c).alias(f"{n}{c}") for c in ("x", "y", "z") for n, f in (("lo", F.min), ("hi", F.max))])
+    reached = _reached_blocks(boxes).select(F.col("node").alias("a"), *_BLOCK, *[F.col(c).alias(f"a_{c}") for c in corners])
+    own = _own_block(boxes).select(F.col("node").alias("b"), *_BLOCK, *corners)
     gap = sum(F.greatest(F.lit(0.0), F.col(f"a_lo{c}") - F.col(f"hi{c}"), F.col(f"lo{c}") - F.col(f"a_hi{c}")) ** 2
               for c in ("x", "y", "z"))
     span = sum(F.greatest(F.abs(F.col(f"a_hi{c}") - F.col(f"lo{c}")), F.abs(F.col(f"hi{c}") - F.col(f"a_lo{c}"))) ** 2
                for c in ("x", "y", "z"))
     margin = 1e-9
-    decided = pairs.select("a", "b", (span <= (chord * (1 - margin)) ** 2).alias("sure"),
-                           (gap > (chord * (1 + margin)) ** 2).alias("never")).checkpoint()
-    sure = decided.where("sure").select("a", "b")
-    open_pairs = decided.where(~F.col("sure") & ~F.col("never")).select("a", "b")
+    near = (reached.join(own.hint("merge"), _BLOCK)
+            .where((F.col("a") < F.col("b")) & (gap <= (chord * (1 + margin)) ** 2))
+            .select("a", "b", (span <= (chord * (1 - margin)) ** 2).alias("sure"))).checkpoint()
     a_pts = pts.select(F.col("node").alias("a"), F.col("lat").alias("plat"), F.col("lon").alias("plon"))
     b_pts = pts.select(F.col("node").alias("b"), "lat", "lon")
-    checked = (open_pairs.join(a_pts, "a").join(b_pts, "b").where(within)
-               .select("a", "b").distinct())
-    return sure.unionByName(checked).distinct().checkpoint()
+    within = _haversine_m(F.col("plat"), F.col("plon"), F.col("lat"), F.col("lon")) <= radius_m
+    checked = (near.where(~F.col("sure")).select("a", "b").join(a_pts.hint("merge"), "a").join(b_pts.hint("merge"), "b")
+               .where(within).select("a", "b").distinct())
+    links = near.where("sure").select("a", "b").unionByName(checked).checkpoint()
+    return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
 def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -68,6 +68,14 @@ def test_hotspots_match_brute_force(spark):
     assert len(got) > 60
 
 
+def test_hotspot_neighbours_are_shuffled_not_broadcast(spark):
+    locs = spark.range(100).selectExpr("45 + id / 1e4 as lat", "4D as lon", "1L as w", "id as fx", "-id as fy", "7L as fz", "1L as cell_w")
+    plan = analytics._neighbour_counts(locs, 200.0, 10)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    reached = analytics._reached_blocks(locs)
+    assert reached.count() == 8 * locs.count() == reached.distinct().count()
+
+
 def test_kmeans_laws(spark, sf01):
     out = an_plans.station_clusters_kmeans(spark, sf01, k=8).toPandas()
     stations = spark.read.parquet(f"{sf01}/stations.parquet")
