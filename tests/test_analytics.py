@@ -109,6 +109,20 @@ def test_robust_price_brute_force(spark, sf01):
         assert math.isclose(r.price, p.mean(), rel_tol=1e-9)
 
 
+def test_many_trimming_rounds_take_one_pass(spark):
+    # Made-up prices with ever farther outliers: every round removes one more of them.
+    prices = [1.0 + i / 1000 for i in range(100)] * 20 + [4.0 ** i for i in range(1, 13)]
+    quotes = spark.createDataFrame([("75", p) for p in prices] + [(None, 1.0)], "department string, price double")
+    status = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("trimming", "one department with many rounds")
+    trimmed = fuel.robust_department_price(quotes)
+    before = len(status.getJobIdsForGroup("trimming"))
+    (row,) = trimmed.collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert before == 0 and (row.kept, row.removed) == (2000, 12) and row.rounds > 5
+    assert math.isclose(row.price, 1.0495)
+
+
 def test_quantiles_within_rank_bounds(spark, sf01):
     quotes = fuel_plans.newest_quotes(spark, sf01).toPandas()
     for r in fuel_plans.fuel_price_quantiles_approx(spark, sf01).collect():
