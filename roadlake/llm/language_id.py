@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadlake.llm.staging import written
-from roadlake.session import ship_package
+from roadlake.session import ship_package, use_small_batches
 
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
@@ -153,6 +153,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -
     posterior below ``least``. A missing ``lang`` is filled with the prediction.
     """
     ship_package(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

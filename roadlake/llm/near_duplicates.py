@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from roadlake.llm.shingles import mix64, overlap, shingle_set, text_bytes
 from roadlake.llm.staging import written
 from roadlake.operators.analytics import connected_labels
-from roadlake.session import ship_package
+from roadlake.session import ship_package, use_small_batches
 
 BANDS, BAND_ROWS = 24, 4
 #: Bits of the sketch of the whole set, and of that of the 1/16 with the smallest hashes.
@@ -201,6 +201,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     """
     spark = docs.sparkSession
     ship_package(spark)
+    use_small_batches(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = written(texts.mapInArrow(partial(_signatures, width=width), _SIGNATURE), "near-duplicate-signatures")
     classes = (signed.where("n_shingles > 0").groupBy("digest")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadlake.llm.staging import bounded_sample, written, written_apart
-from roadlake.session import ship_package
+from roadlake.session import ship_package, use_small_batches
 
 #: Second-person pronouns and possessives of English, German, French and Spanish.
 SECOND_PERSON = frozenset(
@@ -254,6 +254,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *keys: str) -> DataFra
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """``docs`` without the rows whose text scores ``threshold`` or more, all columns kept."""
     ship_package(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
